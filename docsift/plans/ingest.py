@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docsift.operators import dense as dn
 from docsift.operators import explore as xp
@@ -191,17 +192,24 @@ def write_chunk_table(chunks: DataFrame, path: str) -> None:
      .partitionBy("year").parquet(path))
 
 
+CHUNK_TABLE_SCHEMA = T.StructType([
+    T.StructField("cik", T.StringType()), T.StructField("filename", T.StringType()),
+    T.StructField("section", T.StringType()), T.StructField("chunk_pos", T.IntegerType()),
+    T.StructField("chunk_id", T.LongType()), T.StructField("chunk_text", T.StringType()),
+    T.StructField("embedding", tb.EMBEDDING), T.StructField("year", T.StringType()),
+])
+
+
 def read_chunk_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn("year", F.col("year").cast("string"))
+    """Read a stored chunk collection; the ``year`` partition stays a string."""
+    return spark.read.schema(CHUNK_TABLE_SCHEMA).parquet(path)
 
 
 def ingest_filings_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Ingest the train split into a stored chunk collection and read it back."""
     out = path or scratch_path(spark, "chunk_collection")
     write_chunk_table(ingest_filings(_filings(spark, root)), out)
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    stored = spark.read.parquet(out)
+    stored = read_chunk_table(spark, out)
     return stored.select("cik", "filename", "year", "section", "chunk_pos", "chunk_id",
                          "chunk_text", "embedding")
 
