@@ -95,6 +95,12 @@ def chunk_sections(long: DataFrame, chunk_size: int = 500, chunk_overlap: int =
     ).withColumn("chunk_pos", F.col("chunk_pos").cast("int"))
 
 
+def filing_chunks(filings: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100) -> DataFrame:
+    """Chunks of every non-empty section of each distinct filing (a repeated filing once)."""
+    distinct = filings.dropDuplicates(["filename"])
+    return chunk_sections(nonempty_sections(section_unpivot(distinct)), chunk_size, chunk_overlap)
+
+
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
                          partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows before each row in ``order``.

@@ -132,8 +132,7 @@ def chunk_sections_job(spark: SparkSession, root: str, chunk_size: int = 500,
 
 
 def _unique_chunks(filings: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100) -> DataFrame:
-    long = sx.nonempty_sections(sx.section_unpivot(distinct_filings(filings)))
-    return sx.chunk_sections(long, chunk_size, chunk_overlap)
+    return sx.filing_chunks(filings, chunk_size, chunk_overlap)
 
 
 def chunk_ids_job(spark: SparkSession, root: str, scope: Sequence[str] = SCOPE) -> DataFrame:
