@@ -53,11 +53,6 @@ COMPANY_FILTER_SQL = """
 SELECT cik, filename, year, split FROM annual_filings
 WHERE cik = (SELECT min(cik) FROM annual_filings)"""
 
-QUESTIONS_CSV_SQL = """
-SELECT query_id, coalesce(cik, '') AS cik, coalesce(year, '') AS year, coalesce(query, '') AS query,
-       coalesce(variable, '') AS variable, coalesce(expected_value, '') AS expected_value
-FROM ground_truth"""
-
 GROUND_TRUTH_VALIDATION_SQL = r"""
 WITH q AS (
   SELECT g.*, g.variable IN (SELECT variable FROM variable_kinds) AS known,

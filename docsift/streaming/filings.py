@@ -24,9 +24,14 @@ CHUNK_COLUMNS = ["cik", "filename", "year", "section", "chunk_pos", "chunk_text"
                  "embedding"]
 
 
-def read_filing_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(FILINGS_SCHEMA)
-            .option("maxFilesPerTrigger", int(max_files_per_trigger)).parquet(source))
+def read_filing_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+                       recursive: bool = False) -> DataFrame:
+    """Filings arriving as Parquet files in ``source`` (and its sub-folders if ``recursive``)."""
+    reader = (spark.readStream.schema(FILINGS_SCHEMA)
+              .option("maxFilesPerTrigger", int(max_files_per_trigger)))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.parquet(source)
 
 
 def _embedded_chunks(filings: DataFrame, chunk_size: int, chunk_overlap: int, id_base,
@@ -84,3 +89,20 @@ def incremental_ingest(filings: DataFrame, collection: DataFrame, split: str | N
 def append_to_collection(new_chunks: DataFrame, path: str) -> None:
     """Append chunk rows to a stored collection table (Spark's job commit makes it all-or-nothing)."""
     new_chunks.write.mode("append").parquet(path)
+
+
+def incremental_ingest_into(spark: SparkSession, filings: DataFrame, collection_path: str,
+                            staging_path: str, split: str | None = "train", chunk_size: int = 500,
+                            chunk_overlap: int = 100, encoder_factory=None) -> DataFrame:
+    """Add new filings' chunks to the stored collection and return the rows added.
+
+    The new rows are written to ``staging_path`` first and appended from there, so
+    the appended rows are exactly the returned ones; a rerun after a stop before
+    the append recomputes the same rows, and after the append finds nothing new.
+    """
+    collection = spark.read.parquet(collection_path)
+    added = incremental_ingest(filings, collection, split, chunk_size, chunk_overlap, encoder_factory)
+    added.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    append_to_collection(staged, collection_path)
+    return spark.read.parquet(staging_path)
