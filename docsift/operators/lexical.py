@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from docsift.functions.stemmer import stem
 from docsift.functions.text import tokenize
+from docsift.sources.storage import cut_lineage
 from docsift.sources.tables import distinct_chunks
 
 K1 = 1.5
@@ -41,6 +42,12 @@ def _stem_words(words: pd.Series) -> pd.Series:
     return words.map(stem)
 
 
+# Marked non-deterministic only so that Catalyst never copies the call into a
+# pushed-down filter below the distinct, which would stem every token occurrence
+# instead of every distinct word once.
+_stem_words = _stem_words.asNondeterministic()
+
+
 def _check_stemmer(stemmer: str | None) -> None:
     if stemmer not in ("english", None):
         raise ValueError(f"unknown stemmer {stemmer!r}; use 'english' or None")
@@ -138,10 +145,18 @@ class LexicalIndex:
 
 
 def build_index(chunks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
-                stemmer: str | None = "english", text: str = "chunk_text") -> LexicalIndex:
-    """Build postings, term statistics and corpus statistics for ``chunks``."""
+                stemmer: str | None = "english", text: str = "chunk_text",
+                materialize: bool = True) -> LexicalIndex:
+    """Build postings, term statistics and corpus statistics for ``chunks``.
+
+    The postings feed both the document frequencies and the search join; with
+    ``materialize`` they are checkpointed once instead of being tokenised and
+    stemmed for each branch.
+    """
     scope = tuple(scope)
     post = postings(chunks, scope, stemmer, text)
+    if materialize:
+        post = cut_lineage(post)
     stats = corpus_stats(chunks, scope, text)
     terms = term_idf(doc_frequency(post, scope), stats, scope)
     return LexicalIndex(post, terms, stats, scope, stemmer)
