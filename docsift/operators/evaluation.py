@@ -242,3 +242,30 @@ def run_regressions(scored_latest: DataFrame, run_a: str | None = None,
     both = a.join(b, "query_id", "inner")
     return (both.where(F.col("score_a") != F.col("score_b"))
             .withColumn("delta", F.col("score_b") - F.col("score_a")))
+
+
+# Unit slips between thousands and millions: factors checked, and the relative
+# tolerance around each.
+SCALE_FACTORS = (1e-6, 1e-3, 1e3, 1e6)
+SCALE_TOLERANCE = 0.005
+
+
+def amount_scale_slips(answers: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Numeric answers off from the expected amount by a factor of 1,000 or 1,000,000.
+
+    Both amounts are parsed as for scoring; ``factor`` is extracted / expected
+    rounded to the matching power of ten.  Such answers usually read the right
+    figure in the wrong unit (thousands against millions).
+    """
+    base = with_numeric_flag(distinct_answers(answers), kinds).where(F.col("is_numeric"))
+    e = normalize_numeric("expected_value")
+    x = normalize_numeric("extracted_value")
+    ratio = F.try_divide(x, e)
+    factor = None
+    for f in SCALE_FACTORS:
+        hit = F.abs(ratio / F.lit(f) - F.lit(1.0)) <= F.lit(SCALE_TOLERANCE)
+        factor = F.when(hit, F.lit(f)) if factor is None else factor.when(hit, F.lit(f))
+    out = base.select("answer_id", "run_id", "query_id", "variable",
+                      F.col("expected_value").alias("expected"),
+                      F.col("extracted_value").alias("extracted"), factor.alias("factor"))
+    return out.where(F.col("factor").isNotNull())

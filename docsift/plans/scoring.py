@@ -166,6 +166,16 @@ rb AS (SELECT query_id, score AS score_b FROM ls JOIN runs USING (run_id) WHERE
 SELECT query_id, score_a, score_b, score_b - score_a AS delta
 FROM ra JOIN rb USING (query_id) WHERE score_a <> score_b"""
 
+AMOUNT_SCALE_SLIPS_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM model_answers
+           WHERE variable IN (SELECT variable FROM variable_kinds WHERE kind = 'numeric')),
+p AS (SELECT *, {_sql_num('extracted_value')} / NULLIF({_sql_num('expected_value')}, 0) AS r FROM a),
+f AS (SELECT *, CASE WHEN abs(r / 1e-6 - 1) <= 0.005 THEN 1e-6 WHEN abs(r / 1e-3 - 1) <= 0.005 THEN 1e-3
+                     WHEN abs(r / 1e3 - 1) <= 0.005 THEN 1e3 WHEN abs(r / 1e6 - 1) <= 0.005 THEN 1e6 END AS factor
+      FROM p)
+SELECT answer_id, run_id, query_id, variable, expected_value AS expected, extracted_value AS extracted,
+       factor FROM f WHERE factor IS NOT NULL"""
+
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     return ev.score_extractions(tb.answers(spark, root), tb.variable_kinds(spark, root))
@@ -265,3 +275,8 @@ def run_regressions_job(spark: SparkSession, root: str, run_a: str | None = None
     latest = ev.latest_answers(answers).select("answer_id")
     scored = _scored(spark, root).join(latest, "answer_id", "inner")
     return ev.run_regressions(scored, run_a, run_b)
+
+
+def amount_scale_slips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric answers that read the right figure in the wrong unit."""
+    return ev.amount_scale_slips(tb.answers(spark, root), tb.variable_kinds(spark, root))

@@ -92,9 +92,19 @@ CHECKS = [
     (sc.answer_consistency_job, sc.ANSWER_CONSISTENCY_SQL),
     (sc.repeated_questions_job, sc.REPEATED_QUESTIONS_SQL),
     (sc.run_regressions_job, sc.RUN_REGRESSIONS_SQL),
+    (sc.amount_scale_slips_job, sc.AMOUNT_SCALE_SLIPS_SQL),
 ]
 
 
+def test_amount_scale_slips_cases(spark):
+    kinds = spark.createDataFrame(KINDS, "variable string, kind string")
+    rows = [("Net Income", "5,973", "5,973,000", 1e3), ("Net Income", "$5,973 million", "5.973", 1e-3),
+            ("Net Income", "5,973", "5,974", None), ("Stock Exchange", "1", "1000", None),
+            ("Net Income", "0", "0", None), ("Net Income", "12", "12,000,000", 1e6)]
+    got = {r.answer_id: r.factor for r in ev.amount_scale_slips(_answers(spark, rows), kinds).collect()}
+    assert got == {i: f for i, (*_x, f) in enumerate(rows) if f is not None}
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CHECKS, ids=[c[0].__name__ for c in CHECKS])
 def test_jobs_match_sql(spark, sf, job, sql):
