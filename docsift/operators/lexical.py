@@ -215,18 +215,75 @@ def top_k_by(df: DataFrame, k: int, order: Sequence[Column], part: str = "query_
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= k)
 
 
+def _question_term_bounds(qterms: DataFrame, index: LexicalIndex, k1: float) -> DataFrame:
+    """Per question and distinct term: multiplicity, idf, the scope's avg_dl and an upper bound.
+
+    A token's BM25 weight is below ``idf * (k1 + 1)``, so ``ub = m * idf * (k1 + 1)``
+    bounds what a term repeated ``m`` times in the question can add to any chunk.
+    """
+    scope = list(index.scope)
+    per_term = qterms.groupBy("query_id", *scope, "term").agg(F.count(F.lit(1)).alias("m"))
+    with_idf = per_term.join(index.term_stats.select(*scope, "term", "idf"), scope + ["term"], "inner")
+    with_avg = _join_scope(with_idf, index.corpus_stats.select(*scope, "avg_dl"), scope)
+    return with_avg.withColumn("ub", F.col("m") * F.col("idf") * F.lit(k1 + 1.0))
+
+
+def _score_candidates(cands: DataFrame, bounds: DataFrame, index: LexicalIndex,
+                      k1: float, b: float) -> DataFrame:
+    """Exact BM25 of given ``(query_id, chunk_id)`` pairs over all of each question's terms."""
+    pairs = cands.join(bounds.select("query_id", "term", "m", "idf", "avg_dl"), "query_id", "inner")
+    post = index.postings.select("chunk_id", "term", "tf", "dl")
+    hit = pairs.join(post, ["chunk_id", "term"], "inner")
+    tf = F.col("tf").cast("double")
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.try_divide(F.col("dl"), F.col("avg_dl")))
+    weight = F.col("m") * F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
+    return hit.groupBy("query_id", "chunk_id").agg(F.sum(weight).alias("score"))
+
+
+def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: float = K1,
+                       b: float = B) -> DataFrame:
+    """Exact scores of every chunk that can reach a question's top ``top_k`` (max-score cut).
+
+    Pass 1 scores the chunks holding the question's rarest term (largest bound) in
+    full and takes the ``top_k``-th best as a threshold.  Terms whose bounds, summed
+    from the smallest, stay below it cannot lift a chunk into the top ``top_k`` on
+    their own, so pass 2 scores in full only chunks holding one of the other terms.
+    Common words are never joined with all of their chunks unless needed.
+    """
+    scope = list(index.scope)
+    bounds = _question_term_bounds(qterms, index, k1)
+    by_bound = Window.partitionBy("query_id").orderBy(F.col("ub").desc(), F.col("term"))
+    rarest = bounds.withColumn("_r", F.row_number().over(by_bound)).where(F.col("_r") == 1)
+    post_keys = index.postings.select(*scope, "term", "chunk_id")
+    first = rarest.select("query_id", *scope, "term").join(post_keys, scope + ["term"], "inner")
+    first_scores = _score_candidates(first.select("query_id", "chunk_id"), bounds, index, k1, b)
+    kth = top_k_by(first_scores, top_k, [F.col("score").desc()], rank="_n")
+    theta = kth.groupBy("query_id").agg(F.min("score").alias("_theta"), F.count(F.lit(1)).alias("_got"))
+    theta = theta.select("query_id", F.when(F.col("_got") >= top_k, F.col("_theta"))
+                         .otherwise(F.lit(0.0)).alias("_theta"))
+    ascending = (Window.partitionBy("query_id").orderBy(F.col("ub").asc(), F.col("term").desc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = bounds.withColumn("_cum", F.sum("ub").over(ascending)).join(theta, "query_id", "left")
+    essential = cum.where(F.col("_cum") >= F.coalesce(F.col("_theta"), F.lit(0.0)) - F.lit(1e-6))
+    cands = (essential.select("query_id", *scope, "term")
+             .join(post_keys, scope + ["term"], "inner")
+             .select("query_id", "chunk_id").distinct())
+    return _score_candidates(cands, bounds, index, k1, b)
+
+
 def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_k: int = 10,
-              k1: float = K1, b: float = B, text: str = "query") -> DataFrame:
+              k1: float = K1, b: float = B, text: str = "query", prune: bool = True) -> DataFrame:
     """Each question's ``top_k`` chunks of its scope by BM25, filled with zero-score chunks.
 
     Ranking is by score rounded to 9 places (descending), then chunk id.  When
     fewer than ``top_k`` chunks match, the scope's lowest-id chunks follow at
     score 0.  Only the matches' own top ``top_k`` and ``top_k`` fill candidates per
     question take part in the final ranking, which equals ranking every chunk.
+    With ``prune`` the matches come from :func:`bm25_scores_pruned`.
     """
     scope = list(index.scope)
     qterms = question_terms(questions, scope, index.stemmer, text)
-    scores = bm25_scores(qterms, index, k1, b)
+    scores = bm25_scores_pruned(qterms, index, top_k, k1, b) if prune else bm25_scores(qterms, index, k1, b)
     order = [F.round("score", RANK_PLACES).desc(), F.col("chunk_id").asc()]
     matched = top_k_by(scores, top_k, order).drop("rank")
     fill = first_chunks(chunks, top_k, scope)
@@ -239,7 +296,7 @@ def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_
 
 def bm25_search(questions: DataFrame, chunks: DataFrame, top_k: int = 10,
                 scope: Sequence[str] = DEFAULT_SCOPE, stemmer: str | None = "english",
-                k1: float = K1, b: float = B) -> DataFrame:
+                k1: float = K1, b: float = B, prune: bool = True) -> DataFrame:
     """Build the index of ``chunks`` and return :func:`bm25_topk` for ``questions``."""
     index = build_index(chunks, scope, stemmer)
-    return bm25_topk(questions, chunks, index, top_k, k1, b)
+    return bm25_topk(questions, chunks, index, top_k, k1, b, prune=prune)

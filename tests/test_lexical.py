@@ -128,3 +128,16 @@ def test_index_tables_agree(spark):
     vocab = {r.word: r.term for r in pl.stem_vocabulary_job(spark, root).collect()}
     assert vocab.get("revenues", "revenu") == "revenu"
     assert all(vocab[w] == stem(w) for w in list(vocab)[:500])
+
+
+@pytest.mark.parametrize("scope", [("cik", "year"), ()])
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_pruned_topk_equals_full_scoring(spark, scope, k):
+    root = sf_dir("odd")
+    chunks = pl.tb.chunks(spark, root)
+    questions = pl.tb.questions(spark, root)
+    pruned = lx.bm25_search(questions, chunks, k, scope, prune=True)
+    full = lx.bm25_search(questions, chunks, k, scope, prune=False)
+    a = sorted((r.query_id, r.rank, r.chunk_id, round(r.score, 9)) for r in pruned.collect())
+    b = sorted((r.query_id, r.rank, r.chunk_id, round(r.score, 9)) for r in full.collect())
+    assert a == b
