@@ -223,7 +223,8 @@ def _question_term_bounds(qterms: DataFrame, index: LexicalIndex, k1: float) ->
     """
     scope = list(index.scope)
     per_term = qterms.groupBy("query_id", *scope, "term").agg(F.count(F.lit(1)).alias("m"))
-    with_idf = per_term.join(index.term_stats.select(*scope, "term", "idf"), scope + ["term"], "inner")
+    with_idf = per_term.join(index.term_stats.select(*scope, "term", "idf", "df"),
+                             scope + ["term"], "inner")
     with_avg = _join_scope(with_idf, index.corpus_stats.select(*scope, "avg_dl"), scope)
     return with_avg.withColumn("ub", F.col("m") * F.col("idf") * F.lit(k1 + 1.0))
 
@@ -244,16 +245,19 @@ def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: f
                        b: float = B) -> DataFrame:
     """Exact scores of every chunk that can reach a question's top ``top_k`` (max-score cut).
 
-    Pass 1 scores the chunks holding the question's rarest term (largest bound) in
-    full and takes the ``top_k``-th best as a threshold.  Terms whose bounds, summed
+    Pass 1 scores in full the chunks holding the question's highest-bound terms,
+    taken in order until their document frequencies add up to ``top_k``, and takes
+    the ``top_k``-th best score as a threshold.  Terms whose bounds, summed
     from the smallest, stay below it cannot lift a chunk into the top ``top_k`` on
     their own, so pass 2 scores in full only chunks holding one of the other terms.
     Common words are never joined with all of their chunks unless needed.
     """
     scope = list(index.scope)
     bounds = _question_term_bounds(qterms, index, k1)
-    by_bound = Window.partitionBy("query_id").orderBy(F.col("ub").desc(), F.col("term"))
-    rarest = bounds.withColumn("_r", F.row_number().over(by_bound)).where(F.col("_r") == 1)
+    by_bound = (Window.partitionBy("query_id").orderBy(F.col("ub").desc(), F.col("term"))
+                .rowsBetween(Window.unboundedPreceding, -1))
+    seen = F.coalesce(F.sum("df").over(by_bound), F.lit(0))
+    rarest = bounds.withColumn("_seen", seen).where(F.col("_seen") < top_k)
     post_keys = index.postings.select(*scope, "term", "chunk_id")
     first = rarest.select("query_id", *scope, "term").join(post_keys, scope + ["term"], "inner")
     first_scores = _score_candidates(first.select("query_id", "chunk_id"), bounds, index, k1, b)
