@@ -141,3 +141,17 @@ def test_pruned_topk_equals_full_scoring(spark, scope, k):
     a = sorted((r.query_id, r.rank, r.chunk_id, round(r.score, 9)) for r in pruned.collect())
     b = sorted((r.query_id, r.rank, r.chunk_id, round(r.score, 9)) for r in full.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("scope", [("cik", "year"), ()])
+def test_match_pairs_counts_the_unpruned_join(spark, scope):
+    root = sf_dir("odd")
+    index = lx.build_index(pl.tb.chunks(spark, root), scope)
+    qterms = lx.question_terms(pl.tb.questions(spark, root), scope)
+    assert lx.match_pairs(qterms, index) == lx.term_match(qterms, index).count()
+    questions = pl.tb.questions(spark, root)
+    chunks = pl.tb.chunks(spark, root)
+    forced = lx.bm25_topk(questions, chunks, index, 5, pair_budget=0)
+    chosen = lx.bm25_topk(questions, chunks, index, 5)
+    key = lambda r: (r.query_id, r.rank, r.chunk_id, round(r.score, 9))
+    assert sorted(map(key, forced.collect())) == sorted(map(key, chosen.collect()))
