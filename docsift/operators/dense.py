@@ -207,17 +207,50 @@ def _nearest_cells(centroids: np.ndarray, nprobe: int):
     return cells
 
 
-def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int = 32,
-               nprobe: int = 8, query_vec: str = "embedding", chunk_vec: str = "embedding",
-               train_rows: int = 50_000, seed: int = 7, chunk_block: int = 4096,
-               query_block: int = 512) -> DataFrame:
+def ivf_cells(total: int, train_rows: int, low: int = 32, high: int = 2048) -> int:
+    """Cell count of the inverted file: about the square root of the corpus size.
+
+    Bounded below for small corpora and above so that every cell keeps at least
+    25 training rows and the centroids stay a small broadcast (2,048 x 384 doubles
+    is 6 MB).
+    """
+    want = max(low, int(round(total ** 0.5)))
+    return max(1, min(want, high, max(1, train_rows // 25), total))
+
+
+def calibrate_nprobe(positions: dict[int, list[int]], cells: int, recall: float) -> int:
+    """Smallest number of probed cells whose mean recall over the sample reaches ``recall``.
+
+    ``positions`` maps each sampled question to the 1-based rank, among its cells
+    ordered by centroid distance, of the cell holding each of its exact neighbours.
+    """
+    if not positions:
+        return 1
+    for p in range(1, cells + 1):
+        got = np.mean([np.mean([x <= p for x in ranks]) for ranks in positions.values()])
+        if got >= recall:
+            return p
+    return cells
+
+
+def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int | None = None,
+               nprobe: int | None = None, recall: float = 0.95, calibration_rows: int = 256,
+               query_vec: str = "embedding", chunk_vec: str = "embedding",
+               train_rows: int = 50_000, max_iter: int = 10, seed: int = 7,
+               chunk_block: int = 4096, query_block: int = 512) -> DataFrame:
     """Approximate corpus-wide nearest neighbours through an inverted-file index.
 
     MLlib k-means (trained on a bounded deterministic sample) splits the chunks
-    into ``cells``; each chunk is stored in its nearest cell and each question
-    visits its ``nprobe`` nearest cells, where distances are exact.  Returned
-    distances are true distances of the pairs; recall grows with ``nprobe``
-    (``nprobe = cells`` is exact search).
+    into ``cells`` (by default :func:`ivf_cells` of the corpus size); each chunk is
+    stored in its nearest cell and each question visits its ``nprobe`` nearest
+    cells, where distances are exact, so returned distances are the true
+    distances of the pairs.
+
+    Left as ``None``, ``nprobe`` is calibrated: a sample of at most
+    ``calibration_rows`` questions is searched exactly over the whole corpus, and
+    the smallest ``nprobe`` whose mean recall at ``n`` on that sample reaches
+    ``recall`` is used for every question.  The sample search reads the chunk
+    vectors once; only ``calibration_rows * n`` cell ranks reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -226,19 +259,44 @@ def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int
     total = c.count()
     if total == 0:
         return exact_knn(questions, chunks, n, (), query_vec, chunk_vec)
-    k = max(1, min(cells, total))
+    k = max(1, min(cells, total)) if cells else ivf_cells(total, train_rows)
     frac = min(1.0, train_rows / total)
     train = c.sample(False, frac, seed) if frac < 1.0 else c
     train = train.select(array_to_vector(F.col("cv")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=20, initMode="k-means||").fit(train)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="random").fit(train)
     centroids = np.stack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
+    k = len(centroids)
     own = _nearest_cells(centroids, 1)
-    probe = _nearest_cells(centroids, nprobe)
+    if nprobe is None:
+        nprobe = _calibrated_nprobe(q, c, keys, centroids, own, n, recall, calibration_rows,
+                                    seed, chunk_block, query_block)
+    probe = _nearest_cells(centroids, min(nprobe, k))
     cq = q.withColumn("_probe_cell", F.explode(probe(F.col("qv"))))
     cc = c.withColumn("_probe_cell", own(F.col("cv"))[0])
     return _blocked_search(cq, cc, ["_probe_cell"], n, chunk_block, query_block)
 
 
+def _calibrated_nprobe(q: DataFrame, c: DataFrame, keys: list[str], centroids: np.ndarray, own,
+                       n: int, recall: float, rows: int, seed: int, chunk_block: int,
+                       query_block: int) -> int:
+    """``nprobe`` reaching ``recall`` on an exactly searched sample of questions."""
+    nq = q.count()
+    sample = q.sample(False, min(1.0, rows / nq), seed) if nq > rows else q
+    exact = _blocked_search(sample, c, keys, n, chunk_block, query_block).select("query_id", "chunk_id")
+    # At most rows * n neighbours: their cells are computed from their own vectors.
+    cells = (c.select("chunk_id", "cv").join(F.broadcast(exact.select("chunk_id").distinct()),
+                                             "chunk_id", "inner")
+             .select("chunk_id", own(F.col("cv"))[0].alias("_cell")))
+    order = _nearest_cells(centroids, len(centroids))
+    ranked = sample.select("query_id", order(F.col("qv")).alias("_order"))
+    pos = (exact.join(cells, "chunk_id", "inner").join(ranked, "query_id", "inner")
+           .select("query_id", F.array_position("_order", F.col("_cell")).alias("p")))
+    positions: dict[int, list[int]] = {}
+    for r in pos.collect():
+        positions.setdefault(r.query_id, []).append(int(r.p))
+    return calibrate_nprobe(positions, len(centroids), recall)
+
+
 def question_vectors(questions: DataFrame, vectors: DataFrame, scope: Sequence[str] = ("cik", "year")) -> DataFrame:
     """Questions with their stored vector (repeated vector rows are copies)."""
     v = vectors.dropDuplicates(["query_id"]).select("query_id", "embedding")

@@ -100,3 +100,32 @@ def test_vector_validation(spark):
         else:
             want = None
         assert got[("chunk", r.chunk_id)] == want
+
+
+def test_ivf_cells_grow_with_the_corpus_and_stay_bounded():
+    assert dn.ivf_cells(10, 50_000) == 10
+    assert dn.ivf_cells(500, 50_000) == 32
+    assert dn.ivf_cells(1_000_000, 50_000) == 1000
+    assert dn.ivf_cells(10**12, 50_000) == 2000
+    assert dn.ivf_cells(10**12, 10**9) == 2048
+
+
+def test_calibrate_nprobe_reaches_the_mean_recall():
+    ranks = {1: [1, 1, 2, 5], 2: [1, 3, 3, 3]}
+    assert dn.calibrate_nprobe(ranks, 8, 0.375) == 1
+    assert dn.calibrate_nprobe(ranks, 8, 0.5) == 2
+    assert dn.calibrate_nprobe(ranks, 8, 0.75) == 3
+    assert dn.calibrate_nprobe(ranks, 8, 0.9) == 5
+    assert dn.calibrate_nprobe({}, 8, 0.9) == 1
+
+
+def test_approx_knn_recall_on_held_out_questions(spark):
+    # Calibration samples 64 questions; recall is measured over all of them.
+    root = sf_dir("sf0.1")
+    qv = pdn.tb.distinct_query_vectors(pdn.tb.query_vectors(spark, root)).select("query_id", "embedding")
+    chunks = pdn.tb.chunks(spark, root)
+    exact = _collect(dn.exact_knn(qv, chunks, 10, ()))
+    approx = _collect(dn.approx_knn(qv, chunks, 10, calibration_rows=64))
+    recall = np.mean([len({r[1] for r in approx.get(q, [])} & {r[1] for r in exact[q]}) / len(exact[q])
+                      for q in exact])
+    assert recall >= 0.9
