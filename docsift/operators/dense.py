@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from docsift.functions.text import py_tokenize
 from docsift.operators.lexical import RANK_PLACES, top_k_by
+from docsift.sources.tables import distinct_chunks
 
 EMBEDDING_DIM = 384
 EMBEDDING_TYPE = T.ArrayType(T.FloatType())
@@ -168,7 +169,7 @@ def _prepare(questions: DataFrame, chunks: DataFrame, scope: Sequence[str],
              query_vec: str, chunk_vec: str) -> tuple[DataFrame, DataFrame, list[str]]:
     scope = list(scope)
     q = questions.select("query_id", *scope, F.col(query_vec).alias("qv")).where(F.col("qv").isNotNull())
-    c = (chunks.dropDuplicates(["chunk_id"])
+    c = (distinct_chunks(chunks, scope)
          .select("chunk_id", *scope, F.col(chunk_vec).alias("cv")).where(F.col("cv").isNotNull()))
     if not scope:
         q = q.withColumn("_whole_corpus", F.lit(0))

@@ -45,3 +45,27 @@ def preview_rows(chunks: DataFrame, n: int = 5) -> DataFrame:
     distinct = chunks.dropDuplicates(["chunk_id"])
     return distinct.orderBy("chunk_id").limit(n).select(
         "chunk_id", "section", F.substring("chunk_text", 1, SNIPPET_CHARS).alias("snippet"))
+
+
+def duplicate_chunk_texts(chunks: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Non-empty chunk texts stored under more than one ``chunk_id``, per ``keys`` group.
+
+    With no keys the whole collection is one group (boilerplate repeated across
+    filings); with ``("filename",)`` only repeats within a filing count.  One row
+    per repeated text: ids, filings and companies holding it, its lowest id (which
+    identifies the text), the sections it appears in, its length and a
+    200-character snippet.  Repeated rows of one chunk count once.  Only counts
+    and a bounded section set are kept per text, so a line repeated in every
+    filing never gathers its ids in one place; the aggregates combine map-side.
+    """
+    distinct = chunks.dropDuplicates(["chunk_id"]).where(F.length("chunk_text") > 0)
+    groups = distinct.groupBy(*keys, "chunk_text").agg(
+        F.count(F.lit(1)).alias("n_ids"),
+        F.countDistinct("filename").alias("n_filings"),
+        F.countDistinct("cik").alias("n_companies"),
+        F.min("chunk_id").alias("first_chunk_id"),
+        F.array_sort(F.collect_set("section")).alias("sections"))
+    return groups.where(F.col("n_ids") > 1).select(
+        *keys, "first_chunk_id", "n_ids", "n_filings", "n_companies", "sections",
+        F.length("chunk_text").cast("int").alias("text_len"),
+        F.substring("chunk_text", 1, SNIPPET_CHARS).alias("snippet"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.text import norm_text
 from docsift.operators.lexical import top_k_by
+from docsift.sources.tables import distinct_chunks
 
 DEFAULT_WEIGHTS = {"dense": 1.0, "bm25": 1.0}
 RRF_K = 60
@@ -79,9 +80,18 @@ def fused_topk(fused: DataFrame, top_k: int = 5, part: str = "query_id") -> Data
     return ranked.select(part, "rank", "chunk_id", "fused_score")
 
 
-def fetch_context(top: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Attach ``section`` and ``chunk_text`` to winning chunk ids (absent ids give no row)."""
-    texts = chunks.dropDuplicates(["chunk_id"]).select("chunk_id", "section", "chunk_text")
+def fetch_context(top: DataFrame, chunks: DataFrame, questions: DataFrame | None = None,
+                  scope: Sequence[str] = ()) -> DataFrame:
+    """Attach ``section`` and ``chunk_text`` to winning chunk ids (absent ids give no row).
+
+    With a ``scope``, ids are looked up within each question's scope (taken from
+    ``questions``), for collections whose ids restart in every filing.
+    """
+    scope = list(scope)
+    texts = distinct_chunks(chunks, scope).select(*scope, "chunk_id", "section", "chunk_text")
+    if scope:
+        top = top.join(questions.select("query_id", *scope), "query_id", "inner")
+        return top.join(texts, [*scope, "chunk_id"], "inner").drop(*scope)
     return top.join(texts, "chunk_id", "inner")
 
 
@@ -161,3 +171,40 @@ def fusion_weight_sweep(questions: DataFrame, runs: DataFrame, chunks: DataFrame
     agg = agg.withColumn("hit_rate", F.col("hits") / F.col("questions"))
     best = F.row_number().over(Window.orderBy(F.col("hit_rate").desc(), F.col("dense_weight").asc()))
     return agg.withColumn("best", best == 1)
+
+
+def canonical_variable(questions: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Replace ``variable`` by its registry spelling when it matches one ignoring case and outer
+    white space; other names are kept stripped and lower-cased."""
+    reg = kinds.select(F.col("variable").alias("_canon"), norm_text("variable").alias("_key")).distinct()
+    keyed = questions.withColumn("_key", norm_text("variable"))
+    joined = keyed.join(F.broadcast(reg), "_key", "left")
+    return joined.withColumn("variable", F.coalesce("_canon", "_key")).drop("_canon", "_key")
+
+
+def section_hit_rate(questions: DataFrame, runs: DataFrame, chunks: DataFrame, kinds: DataFrame,
+                     sections: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Per variable and form section: where each question's best fused chunk lies, and how often
+    that chunk holds the expected value.
+
+    Questions are those of :func:`eligible_questions`; the best chunk is the
+    first of :func:`fused_topk`; a hit is the expected value (stripped) inside the
+    chunk text, ignoring case.  ``questions`` counts the variable's questions whose
+    best chunk is in the section, ``share`` their part of the variable's questions,
+    ``hits`` and ``hit_rate`` how many of them hold the value.  Spellings of a
+    variable are merged by :func:`canonical_variable`.  ``kinds`` (the variable
+    registry) and ``sections`` (the form items) have a fixed size and are broadcast.
+    """
+    eligible = canonical_variable(eligible_questions(questions, runs), kinds)
+    best = fused_topk(rank_fusion(runs, weights), 1).select("query_id", "chunk_id")
+    texts = chunks.dropDuplicates(["chunk_id"]).select("chunk_id", "section",
+                                                       F.lower("chunk_text").alias("_t"))
+    joined = eligible.join(best, "query_id", "inner").join(texts, "chunk_id", "inner")
+    hit = F.contains(F.col("_t"), F.col("needle")).cast("long")
+    agg = joined.groupBy("variable", "section").agg(F.count(F.lit(1)).alias("questions"),
+                                                     F.sum(hit).alias("hits"))
+    share = F.col("questions") / F.sum("questions").over(Window.partitionBy("variable"))
+    items = F.broadcast(sections.select("section", "item", "title"))
+    return (agg.join(items, "section", "left")
+            .select("variable", "section", "item", "title", "questions", "hits",
+                    (F.col("hits") / F.col("questions")).alias("hit_rate"), share.alias("share")))

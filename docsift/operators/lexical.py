@@ -59,7 +59,7 @@ def _check_stemmer(stemmer: str | None) -> None:
 def chunk_tokens(chunks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
                  text: str = "chunk_text") -> DataFrame:
     """Distinct chunks with their ``tokens`` and token count ``dl`` (0 for empty text)."""
-    toks = distinct_chunks(chunks).select(*scope, "chunk_id", tokenize(text).alias("tokens"))
+    toks = distinct_chunks(chunks, scope).select(*scope, "chunk_id", tokenize(text).alias("tokens"))
     return toks.withColumn("dl", F.size("tokens").cast("long"))
 
 
@@ -206,7 +206,7 @@ def bm25_scores(qterms: DataFrame, index: LexicalIndex, k1: float = K1, b: float
 
 def first_chunks(chunks: DataFrame, k: int, scope: Sequence[str] = DEFAULT_SCOPE) -> DataFrame:
     """The ``k`` lowest chunk ids of each scope (the zero-score fill of a short ranking)."""
-    ids = distinct_chunks(chunks).select(*scope, "chunk_id")
+    ids = distinct_chunks(chunks, scope).select(*scope, "chunk_id")
     w = Window.partitionBy(*scope).orderBy("chunk_id") if scope else Window.orderBy("chunk_id")
     return ids.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
@@ -234,10 +234,11 @@ def _question_term_bounds(qterms: DataFrame, index: LexicalIndex, k1: float) ->
 
 def _score_candidates(cands: DataFrame, bounds: DataFrame, index: LexicalIndex,
                       k1: float, b: float) -> DataFrame:
-    """Exact BM25 of given ``(query_id, chunk_id)`` pairs over all of each question's terms."""
+    """Exact BM25 of given ``(query_id, *scope, chunk_id)`` pairs over all of each question's terms."""
+    scope = list(index.scope)
     pairs = cands.join(bounds.select("query_id", "term", "m", "idf", "avg_dl"), "query_id", "inner")
-    post = index.postings.select("chunk_id", "term", "tf", "dl")
-    hit = pairs.join(post, ["chunk_id", "term"], "inner")
+    post = index.postings.select(*scope, "chunk_id", "term", "tf", "dl")
+    hit = pairs.join(post, [*scope, "chunk_id", "term"], "inner")
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.try_divide(F.col("dl"), F.col("avg_dl")))
     weight = F.col("m") * F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
@@ -263,7 +264,7 @@ def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: f
     rarest = bounds.withColumn("_seen", seen).where(F.col("_seen") < top_k)
     post_keys = index.postings.select(*scope, "term", "chunk_id")
     first = rarest.select("query_id", *scope, "term").join(post_keys, scope + ["term"], "inner")
-    first_scores = _score_candidates(first.select("query_id", "chunk_id"), bounds, index, k1, b)
+    first_scores = _score_candidates(first.select("query_id", *scope, "chunk_id"), bounds, index, k1, b)
     kth = top_k_by(first_scores, top_k, [F.col("score").desc()], rank="_n")
     theta = kth.groupBy("query_id").agg(F.min("score").alias("_theta"), F.count(F.lit(1)).alias("_got"))
     theta = theta.select("query_id", F.when(F.col("_got") >= top_k, F.col("_theta"))
@@ -274,7 +275,7 @@ def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: f
     essential = cum.where(F.col("_cum") >= F.coalesce(F.col("_theta"), F.lit(0.0)) - F.lit(1e-6))
     cands = (essential.select("query_id", *scope, "term")
              .join(post_keys, scope + ["term"], "inner")
-             .select("query_id", "chunk_id").distinct())
+             .select("query_id", *scope, "chunk_id").distinct())
     return _score_candidates(cands, bounds, index, k1, b)
 
 

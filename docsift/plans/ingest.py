@@ -39,6 +39,15 @@ PREVIEW_ROWS_SQL = """
 SELECT DISTINCT chunk_id, section, substr(chunk_text, 1, 200) AS snippet
 FROM filing_chunks ORDER BY chunk_id LIMIT 5"""
 
+DUPLICATE_CHUNK_TEXTS_SQL = """
+WITH c AS (SELECT DISTINCT chunk_id, cik, year, filename, section, chunk_text
+           FROM filing_chunks WHERE length(chunk_text) > 0)
+SELECT min(chunk_id) AS first_chunk_id, count(*)::BIGINT AS n_ids,
+       count(DISTINCT filename)::BIGINT AS n_filings, count(DISTINCT cik)::BIGINT AS n_companies,
+       list(DISTINCT section ORDER BY section) AS sections, length(chunk_text)::INT AS text_len,
+       substr(chunk_text, 1, 200) AS snippet
+FROM c GROUP BY chunk_text HAVING count(*) > 1"""
+
 LINE_EXPLODE_SQL = """
 WITH f AS (SELECT DISTINCT filename, section_7 FROM annual_filings WHERE section_7 IS NOT NULL),
 s AS (SELECT filename, string_split(section_7, chr(10)) AS parts FROM f)
@@ -163,6 +172,11 @@ def preview_rows_job(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return xp.preview_rows(tb.chunks(spark, root), n)
 
 
+def duplicate_chunk_texts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Texts stored under several chunk ids anywhere in the collection, to measure boilerplate."""
+    return xp.duplicate_chunk_texts(tb.chunks(spark, root))
+
+
 def ingest_filings(filings: DataFrame, split: str | None = "train", chunk_size: int = 500,
                    chunk_overlap: int = 100, scope: Sequence[str] = SCOPE,
                    encoder_factory=None) -> DataFrame:

@@ -12,6 +12,7 @@ from docsift.operators import evaluation as ev
 from docsift.operators import extraction as ex
 from docsift.operators import fusion as fu
 from docsift.operators import lexical as lx
+from docsift.plans.scoring import sql_norm
 from docsift.sources import tables as tb
 
 SCOPE = ("cik", "year")
@@ -37,6 +38,30 @@ SELECT query_id, rank::INT AS rank, chunk_id, fused_score FROM (
          ORDER BY round(fused_score, 12) DESC, first_key, chunk_id) AS rank FROM f)
 WHERE rank <= 5"""
 
+SECTION_HIT_RATE_SQL = f"""
+WITH r AS (SELECT *, CASE ranker WHEN 'dense' THEN 0 ELSE 1 END AS o FROM retriever_runs),
+f AS (SELECT query_id, chunk_id, sum(1.0 / (60.0 + rank)) AS fused_score,
+             min(o * 100000 + rank) AS first_key
+      FROM r GROUP BY query_id, chunk_id),
+best AS (SELECT query_id, chunk_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id
+         ORDER BY round(fused_score, 12) DESC, first_key, chunk_id) AS rn FROM f) WHERE rn = 1),
+q AS (SELECT g.query_id, coalesce(k.variable, {sql_norm("g.variable")}) AS variable,
+             {sql_norm("g.expected_value")} AS needle
+      FROM ground_truth g LEFT JOIN variable_kinds k
+        ON {sql_norm("k.variable")} = {sql_norm("g.variable")}
+      WHERE g.query_id IN (SELECT query_id FROM retriever_runs)),
+c AS (SELECT DISTINCT chunk_id, section, lower(chunk_text) AS t FROM filing_chunks),
+j AS (SELECT q.variable, c.section, contains(c.t, q.needle)::BIGINT AS hit
+      FROM q JOIN best USING (query_id) JOIN c USING (chunk_id)
+      WHERE q.needle IS NOT NULL AND q.needle <> ''),
+a AS (SELECT variable, section, count(*)::BIGINT AS questions, sum(hit)::BIGINT AS hits
+      FROM j GROUP BY variable, section)
+SELECT a.variable, a.section, s.item, s.title, a.questions, a.hits,
+       a.hits / a.questions AS hit_rate,
+       a.questions / sum(a.questions) OVER (PARTITION BY a.variable) AS share
+FROM a LEFT JOIN form_sections s USING (section)"""
+
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
     return tb.retriever_runs(spark, root)
@@ -122,7 +147,7 @@ def hybrid_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFr
         "query_id", F.lit("bm25").alias("ranker"), "chunk_id", "rank")
     fused = fu.rank_fusion(dense.unionByName(bm25), weights, k)
     top = fu.fused_topk(fused, top_k)
-    ctx = fu.fetch_context(top, chunks)
+    ctx = fu.fetch_context(top, chunks, questions, scope)
     return ctx.select("query_id", "rank", "chunk_id", "fused_score", "section", "chunk_text")
 
 
@@ -138,6 +163,50 @@ def corpus_hybrid_search_job(spark: SparkSession, root: str, top_k: int = 5) ->
                          tb.chunks(spark, root), top_k, scope=())
 
 
+# Form items where annual reports usually state each answer: revenue and net income in
+# Selected Financial Data (6), Management's Discussion and Analysis (7) and the Financial
+# Statements (8); the exchange listing the shares in Business (1) and Market for the
+# Registrant's Common Equity (5).
+VARIABLE_SECTIONS = {
+    "Total Revenues": ("section_6", "section_7", "section_8"),
+    "Net Income": ("section_6", "section_7", "section_8"),
+    "Stock Exchange": ("section_1", "section_5"),
+}
+
+
+def section_registry(spark: SparkSession,
+                     mapping: Mapping[str, Sequence[str]] = VARIABLE_SECTIONS) -> DataFrame:
+    """The variable-to-section registry as rows ``(variable, section)``."""
+    rows = [(v, s) for v, sections in mapping.items() for s in sections]
+    return spark.createDataFrame(rows, "variable string, section string")
+
+
+def section_filtered_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
+                            kinds: DataFrame, registry: DataFrame, top_k: int = 5,
+                            weights: Mapping[str, float] | None = None, k: int = fu.RRF_K,
+                            scope: Sequence[str] = SCOPE, stemmer: str | None = "english") -> DataFrame:
+    """Hybrid search of every question over only the sections its variable maps to.
+
+    Each chunk is joined to the variables whose ``registry`` rows name its section
+    (so it is copied at most once per registered variable), and the variable joins
+    the search scope: BM25 statistics, vector blocks and the zero-score fill are
+    those of the restricted collection.  Spellings of a variable are merged by
+    :func:`canonical_variable`; questions whose variable has no registry row get
+    no rows.  The registry is configuration of a fixed size and is broadcast.
+    """
+    q = fu.canonical_variable(questions, kinds)
+    reg = F.broadcast(registry.select("variable", "section").distinct())
+    restricted = chunks.join(reg, "section", "inner")
+    return hybrid_search(q, query_vectors, restricted, top_k, weights, k, (*scope, "variable"), stemmer)
+
+
+def section_filtered_search_job(spark: SparkSession, root: str, top_k: int = 5) -> DataFrame:
+    """Hybrid search of every question within its filing's sections that carry its variable."""
+    return section_filtered_search(tb.questions(spark, root), tb.query_vectors(spark, root),
+                                   tb.chunks(spark, root), tb.variable_kinds(spark, root),
+                                   section_registry(spark), top_k)
+
+
 def extract_values(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
                    kinds: DataFrame, model_factory=None, top_k: int = 10,
                    template: str = ex.DEFAULT_TEMPLATE,
@@ -183,6 +252,13 @@ def context_hit_rate_job(spark: SparkSession, root: str, top_k: int = 10) -> Dat
                                tb.chunks(spark, root), top_k)
 
 
+def section_hit_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which form sections hold each variable's best fused chunk, and how often it carries the value."""
+    return fu.section_hit_rate(tb.questions(spark, root), _runs(spark, root), tb.chunks(spark, root),
+                               tb.variable_kinds(spark, root),
+                               tb.read_table(spark, root, "form_sections"))
+
+
 def fusion_weight_sweep_job(spark: SparkSession, root: str) -> DataFrame:
     """Fused-list hit rate over a grid of dense weights."""
     return fu.fusion_weight_sweep(tb.questions(spark, root), _runs(spark, root),

@@ -27,7 +27,7 @@ def _sql_num(v: str) -> str:
             f"'-?[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE)")
 
 
-def _sql_norm(v: str) -> str:
+def sql_norm(v: str) -> str:
     return f"lower(regexp_replace({v}, '^{_WS}+|{_WS}+$', '', 'g'))"
 
 
@@ -48,7 +48,7 @@ nv AS (SELECT DISTINCT variable FROM variable_kinds WHERE kind = 'numeric'),
 p AS (
   SELECT a.*, (a.variable IN (SELECT variable FROM nv)) AS is_numeric,
          {_sql_num('a.expected_value')} AS e_num, {_sql_num('a.extracted_value')} AS x_num,
-         {_sql_norm('a.expected_value')} AS e_txt, {_sql_norm('a.extracted_value')} AS x_txt
+         {sql_norm('a.expected_value')} AS e_txt, {sql_norm('a.extracted_value')} AS x_txt
   FROM a
 ),
 scored AS (
@@ -84,8 +84,8 @@ WITH a AS (SELECT DISTINCT answer_id, {_sql_num('expected_value')} AS e,
 SELECT answer_id, {_sql_num_score('e', 'x')} AS score FROM a"""
 
 SCORE_CATEGORICAL_SQL = f"""
-WITH a AS (SELECT DISTINCT answer_id, {_sql_norm('expected_value')} AS e,
-           {_sql_norm('extracted_value')} AS x FROM model_answers)
+WITH a AS (SELECT DISTINCT answer_id, {sql_norm('expected_value')} AS e,
+           {sql_norm('extracted_value')} AS x FROM model_answers)
 SELECT answer_id, {_sql_cat_score('e', 'x')} AS score FROM a"""
 
 ACCURACY_ROLLUP_SQL = _SCORED_SQL + """
@@ -130,7 +130,7 @@ SELECT variable, section, answers, answers / sum(answers) OVER (PARTITION BY var
 FROM c"""
 
 ANSWER_CONSISTENCY_SQL = f"""
-WITH a AS (SELECT DISTINCT answer_id, run_id, query_id, {_sql_norm('extracted_value')} AS v
+WITH a AS (SELECT DISTINCT answer_id, run_id, query_id, {sql_norm('extracted_value')} AS v
            FROM model_answers),
 g AS (SELECT run_id, query_id, count(*)::BIGINT AS answers,
              (count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END))::BIGINT
@@ -140,7 +140,7 @@ SELECT run_id, query_id, answers, distinct_values, distinct_values = 1 AS consis
 FROM g WHERE answers >= 2"""
 
 REPEATED_QUESTIONS_SQL = f"""
-WITH q AS (SELECT *, {_sql_norm('query')} AS norm_query FROM ground_truth)
+WITH q AS (SELECT *, {sql_norm('query')} AS norm_query FROM ground_truth)
 SELECT cik, year, variable, norm_query, count(*)::BIGINT AS n_questions,
        list(query_id ORDER BY query_id) AS query_ids,
        (count(DISTINCT expected_value) + max(CASE WHEN expected_value IS NULL THEN 1 ELSE 0 END))

@@ -6,6 +6,8 @@ never inferred or converted to numbers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -138,9 +140,13 @@ def variable_kinds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "variable_kinds")
 
 
-def distinct_chunks(df: DataFrame) -> DataFrame:
-    """One row per ``chunk_id``; repeated rows of a chunk are exact copies."""
-    return df.dropDuplicates(["chunk_id"])
+def distinct_chunks(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per chunk; repeated rows of a chunk are exact copies.
+
+    A chunk is ``chunk_id`` within its ``scope``: collections numbered per filing
+    reuse ids across filings, so searches pass their scope here.
+    """
+    return df.dropDuplicates(["chunk_id", *[c for c in scope if c != "chunk_id"]])
 
 
 def distinct_answers(df: DataFrame) -> DataFrame:

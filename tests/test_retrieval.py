@@ -102,3 +102,55 @@ def test_weight_sweep(spark):
     fused = [r for (lst, _), r in hit.items() if lst == "fused"]
     assert sum(r.hits for r in fused) == one.hits
     assert sum(r.questions for r in fused) == one.questions
+
+
+def _ranked(df):
+    return sorted((r.query_id, r.rank, r.chunk_id, round(r.fused_score, 12), r.section)
+                  for r in df.collect())
+
+
+def test_section_filtered_search_equals_one_search_per_variable(spark):
+    root = sf_dir("odd")
+    questions = rt.tb.questions(spark, root)
+    vectors = rt.tb.query_vectors(spark, root)
+    chunks = rt.tb.chunks(spark, root)
+    kinds = rt.tb.variable_kinds(spark, root)
+    got = rt.section_filtered_search(questions, vectors, chunks, kinds, rt.section_registry(spark))
+    canon = fu.canonical_variable(questions, kinds)
+    want = []
+    for variable, sections in rt.VARIABLE_SECTIONS.items():
+        q = canon.where(F.col("variable") == variable)
+        c = chunks.where(F.col("section").isin(list(sections)))
+        want += _ranked(rt.hybrid_search(q, vectors, c))
+    assert _ranked(got) == sorted(want) and want
+
+
+def test_search_where_chunk_ids_restart_in_every_filing(spark):
+    from pyspark.sql import Window
+
+    from docsift.operators import lexical as lx
+    root = sf_dir("odd")
+    chunks = rt.tb.chunks(spark, root)
+    questions = rt.tb.questions(spark, root)
+    vectors = rt.tb.query_vectors(spark, root)
+    ids = chunks.select("cik", "year", "chunk_id").distinct()
+    ids = ids.withColumn("local_id", F.dense_rank().over(
+        Window.partitionBy("cik", "year").orderBy("chunk_id")).cast("long") - 1)
+    local = (chunks.join(ids, ["cik", "year", "chunk_id"])
+             .drop("chunk_id").withColumnRenamed("local_id", "chunk_id"))
+    assert local.select("chunk_id").distinct().count() < ids.count()
+    back = {(r.cik, r.year, r.local_id): r.chunk_id for r in ids.collect()}
+    scope_of = {r.query_id: (r.cik, r.year) for r in questions.collect()}
+
+    def mapped(df, score):
+        return sorted((r.query_id, r.rank, back[(*scope_of[r.query_id], r.chunk_id)],
+                       round(r[score], 9)) for r in df.collect())
+
+    def plain(df, score):
+        return sorted((r.query_id, r.rank, r.chunk_id, round(r[score], 9)) for r in df.collect())
+
+    assert (mapped(rt.hybrid_search(questions, vectors, local), "fused_score")
+            == plain(rt.hybrid_search(questions, vectors, chunks), "fused_score"))
+    for prune in (True, False):
+        assert (mapped(lx.bm25_search(questions, local, 5, prune=prune), "score")
+                == plain(lx.bm25_search(questions, chunks, 5, prune=prune), "score"))
