@@ -217,11 +217,10 @@ def extract_values(questions: DataFrame, query_vectors: DataFrame, chunks: DataF
     section ``unknown``.
     """
     ctx = hybrid_search(questions, query_vectors, chunks, top_k)
-    concat = ex.context_concat(ctx, questions)
-    section = ex.source_section(ctx, questions)
+    concat = ex.context_and_section(ctx, questions)
     types = ev.answer_type(questions, kinds)
     base = (questions.select("query_id", "query", "variable", "expected_value")
-            .join(concat, "query_id").join(types, "query_id").join(section, "query_id"))
+            .join(concat, "query_id").join(types, "query_id"))
     prompts = ex.prompt_budget(ex.render_prompt(base, template), "prompt", max_tokens)
     answers = ex.generate_answers(prompts, "truncated", "extracted_value", model_factory)
     return answers.select("query_id", "query", "variable",

@@ -154,3 +154,15 @@ def test_search_where_chunk_ids_restart_in_every_filing(spark):
     for prune in (True, False):
         assert (mapped(lx.bm25_search(questions, local, 5, prune=prune), "score")
                 == plain(lx.bm25_search(questions, chunks, 5, prune=prune), "score"))
+
+
+def test_context_and_section_in_one_pass(spark):
+    root = sf_dir("odd")
+    questions = rt.tb.questions(spark, root)
+    ctx = rt.fetch_context_job(spark, root)
+    both = {r.query_id: (r.context, r.n_chunks, r.section)
+            for r in ex.context_and_section(ctx, questions).collect()}
+    concat = {r.query_id: (r.context, r.n_chunks) for r in ex.context_concat(ctx, questions).collect()}
+    section = {r.query_id: r.section for r in ex.source_section(ctx, questions).collect()}
+    assert both and both == {q: (*concat[q], section[q]) for q in concat}
+    assert any(v[2] == "unknown" for v in both.values())
