@@ -67,6 +67,20 @@ def test_daily_windows_match_batch(spark):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+@pytest.mark.parametrize("within", ["0 seconds", None])
+def test_redelivered_copies_dropped_with_bounded_state(spark, within):
+    root = sf_dir("odd")
+    src = _split_log(root, 6)
+    work = tempfile.mkdtemp(prefix="stream-")
+    stream = sa.read_answer_stream(spark, src, max_files_per_trigger=1)
+    sa.run_score_totals(stream, tb.variable_kinds(spark, root), f"{work}/t", f"{work}/c",
+                        redelivery_window=within)
+    got = sa.read_score_totals(spark, f"{work}/t")
+    want = sc.score_extractions(spark, root).groupBy("run_id", "variable").agg(
+        F.count("*").alias("answers"))
+    assert _rows(got, ["run_id", "variable", "answers"]) == _rows(want, ["run_id", "variable", "answers"])
+
+
 def test_latest_answers_idempotent(spark):
     root = sf_dir("odd")
     got = st.upsert_latest_answers_job(spark, root)
