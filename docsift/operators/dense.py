@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from docsift.functions.text import py_tokenize
 from docsift.operators.lexical import RANK_PLACES, top_k_by
+from docsift.sources.storage import cut_lineage
 from docsift.sources.tables import distinct_chunks
 
 EMBEDDING_DIM = 384
@@ -257,6 +258,9 @@ def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int
     from pyspark.ml.functions import array_to_vector
 
     q, c, keys = _prepare(questions, chunks, (), query_vec, chunk_vec)
+    # Counting, training, calibration and search all read the deduplicated vectors:
+    # they are written once to the shared folder instead of being shuffled four times.
+    c = cut_lineage(c)
     total = c.count()
     if total == 0:
         return exact_knn(questions, chunks, n, (), query_vec, chunk_vec)
