@@ -62,6 +62,7 @@ SQL = [
     (ig.company_filter_job, ig.COMPANY_FILTER_SQL),
     (ig.ground_truth_validation_job, ig.GROUND_TRUTH_VALIDATION_SQL),
     (ig.extraction_record_job, ig.EXTRACTION_RECORD_SQL),
+    (ig.duplicate_chunk_texts_job, ig.DUPLICATE_CHUNK_TEXTS_SQL),
 ]
 
 
@@ -156,3 +157,26 @@ def test_json_and_collection_roundtrips(spark):
     assert col.open_collection(spark, store, "filing_chunks").count() == smaller.dropDuplicates(["chunk_id"]).count()
     with pytest.raises(FileNotFoundError):
         col.open_collection(spark, store, "never_written")
+
+
+def test_duplicate_chunk_texts_counts_ids_filings_and_companies(spark):
+    from docsift.operators import explore as xp
+    rows = [
+        (1, "10", "10_2020.txt", "2020", "section_7", "Shares trade on the exchange."),
+        (1, "10", "10_2020.txt", "2020", "section_7", "Shares trade on the exchange."),
+        (2, "10", "10_2020.txt", "2020", "section_8", "Shares trade on the exchange."),
+        (7, "10", "10_2021.txt", "2021", "section_5", "Shares trade on the exchange."),
+        (9, "20", "20_2021.txt", "2021", "section_5", "Shares trade on the exchange."),
+        (3, "10", "10_2020.txt", "2020", "section_7", ""),
+        (4, "10", "10_2020.txt", "2020", "section_7", ""),
+        (5, "10", "10_2020.txt", "2020", "section_1", "Only once."),
+        (6, "20", "20_2021.txt", "2021", "section_1", "shares trade on the exchange."),
+    ]
+    chunks = spark.createDataFrame(rows, "chunk_id long, cik string, filename string, year string, "
+                                         "section string, chunk_text string")
+    got = [r.asDict() for r in xp.duplicate_chunk_texts(chunks).collect()]
+    assert got == [{"first_chunk_id": 1, "n_ids": 4, "n_filings": 3, "n_companies": 2,
+                    "sections": ["section_5", "section_7", "section_8"], "text_len": 29,
+                    "snippet": "Shares trade on the exchange."}]
+    per_filing = xp.duplicate_chunk_texts(chunks, ("filename",)).collect()
+    assert [(r.filename, r.n_ids, r.first_chunk_id) for r in per_filing] == [("10_2020.txt", 2, 1)]

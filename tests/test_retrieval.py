@@ -59,6 +59,7 @@ CHECKS = [
     (rt.candidate_union_job, rt.CANDIDATE_UNION_SQL),
     (rt.rank_fusion_job, rt.RANK_FUSION_SQL),
     (rt.fused_topk_job, rt.FUSED_TOPK_SQL),
+    (rt.section_hit_rate_job, rt.SECTION_HIT_RATE_SQL),
 ]
 
 
