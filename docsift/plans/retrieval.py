@@ -132,16 +132,27 @@ def generate_answers_job(spark: SparkSession, root: str, model_factory=None) ->
 
 def hybrid_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
                   top_k: int = 5, weights: Mapping[str, float] | None = None, k: int = fu.RRF_K,
-                  scope: Sequence[str] = SCOPE, stemmer: str | None = "english") -> DataFrame:
+                  scope: Sequence[str] = SCOPE, stemmer: str | None = "english",
+                  dense: str = "exact", dense_options: Mapping[str, object] | None = None) -> DataFrame:
     """Fuse dense and BM25 lists of ``2 * top_k`` chunks each and keep the best ``top_k``.
 
     Every question is searched at once within its scope.  Questions without a
     vector use the BM25 list alone; questions whose scope has no chunks get no rows.
+    ``dense="approx"`` takes the dense list from the inverted-file search
+    (:func:`docsift.operators.dense.approx_knn`, options in ``dense_options``)
+    instead of exact search; it searches the whole corpus, so the scope must be empty.
     """
     depth = 2 * top_k
     qv = dn.question_vectors(questions, query_vectors, scope)
-    dense = dn.exact_knn(qv, chunks, depth, scope).select(
-        "query_id", F.lit("dense").alias("ranker"), "chunk_id", "rank")
+    if dense == "exact":
+        dense_list = dn.exact_knn(qv, chunks, depth, scope)
+    elif dense == "approx":
+        if scope:
+            raise ValueError("approximate dense search covers the whole corpus; use scope=()")
+        dense_list = dn.approx_knn(qv, chunks, depth, **dict(dense_options or {}))
+    else:
+        raise ValueError(f"unknown dense search {dense!r}; use 'exact' or 'approx'")
+    dense = dense_list.select("query_id", F.lit("dense").alias("ranker"), "chunk_id", "rank")
     index = lx.build_index(chunks, scope, stemmer)
     bm25 = lx.bm25_topk(questions, chunks, index, depth).select(
         "query_id", F.lit("bm25").alias("ranker"), "chunk_id", "rank")

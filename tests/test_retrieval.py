@@ -167,3 +167,13 @@ def test_context_and_section_in_one_pass(spark):
     section = {r.query_id: r.section for r in ex.source_section(ctx, questions).collect()}
     assert both and both == {q: (*concat[q], section[q]) for q in concat}
     assert any(v[2] == "unknown" for v in both.values())
+
+
+def test_corpus_hybrid_search_with_every_cell_probed_equals_exact(spark):
+    root = sf_dir("odd")
+    args = (rt.tb.questions(spark, root), rt.tb.query_vectors(spark, root), rt.tb.chunks(spark, root))
+    exact = rt.hybrid_search(*args, scope=())
+    approx = rt.hybrid_search(*args, scope=(), dense="approx", dense_options={"cells": 4, "nprobe": 4})
+    assert _ranked(approx) == _ranked(exact)
+    with pytest.raises(ValueError):
+        rt.hybrid_search(*args, dense="approx")
