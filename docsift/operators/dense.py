@@ -287,14 +287,20 @@ def _calibrated_nprobe(q: DataFrame, c: DataFrame, keys: list[str], centroids: n
     """``nprobe`` reaching ``recall`` on an exactly searched sample of questions."""
     nq = q.count()
     sample = q.sample(False, min(1.0, rows / nq), seed) if nq > rows else q
-    exact = _blocked_search(sample, c, keys, n, chunk_block, query_block).select("query_id", "chunk_id")
-    # At most rows * n neighbours: their cells are computed from their own vectors.
-    cells = (c.select("chunk_id", "cv").join(F.broadcast(exact.select("chunk_id").distinct()),
+    exact = _blocked_search(sample, c, keys, n, chunk_block, query_block)
+    # The sample's neighbours (at most rows * n pairs) are searched once and then
+    # looked up: their cells from their own vectors, the questions' cell orders.
+    pairs = [(r.query_id, r.chunk_id) for r in exact.select("query_id", "chunk_id").collect()]
+    if not pairs:
+        return 1
+    found = q.sparkSession.createDataFrame(pairs, "query_id long, chunk_id long")
+    cells = (c.select("chunk_id", "cv").join(F.broadcast(found.select("chunk_id").distinct()),
                                              "chunk_id", "inner")
              .select("chunk_id", own(F.col("cv"))[0].alias("_cell")))
     order = _nearest_cells(centroids, len(centroids))
-    ranked = sample.select("query_id", order(F.col("qv")).alias("_order"))
-    pos = (exact.join(cells, "chunk_id", "inner").join(ranked, "query_id", "inner")
+    ranked = (q.join(F.broadcast(found.select("query_id").distinct()), "query_id", "inner")
+              .select("query_id", order(F.col("qv")).alias("_order")))
+    pos = (found.join(cells, "chunk_id", "inner").join(ranked, "query_id", "inner")
            .select("query_id", F.array_position("_order", F.col("_cell")).alias("p")))
     positions: dict[int, list[int]] = {}
     for r in pos.collect():
