@@ -257,7 +257,9 @@ def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: f
     Common words are never joined with all of their chunks unless needed.
     """
     scope = list(index.scope)
-    bounds = _question_term_bounds(qterms, index, k1)
+    # Four branches read the bounds; the question side is written once so that
+    # tokenising, stemming and the statistics joins are not repeated for each.
+    bounds = cut_lineage(_question_term_bounds(qterms, index, k1))
     by_bound = (Window.partitionBy("query_id").orderBy(F.col("ub").desc(), F.col("term"))
                 .rowsBetween(Window.unboundedPreceding, -1))
     seen = F.coalesce(F.sum("df").over(by_bound), F.lit(0))
