@@ -269,3 +269,58 @@ def amount_scale_slips(answers: DataFrame, kinds: DataFrame) -> DataFrame:
                       F.col("expected_value").alias("expected"),
                       F.col("extracted_value").alias("extracted"), factor.alias("factor"))
     return out.where(F.col("factor").isNotNull())
+
+
+# Extracted values that say the model found nothing, after stripping and lower-casing.
+NO_ANSWER_TEXTS = ("", "n/a")
+
+
+def _scale_slip(e: Column, x: Column) -> Column:
+    ratio = F.try_divide(x, e)
+    hits = [F.abs(ratio / F.lit(f) - F.lit(1.0)) <= F.lit(SCALE_TOLERANCE) for f in SCALE_FACTORS]
+    out = hits[0]
+    for h in hits[1:]:
+        out = out | h
+    return F.coalesce(out, F.lit(False))
+
+
+def failure_reason(expected: str, extracted: str, is_numeric: str, score: str) -> Column:
+    """Why an answer earned its score, tested in this order.
+
+    ``match`` (score 1); ``unlabelled`` (expected value null or blank);
+    ``no_answer`` (extracted value null, blank or ``n/a``); for numeric variables
+    ``unparsable_expected``, ``no_number`` (nothing to parse in the answer),
+    ``near_miss`` (within the tolerance), ``unit_slip`` (off by a factor of 1,000
+    or 1,000,000), ``sign_flip`` (the negated amount) and ``wrong_number``; for
+    other variables ``partial_text`` (one contains the other) and ``wrong_text``.
+    """
+    e_txt, x_txt = norm_text(expected), norm_text(extracted)
+    e, x = normalize_numeric(expected), normalize_numeric(extracted)
+    numeric = (F.when(e.isNull(), "unparsable_expected")
+               .when(x.isNull(), "no_number")
+               .when(F.col(score) > 0, "near_miss")
+               .when(_scale_slip(e, x), "unit_slip")
+               .when((e != 0) & (x == -e), "sign_flip")
+               .otherwise("wrong_number"))
+    text = F.when(F.col(score) > 0, "partial_text").otherwise("wrong_text")
+    return (F.when(F.col(score) == 1.0, "match")
+            .when(e_txt.isNull() | (e_txt == ""), "unlabelled")
+            .when(x_txt.isNull() | x_txt.isin(*NO_ANSWER_TEXTS), "no_answer")
+            .when(F.col(is_numeric), numeric)
+            .otherwise(text))
+
+
+def failure_reasons(answers: DataFrame, kinds: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Per run, variable (as written) and :func:`failure_reason`: answers and their share.
+
+    Answers are the distinct logged answers scored as by :func:`score_extractions`;
+    ``share`` is the reason's part of the run and variable's answers.
+    """
+    flagged = with_numeric_flag(distinct_answers(answers), kinds).withColumn(
+        "_score", score_column("expected_value", "extracted_value", "is_numeric", tolerance))
+    reasons = flagged.select(
+        "run_id", "variable",
+        failure_reason("expected_value", "extracted_value", "is_numeric", "_score").alias("reason"))
+    counts = reasons.groupBy("run_id", "variable", "reason").agg(F.count(F.lit(1)).alias("answers"))
+    total = F.sum("answers").over(Window.partitionBy("run_id", "variable"))
+    return counts.withColumn("share", F.col("answers") / total)

@@ -176,6 +176,41 @@ f AS (SELECT *, CASE WHEN abs(r / 1e-6 - 1) <= 0.005 THEN 1e-6 WHEN abs(r / 1e-3
 SELECT answer_id, run_id, query_id, variable, expected_value AS expected, extracted_value AS extracted,
        factor FROM f WHERE factor IS NOT NULL"""
 
+FAILURE_REASONS_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM model_answers),
+nv AS (SELECT DISTINCT variable FROM variable_kinds WHERE kind = 'numeric'),
+p AS (
+  SELECT a.run_id, a.variable, (a.variable IN (SELECT variable FROM nv)) AS is_numeric,
+         {_sql_num('a.expected_value')} AS e, {_sql_num('a.extracted_value')} AS x,
+         {sql_norm('a.expected_value')} AS et, {sql_norm('a.extracted_value')} AS xt
+  FROM a
+),
+s AS (
+  SELECT *, CASE WHEN is_numeric THEN {_sql_num_score('e', 'x')} ELSE {_sql_cat_score('et', 'xt')} END AS score,
+         x / NULLIF(e, 0) AS r
+  FROM p
+),
+c AS (
+  SELECT run_id, variable, CASE
+    WHEN score = 1 THEN 'match'
+    WHEN et IS NULL OR et = '' THEN 'unlabelled'
+    WHEN xt IS NULL OR xt IN ('', 'n/a') THEN 'no_answer'
+    WHEN is_numeric THEN CASE
+      WHEN e IS NULL THEN 'unparsable_expected'
+      WHEN x IS NULL THEN 'no_number'
+      WHEN score > 0 THEN 'near_miss'
+      WHEN coalesce(abs(r / 1e-6 - 1) <= 0.005 OR abs(r / 1e-3 - 1) <= 0.005
+                    OR abs(r / 1e3 - 1) <= 0.005 OR abs(r / 1e6 - 1) <= 0.005, false) THEN 'unit_slip'
+      WHEN e <> 0 AND x = -e THEN 'sign_flip'
+      ELSE 'wrong_number' END
+    WHEN score > 0 THEN 'partial_text'
+    ELSE 'wrong_text' END AS reason
+  FROM s
+)
+SELECT run_id, variable, reason, count(*)::BIGINT AS answers,
+       count(*) / sum(count(*)) OVER (PARTITION BY run_id, variable) AS share
+FROM c GROUP BY run_id, variable, reason"""
+
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     return ev.score_extractions(tb.answers(spark, root), tb.variable_kinds(spark, root))
@@ -277,6 +312,11 @@ def run_regressions_job(spark: SparkSession, root: str, run_a: str | None = None
     return ev.run_regressions(scored, run_a, run_b)
 
 
+def failure_reasons_job(spark: SparkSession, root: str) -> DataFrame:
+    """Why answers miss, per run and variable: no answer, unit slip, near miss, wrong value, ..."""
+    return ev.failure_reasons(tb.answers(spark, root), tb.variable_kinds(spark, root))
+
+
 def amount_scale_slips_job(spark: SparkSession, root: str) -> DataFrame:
     """Numeric answers that read the right figure in the wrong unit."""
     return ev.amount_scale_slips(tb.answers(spark, root), tb.variable_kinds(spark, root))

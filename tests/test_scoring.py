@@ -93,6 +93,7 @@ CHECKS = [
     (sc.repeated_questions_job, sc.REPEATED_QUESTIONS_SQL),
     (sc.run_regressions_job, sc.RUN_REGRESSIONS_SQL),
     (sc.amount_scale_slips_job, sc.AMOUNT_SCALE_SLIPS_SQL),
+    (sc.failure_reasons_job, sc.FAILURE_REASONS_SQL),
 ]
 
 
@@ -140,3 +141,35 @@ def test_arrival_lag_quantiles_within_rank_error(spark):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_failure_reason_of_each_kind_of_miss(spark):
+    kinds = spark.createDataFrame(KINDS, "variable string, kind string")
+    rows = [("Net Income", "5,973", "$5,973", "match"),
+            ("Net Income", None, "5,973", "unlabelled"),
+            ("Stock Exchange", " ", "NYSE", "unlabelled"),
+            ("Net Income", "5,973", None, "no_answer"),
+            ("Net Income", "5,973", " N/A ", "no_answer"),
+            ("Stock Exchange", "New York Stock Exchange", "", "no_answer"),
+            ("Net Income", "about five", "5,973", "unparsable_expected"),
+            ("Net Income", "5,973", "not reported", "no_number"),
+            ("Net Income", "5,973", "6,100", "near_miss"),
+            ("Net Income", "5,973", "5,973,000", "unit_slip"),
+            ("Net Income", "$5,973 million", "5.973", "unit_slip"),
+            ("Net Income", "5,973", "-5,973", "sign_flip"),
+            ("Net Income", "0", "-0", "match"),
+            ("Net Income", "5,973", "1,234", "wrong_number"),
+            ("Stock Exchange", "New York Stock Exchange", "the New York Stock Exchange", "partial_text"),
+            ("Stock Exchange", "New York Stock Exchange", "Nasdaq", "wrong_text"),
+            ("net income", "5,973", "5,973,000", "partial_text")]
+    answers = _answers(spark, rows)
+    flagged = ev.with_numeric_flag(answers, kinds).withColumn(
+        "_score", ev.score_column("expected_value", "extracted_value", "is_numeric"))
+    got = {r.answer_id: r.reason for r in flagged.select(
+        "answer_id", ev.failure_reason("expected_value", "extracted_value", "is_numeric", "_score")
+        .alias("reason")).collect()}
+    assert got == {i: row[3] for i, row in enumerate(rows)}
+    totals = ev.failure_reasons(answers, kinds).collect()
+    assert sum(r.answers for r in totals) == len(rows)
+    for variable in {r.variable for r in totals}:
+        assert abs(sum(r.share for r in totals if r.variable == variable) - 1.0) < 1e-9
