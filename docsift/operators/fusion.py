@@ -103,7 +103,7 @@ def context_hits(lists: DataFrame, questions: DataFrame, chunks: DataFrame,
     ``needle`` (the stripped, lower-cased expected value).  Returns ``(*by, query_id)``
     for every hit.
     """
-    texts = chunks.dropDuplicates(["chunk_id"]).select("chunk_id", F.lower("chunk_text").alias("_t"))
+    texts = distinct_chunks(chunks).select("chunk_id", F.lower("chunk_text").alias("_t"))
     joined = (lists.join(questions.select("query_id", "needle"), "query_id", "inner")
               .join(texts, "chunk_id", "inner"))
     return joined.where(F.contains(F.col("_t"), F.col("needle"))).select(*by, "query_id").distinct()
@@ -197,8 +197,7 @@ def section_hit_rate(questions: DataFrame, runs: DataFrame, chunks: DataFrame, k
     """
     eligible = canonical_variable(eligible_questions(questions, runs), kinds)
     best = fused_topk(rank_fusion(runs, weights), 1).select("query_id", "chunk_id")
-    texts = chunks.dropDuplicates(["chunk_id"]).select("chunk_id", "section",
-                                                       F.lower("chunk_text").alias("_t"))
+    texts = distinct_chunks(chunks).select("chunk_id", "section", F.lower("chunk_text").alias("_t"))
     joined = eligible.join(best, "query_id", "inner").join(texts, "chunk_id", "inner")
     hit = F.contains(F.col("_t"), F.col("needle")).cast("long")
     agg = joined.groupBy("variable", "section").agg(F.count(F.lit(1)).alias("questions"),

@@ -209,8 +209,12 @@ CHUNK_TABLE_SCHEMA = T.StructType([
 
 
 def read_chunk_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored chunk collection; the ``year`` partition stays a string."""
-    return spark.read.schema(CHUNK_TABLE_SCHEMA).parquet(path)
+    """Read a stored chunk collection; the ``year`` partition stays a string.
+
+    Ingest writes one row per filing scope and chunk id, so the table is marked
+    distinct and searches over it skip their deduplicating shuffles.
+    """
+    return tb.mark_distinct(spark.read.schema(CHUNK_TABLE_SCHEMA).parquet(path))
 
 
 def ingest_filings_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

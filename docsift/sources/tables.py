@@ -140,12 +140,37 @@ def variable_kinds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "variable_kinds")
 
 
+# Column-metadata key on ``chunk_id`` declaring one row per chunk (see mark_distinct).
+DISTINCT_MARK = "docsift.one_row_per_chunk"
+
+
+def mark_distinct(chunks: DataFrame) -> DataFrame:
+    """Declare that ``chunks`` already hold one row per chunk (per scope and ``chunk_id``).
+
+    A stored collection written by the ingest jobs is such a table.  Searches and
+    reports then skip the deduplicating shuffle they otherwise run on every branch
+    that reads chunks.  The mark is column metadata on ``chunk_id``, so it follows
+    the column through selections, filters and joins; marking a table with
+    repeated rows would count those rows twice.
+    """
+    return chunks.withMetadata("chunk_id", {DISTINCT_MARK: True})
+
+
+def is_marked_distinct(chunks: DataFrame) -> bool:
+    """Whether ``chunks`` carry the mark of :func:`mark_distinct`."""
+    fields = {f.name: f for f in chunks.schema.fields}
+    return "chunk_id" in fields and bool(fields["chunk_id"].metadata.get(DISTINCT_MARK))
+
+
 def distinct_chunks(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per chunk; repeated rows of a chunk are exact copies.
 
     A chunk is ``chunk_id`` within its ``scope``: collections numbered per filing
-    reuse ids across filings, so searches pass their scope here.
+    reuse ids across filings, so searches pass their scope here.  Tables marked
+    by :func:`mark_distinct` are returned as they are.
     """
+    if is_marked_distinct(df):
+        return df
     return df.dropDuplicates(["chunk_id", *[c for c in scope if c != "chunk_id"]])
 
 

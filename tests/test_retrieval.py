@@ -177,3 +177,21 @@ def test_corpus_hybrid_search_with_every_cell_probed_equals_exact(spark):
     assert _ranked(approx) == _ranked(exact)
     with pytest.raises(ValueError):
         rt.hybrid_search(*args, dense="approx")
+
+
+def test_marked_distinct_chunks_skip_deduplication(spark):
+    root = sf_dir("odd")
+    questions = rt.tb.questions(spark, root)
+    vectors = rt.tb.query_vectors(spark, root)
+    raw = rt.tb.chunks(spark, root)
+    marked = rt.tb.mark_distinct(raw.dropDuplicates(["chunk_id"]))
+    assert rt.tb.is_marked_distinct(marked.select("chunk_id", "cik").where("cik is not null"))
+    assert not rt.tb.is_marked_distinct(raw)
+    assert _ranked(rt.hybrid_search(questions, vectors, marked)) == _ranked(
+        rt.hybrid_search(questions, vectors, raw))
+
+    def aggregates(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate")
+
+    one = rt.tb.distinct_chunks(marked)
+    assert one is marked and aggregates(rt.tb.distinct_chunks(raw)) == 1
