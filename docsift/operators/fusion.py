@@ -207,3 +207,39 @@ def section_hit_rate(questions: DataFrame, runs: DataFrame, chunks: DataFrame, k
     return (agg.join(items, "section", "left")
             .select("variable", "section", "item", "title", "questions", "hits",
                     (F.col("hits") / F.col("questions")).alias("hit_rate"), share.alias("share")))
+
+
+def hit_rate_by_depth(questions: DataFrame, runs: DataFrame, chunks: DataFrame,
+                      max_depth: int = 20, weights: Mapping[str, float] | None = None) -> DataFrame:
+    """Context hit rate at every depth ``1..max_depth``, per list and variable (as written).
+
+    Lists and questions are those of :func:`context_hit_rate`; at depth ``d`` a
+    question hits when one of its first ``d`` chunks contains the expected value.
+    Each question's first hitting rank is found once; the small histogram of those
+    ranks per list and variable is then accumulated over depths, so the curve
+    costs one pass over the lists whatever ``max_depth`` is.
+    """
+    names = ("dense", "bm25", "fused")
+    eligible = eligible_questions(questions, runs)
+    own = (runs.where(F.col("rank") <= max_depth)
+           .select(F.col("ranker").alias("list"), "query_id", "chunk_id", "rank"))
+    fused = fused_topk(rank_fusion(runs, weights), max_depth).select(
+        F.lit("fused").alias("list"), "query_id", "chunk_id", "rank")
+    texts = distinct_chunks(chunks).select("chunk_id", F.lower("chunk_text").alias("_t"))
+    hits = (own.unionByName(fused).where(F.col("list").isin(*names))
+            .join(eligible.select("query_id", "variable", "needle"), "query_id", "inner")
+            .join(texts, "chunk_id", "inner")
+            .where(F.contains(F.col("_t"), F.col("needle"))))
+    first = hits.groupBy("list", "variable", "query_id").agg(F.min("rank").alias("_first"))
+    hist = first.groupBy("list", "variable", "_first").agg(F.count(F.lit(1)).alias("_n"))
+    reached = (hist.select("list", "variable", "_n",
+                           F.explode(F.sequence(F.col("_first"), F.lit(max_depth))).alias("depth"))
+               .groupBy("list", "variable", "depth").agg(F.sum("_n").alias("hits")))
+    counts = eligible.groupBy("variable").agg(F.count(F.lit(1)).alias("questions"))
+    grid = (counts.select("variable", "questions", F.explode(F.array(*[F.lit(n) for n in names])).alias("list"))
+            .select("list", "variable", "questions",
+                    F.explode(F.sequence(F.lit(1), F.lit(max_depth))).alias("depth")))
+    out = grid.join(reached, ["list", "variable", "depth"], "left")
+    return out.select("list", "variable", F.col("depth").cast("int").alias("depth"), "questions",
+                      F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
+                      (F.coalesce("hits", F.lit(0)) / F.col("questions")).alias("hit_rate"))

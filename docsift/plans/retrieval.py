@@ -62,6 +62,31 @@ SELECT a.variable, a.section, s.item, s.title, a.questions, a.hits,
        a.questions / sum(a.questions) OVER (PARTITION BY a.variable) AS share
 FROM a LEFT JOIN form_sections s USING (section)"""
 
+HIT_RATE_BY_DEPTH_SQL = f"""
+WITH r AS (SELECT *, CASE ranker WHEN 'dense' THEN 0 ELSE 1 END AS o FROM retriever_runs),
+f AS (SELECT query_id, chunk_id, sum(1.0 / (60.0 + rank)) AS fused_score,
+             min(o * 100000 + rank) AS first_key
+      FROM r GROUP BY query_id, chunk_id),
+fr AS (SELECT 'fused' AS list, query_id, chunk_id, rn AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id
+         ORDER BY round(fused_score, 12) DESC, first_key, chunk_id) AS rn FROM f) WHERE rn <= 20),
+l AS (SELECT ranker AS list, query_id, chunk_id, rank FROM retriever_runs
+      WHERE rank <= 20 AND ranker IN ('dense', 'bm25') UNION ALL SELECT * FROM fr),
+q AS (SELECT query_id, variable, {sql_norm("expected_value")} AS needle FROM ground_truth
+      WHERE query_id IN (SELECT query_id FROM retriever_runs)),
+e AS (SELECT * FROM q WHERE needle IS NOT NULL AND needle <> ''),
+c AS (SELECT DISTINCT chunk_id, lower(chunk_text) AS t FROM filing_chunks),
+firsts AS (SELECT l.list, e.variable, l.query_id, min(l.rank) AS first_hit
+           FROM l JOIN e USING (query_id) JOIN c USING (chunk_id)
+           WHERE contains(c.t, e.needle) GROUP BY l.list, e.variable, l.query_id),
+grid AS (SELECT n.list, v.variable, v.questions, d.depth
+         FROM (SELECT variable, count(*)::BIGINT AS questions FROM e GROUP BY variable) v,
+              (VALUES ('dense'), ('bm25'), ('fused')) n(list), range(1, 21) d(depth))
+SELECT g.list, g.variable, g.depth::INT AS depth, g.questions,
+       count(f.query_id)::BIGINT AS hits, count(f.query_id) / g.questions AS hit_rate
+FROM grid g LEFT JOIN firsts f ON f.list = g.list AND f.variable = g.variable AND f.first_hit <= g.depth
+GROUP BY g.list, g.variable, g.depth, g.questions"""
+
 
 def _runs(spark: SparkSession, root: str) -> DataFrame:
     return tb.retriever_runs(spark, root)
@@ -269,6 +294,12 @@ def section_hit_rate_job(spark: SparkSession, root: str) -> DataFrame:
                                tb.read_table(spark, root, "form_sections"))
 
 
+def hit_rate_by_depth_job(spark: SparkSession, root: str, max_depth: int = 20) -> DataFrame:
+    """Hit rate of each stored list and the fused list at every depth up to ``max_depth``."""
+    return fu.hit_rate_by_depth(tb.questions(spark, root), _runs(spark, root), tb.chunks(spark, root),
+                                max_depth)
+
+
 def fusion_weight_sweep_job(spark: SparkSession, root: str) -> DataFrame:
     """Fused-list hit rate over a grid of dense weights."""
     return fu.fusion_weight_sweep(tb.questions(spark, root), _runs(spark, root),

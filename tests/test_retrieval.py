@@ -195,3 +195,19 @@ def test_marked_distinct_chunks_skip_deduplication(spark):
 
     one = rt.tb.distinct_chunks(marked)
     assert one is marked and aggregates(rt.tb.distinct_chunks(raw)) == 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_hit_rate_by_depth_agrees_with_context_hit_rate(spark, sf):
+    root = sf_dir(sf)
+    curve = rt.hit_rate_by_depth_job(spark, root).collect()
+    at10 = {(r.list, r.variable): (r.questions, r.hits) for r in curve if r.depth == 10}
+    flat = {(r.list, r.variable): (r.questions, r.hits)
+            for r in rt.context_hit_rate_job(spark, root, top_k=10).collect()}
+    assert at10 == flat
+    by_key = {}
+    for r in curve:
+        by_key.setdefault((r.list, r.variable), []).append((r.depth, r.hits))
+    for points in by_key.values():
+        hits = [h for _, h in sorted(points)]
+        assert len(hits) == 20 and hits == sorted(hits)
