@@ -138,3 +138,41 @@ def write_split(df: DataFrame, flag: str, accepted_path: str, quarantine_path: s
     """Store rows where ``flag`` holds and the others as two separate tables."""
     df.where(F.col(flag)).write.mode("overwrite").parquet(accepted_path)
     df.where(~F.col(flag)).write.mode("overwrite").parquet(quarantine_path)
+
+
+def question_readiness(questions: DataFrame, filings: DataFrame, chunks: DataFrame,
+                       vectors: DataFrame, runs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Per variable: how many questions each input of search and scoring covers.
+
+    ``with_filing`` / ``with_chunks``: a filing / a chunk with the question's cik and
+    year; ``with_vector``: a stored question vector; ``with_runs``: a stored
+    retriever list; ``with_label``: an expected value that is not blank.  ``ready``
+    counts questions with chunks, a vector and a label.  Variables take their
+    registry spelling where one matches ignoring case and outer white space.
+    Every lookup is a deduplicated key table joined on equality (filing keys and
+    question ids), so a company asked about very often meets one key row.
+    """
+    from docsift.operators.fusion import canonical_variable
+
+    q = canonical_variable(questions, kinds).select(
+        "query_id", "cik", "year", "variable",
+        (~_blank(strip_ws(F.col("expected_value")))).alias("_label"))
+    filing_keys = filings.select("cik", "year").distinct().withColumn("_filing", F.lit(True))
+    chunk_keys = chunks.select("cik", "year").distinct().withColumn("_chunks", F.lit(True))
+    vector_ids = (vectors.where(F.col("embedding").isNotNull()).select("query_id").distinct()
+                  .withColumn("_vector", F.lit(True)))
+    run_ids = runs.select("query_id").distinct().withColumn("_runs", F.lit(True))
+    joined = (q.join(filing_keys, ["cik", "year"], "left")
+              .join(chunk_keys, ["cik", "year"], "left")
+              .join(vector_ids, "query_id", "left")
+              .join(run_ids, "query_id", "left"))
+    flag = {c: F.coalesce(F.col(c), F.lit(False)) for c in ("_filing", "_chunks", "_vector", "_runs", "_label")}
+    ready = flag["_chunks"] & flag["_vector"] & flag["_label"]
+    return joined.groupBy("variable").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_if(flag["_filing"]).alias("with_filing"),
+        F.count_if(flag["_chunks"]).alias("with_chunks"),
+        F.count_if(flag["_vector"]).alias("with_vector"),
+        F.count_if(flag["_runs"]).alias("with_runs"),
+        F.count_if(flag["_label"]).alias("with_label"),
+        F.count_if(ready).alias("ready"))

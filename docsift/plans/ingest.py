@@ -14,6 +14,7 @@ from docsift.operators import sections as sx
 from docsift.operators import validation as va
 from docsift.sources import collection as col
 from docsift.sources import csvio, jsonio
+from docsift.plans.scoring import sql_norm
 from docsift.sources import tables as tb
 from docsift.sources.filings import company_filter, restrict_filings, scan_filings
 from docsift.sources.storage import cut_lineage, scratch_path
@@ -48,6 +49,28 @@ SELECT min(chunk_id) AS first_chunk_id, count(*)::BIGINT AS n_ids,
        substr(chunk_text, 1, 200) AS snippet
 FROM c GROUP BY chunk_text HAVING count(*) > 1"""
 
+QUESTION_READINESS_SQL = f"""
+WITH q AS (
+  SELECT g.query_id, g.cik, g.year, coalesce(k.variable, {sql_norm("g.variable")}) AS variable,
+         coalesce({sql_norm("g.expected_value")}, '') <> '' AS has_label
+  FROM ground_truth g LEFT JOIN (SELECT DISTINCT variable FROM variable_kinds) k
+    ON {sql_norm("k.variable")} = {sql_norm("g.variable")}),
+f AS (SELECT DISTINCT cik, year FROM annual_filings),
+c AS (SELECT DISTINCT cik, year FROM filing_chunks),
+v AS (SELECT DISTINCT query_id FROM query_vectors WHERE embedding IS NOT NULL),
+r AS (SELECT DISTINCT query_id FROM retriever_runs),
+j AS (SELECT q.variable, q.has_label,
+             f.cik IS NOT NULL AS has_filing, c.cik IS NOT NULL AS has_chunks,
+             v.query_id IS NOT NULL AS has_vector, r.query_id IS NOT NULL AS has_runs
+      FROM q LEFT JOIN f USING (cik, year) LEFT JOIN c USING (cik, year)
+             LEFT JOIN v USING (query_id) LEFT JOIN r USING (query_id))
+SELECT variable, count(*)::BIGINT AS questions,
+       count_if(has_filing)::BIGINT AS with_filing, count_if(has_chunks)::BIGINT AS with_chunks,
+       count_if(has_vector)::BIGINT AS with_vector, count_if(has_runs)::BIGINT AS with_runs,
+       count_if(has_label)::BIGINT AS with_label,
+       count_if(has_chunks AND has_vector AND has_label)::BIGINT AS ready
+FROM j GROUP BY variable"""
+
 LINE_EXPLODE_SQL = """
 WITH f AS (SELECT DISTINCT filename, section_7 FROM annual_filings WHERE section_7 IS NOT NULL),
 s AS (SELECT filename, string_split(section_7, chr(10)) AS parts FROM f)
@@ -234,6 +257,13 @@ def filings_validation_job(spark: SparkSession, root: str, out: str | None = Non
     return checked.select("cik", "filename", "year", "accepted", "reason")
 
 
+def question_readiness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per variable, how many labelled questions have a filing, chunks, a vector, lists and a label."""
+    return va.question_readiness(tb.questions(spark, root), _filings(spark, root), tb.chunks(spark, root),
+                                 tb.query_vectors(spark, root), tb.retriever_runs(spark, root),
+                                 tb.variable_kinds(spark, root))
+
+
 def ground_truth_validation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check labelled questions and store the invalid ones in a quarantine table."""
     checked = va.ground_truth_validation(tb.questions(spark, root), tb.variable_kinds(spark, root))

@@ -63,6 +63,7 @@ SQL = [
     (ig.ground_truth_validation_job, ig.GROUND_TRUTH_VALIDATION_SQL),
     (ig.extraction_record_job, ig.EXTRACTION_RECORD_SQL),
     (ig.duplicate_chunk_texts_job, ig.DUPLICATE_CHUNK_TEXTS_SQL),
+    (ig.question_readiness_job, ig.QUESTION_READINESS_SQL),
 ]
 
 
@@ -180,3 +181,20 @@ def test_duplicate_chunk_texts_counts_ids_filings_and_companies(spark):
                     "snippet": "Shares trade on the exchange."}]
     per_filing = xp.duplicate_chunk_texts(chunks, ("filename",)).collect()
     assert [(r.filename, r.n_ids, r.first_chunk_id) for r in per_filing] == [("10_2020.txt", 2, 1)]
+
+
+def test_question_readiness_flags(spark):
+    from docsift.operators import validation as va
+    questions = spark.createDataFrame(
+        [(1, "10", "2020", "q", "Net Income", "5"), (2, "10", "2020", "q", " net income", " "),
+         (3, "10", "2021", "q", "NET INCOME", "7"), (4, "30", "2020", "q", "Other", "x")],
+        "query_id long, cik string, year string, query string, variable string, expected_value string")
+    filings = spark.createDataFrame([("10", "2020"), ("10", "2020"), ("10", "2021")], "cik string, year string")
+    chunks = spark.createDataFrame([("10", "2020"), ("10", "2020")], "cik string, year string")
+    vectors = spark.createDataFrame([(1, [0.0]), (1, [0.0]), (2, [0.0]), (4, None)],
+                                    "query_id long, embedding array<float>")
+    runs = spark.createDataFrame([(1,), (1,), (3,)], "query_id long")
+    kinds = spark.createDataFrame([("Net Income", "numeric")], "variable string, kind string")
+    got = {r.variable: tuple(r)[1:] for r in
+           va.question_readiness(questions, filings, chunks, vectors, runs, kinds).collect()}
+    assert got == {"Net Income": (3, 3, 2, 2, 2, 2, 1), "other": (1, 0, 0, 0, 0, 1, 0)}
