@@ -106,6 +106,21 @@ def corpus_stats(chunks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
     )
 
 
+def corpus_stats_of_postings(post: DataFrame, chunks: DataFrame,
+                             scope: Sequence[str] = DEFAULT_SCOPE) -> DataFrame:
+    """:func:`corpus_stats` from built postings, without tokenising the texts again.
+
+    A scope's tokens are the sum of ``tf`` over its postings; its chunks, empty
+    ones included, are counted from the distinct chunk ids alone.
+    """
+    scope = list(scope)
+    n = distinct_chunks(chunks, scope).groupBy(*scope).agg(F.count(F.lit(1)).alias("n_chunks"))
+    tokens = post.groupBy(*scope).agg(F.sum("tf").alias("_tokens"))
+    joined = n.join(tokens, scope, "left") if scope else _join_scope(n, tokens, scope)
+    tokens_per_chunk = F.try_divide(F.coalesce(F.col("_tokens"), F.lit(0)).cast("double"), F.col("n_chunks"))
+    return joined.select(*scope, "n_chunks", tokens_per_chunk.alias("avg_dl"))
+
+
 def doc_frequency(post: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE) -> DataFrame:
     """Per scope and term, the number of distinct chunks that hold the term."""
     return post.groupBy(*scope, "term").agg(F.count(F.lit(1)).alias("df"))
@@ -152,15 +167,15 @@ def build_index(chunks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
                 materialize: bool = True) -> LexicalIndex:
     """Build postings, term statistics and corpus statistics for ``chunks``.
 
-    The postings feed both the document frequencies and the search join; with
-    ``materialize`` they are checkpointed once instead of being tokenised and
-    stemmed for each branch.
+    The postings feed the document frequencies, the corpus statistics and the
+    search join; with ``materialize`` they are checkpointed once instead of being
+    tokenised and stemmed for each branch.
     """
     scope = tuple(scope)
     post = postings(chunks, scope, stemmer, text)
     if materialize:
         post = cut_lineage(post)
-    stats = corpus_stats(chunks, scope, text)
+    stats = corpus_stats_of_postings(post, chunks, scope)
     terms = term_idf(doc_frequency(post, scope), stats, scope)
     return LexicalIndex(post, terms, stats, scope, stemmer)
 

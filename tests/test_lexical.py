@@ -155,3 +155,22 @@ def test_match_pairs_counts_the_unpruned_join(spark, scope):
     chosen = lx.bm25_topk(questions, chunks, index, 5)
     key = lambda r: (r.query_id, r.rank, r.chunk_id, round(r.score, 9))
     assert sorted(map(key, forced.collect())) == sorted(map(key, chosen.collect()))
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scope", [("cik", "year"), ("section",), ()])
+def test_corpus_stats_from_postings_equal_tokenised_stats(spark, sf, scope):
+    chunks = pl.tb.chunks(spark, sf_dir(sf))
+    post = lx.postings(chunks, scope)
+    key = lambda r: tuple(r[c] for c in scope)
+    got = {key(r): (r.n_chunks, r.avg_dl) for r in lx.corpus_stats_of_postings(post, chunks, scope).collect()}
+    want = {key(r): (r.n_chunks, r.avg_dl) for r in lx.corpus_stats(chunks, scope).collect()}
+    assert got == want and got
+
+
+def test_corpus_stats_of_an_empty_corpus(spark):
+    empty = _chunks(spark, [])
+    for scope in (("cik", "year"), ()):
+        post = lx.postings(empty, scope)
+        got = [tuple(r) for r in lx.corpus_stats_of_postings(post, empty, scope).collect()]
+        assert got == [tuple(r) for r in lx.corpus_stats(empty, scope).collect()]
