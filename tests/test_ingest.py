@@ -162,6 +162,7 @@ def test_json_and_collection_roundtrips(spark):
 
 def test_duplicate_chunk_texts_counts_ids_filings_and_companies(spark):
     from docsift.operators import explore as xp
+    # Companies, filings and texts made up for this test.
     rows = [
         (1, "10", "10_2020.txt", "2020", "section_7", "Shares trade on the exchange."),
         (1, "10", "10_2020.txt", "2020", "section_7", "Shares trade on the exchange."),
@@ -185,6 +186,7 @@ def test_duplicate_chunk_texts_counts_ids_filings_and_companies(spark):
 
 def test_question_readiness_flags(spark):
     from docsift.operators import validation as va
+    # Questions, filings and vectors made up for this test.
     questions = spark.createDataFrame(
         [(1, "10", "2020", "q", "Net Income", "5"), (2, "10", "2020", "q", " net income", " "),
          (3, "10", "2021", "q", "NET INCOME", "7"), (4, "30", "2020", "q", "Other", "x")],

@@ -145,6 +145,7 @@ def test_arrival_lag_quantiles_within_rank_error(spark):
 
 def test_failure_reason_of_each_kind_of_miss(spark):
     kinds = spark.createDataFrame(KINDS, "variable string, kind string")
+    # Expected and extracted values made up for this test, one per kind of miss.
     rows = [("Net Income", "5,973", "$5,973", "match"),
             ("Net Income", None, "5,973", "unlabelled"),
             ("Stock Exchange", " ", "NYSE", "unlabelled"),
