@@ -120,6 +120,18 @@ def read_daily_windows(spark: SparkSession, table: str) -> DataFrame:
     return sinks.latest_by_batch(sinks.read_log(spark, table, DAILY_SCHEMA), ["run_id", "window_start"])
 
 
+def compact_score_totals(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the running totals so later reads skip the batches logged so far."""
+    keys = ["run_id", "variable"]
+    return sinks.compact(spark, table, RUN_TOTALS_SCHEMA, lambda log: sinks.latest_by_batch(log, keys), keys)
+
+
+def compact_daily_windows(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the daily windows so later reads skip the batches logged so far."""
+    keys = ["run_id", "window_start"]
+    return sinks.compact(spark, table, DAILY_SCHEMA, lambda log: sinks.latest_by_batch(log, keys), keys)
+
+
 def latest_of_batch(answers: DataFrame) -> DataFrame:
     """Each run's latest answer per question within one batch of the log."""
     payload = F.struct("answer_id", "extracted_value", "section", "extracted_at")
@@ -147,6 +159,13 @@ def read_latest_answers(spark: SparkSession, table: str) -> DataFrame:
         "run_id", "query_id", "answer_id", "extracted_value", "section", "extracted_at")
 
 
+def compact_latest_answers(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the latest-answer table so later reads skip the batches logged so far."""
+    keys = ["run_id", "query_id"]
+    order = F.struct("extracted_at", "answer_id")
+    return sinks.compact(spark, table, LATEST_SCHEMA, lambda log: sinks.winner_by(log, keys, order), keys)
+
+
 def run_latest_answers(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Merge every micro-batch of the answer log into the latest-answer table."""
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -22,13 +22,57 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={int(batch_id)}")
 
 
-def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Every logged row with its ``batch_id``; an empty table if nothing was written yet."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+SNAPSHOT = "_snapshot"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(full).parquet(table)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The newest batch id covered by a snapshot of ``table``, or None before any compaction."""
+    marks = _read_or_empty(spark, f"{table.rstrip('/')}/{SNAPSHOT}",
+                           T.StructType([T.StructField("upto", T.LongType())]))
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Every logged row with its ``batch_id``; an empty table if nothing was written yet.
+
+    After :func:`compact`, the newest snapshot stands for all batches up to its
+    ``upto`` (its rows carry that batch id), and only later batch folders are read;
+    the filter on the ``batch_id`` partition prunes the older folders unread.
+    """
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = _read_or_empty(spark, table, full)
+    upto = latest_snapshot(spark, table)
+    if upto is None:
+        return log
+    snap = spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{SNAPSHOT}/upto={int(upto)}")
+    return (log.where(F.col("batch_id") > F.lit(int(upto)))
+            .unionByName(snap.withColumn("batch_id", F.lit(int(upto)).cast("long"))))
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType, merge, keys: Sequence[str]) -> int | None:
+    """Write ``merge(log)`` as a snapshot covering every batch logged so far; return its batch id.
+
+    ``merge`` is the table's reader merge (:func:`latest_by_batch` or a
+    :func:`winner_by` call) taking the log and returning one row per key.  Reads
+    afterwards start from the snapshot, so their cost follows the keys and the
+    batches since, not the whole history.  Batches logged while compaction runs
+    are newer than the snapshot and stay in the read.
+    """
+    log = read_log(spark, table, schema)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    merged = merge(log.where(F.col("batch_id") <= F.lit(int(upto))))
+    merged.select(*keys, *[f.name for f in schema.fields if f.name not in keys]).write.mode(
+        "overwrite").parquet(f"{table.rstrip('/')}/{SNAPSHOT}/upto={int(upto)}")
+    return int(upto)
 
 
 def latest_by_batch(log: DataFrame, keys: Sequence[str]) -> DataFrame:

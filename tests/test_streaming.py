@@ -133,3 +133,41 @@ def test_incremental_ingest(spark, sf_name):
     assert spark.read.parquet(coll).count() == before + len(rows)
     again = sf.incremental_ingest(tb.filings(spark, root), spark.read.parquet(coll))
     assert again.count() == 0
+
+
+def test_compaction_keeps_results_and_later_batches(spark):
+    root = sf_dir("odd")
+    kinds = tb.variable_kinds(spark, root)
+    src = _split_log(root, 4)
+    work = tempfile.mkdtemp(prefix="stream-")
+    totals, windows = f"{work}/totals", f"{work}/windows"
+    for name in ("part-000.parquet", "part-001.parquet"):
+        stream = sa.read_answer_stream(spark, src, name, max_files_per_trigger=1)
+        sa.run_score_totals(stream, kinds, totals, f"{work}/c1")
+        sa.run_daily_windows(sa.read_answer_stream(spark, src, name, max_files_per_trigger=1),
+                             kinds, windows, f"{work}/c2")
+    cols_t = ["run_id", "variable", "answers", "score_sum"]
+    cols_w = ["run_id", "window_start", "answers", "late_answers"]
+    before = (_rows(sa.read_score_totals(spark, totals), cols_t),
+              _rows(sa.read_daily_windows(spark, windows), cols_w))
+    assert sa.compact_score_totals(spark, totals) is not None
+    assert sa.compact_daily_windows(spark, windows) is not None
+    assert (_rows(sa.read_score_totals(spark, totals), cols_t),
+            _rows(sa.read_daily_windows(spark, windows), cols_w)) == before
+    sa.run_score_totals(sa.read_answer_stream(spark, src, max_files_per_trigger=1), kinds, totals, f"{work}/c1")
+    sa.compact_score_totals(spark, totals)
+    want = sc.score_extractions(spark, root).groupBy("run_id", "variable").agg(F.count("*").alias("answers"))
+    got = sa.read_score_totals(spark, totals)
+    assert _rows(got, ["run_id", "variable", "answers"]) == _rows(want, ["run_id", "variable", "answers"])
+
+
+def test_latest_answers_compaction(spark):
+    root = sf_dir("odd")
+    table = tempfile.mkdtemp(prefix="latest-")
+    halves = tb.answers(spark, root).randomSplit([0.5, 0.5], seed=3)
+    sa.merge_latest_answers(halves[1], table, 0)
+    assert sa.compact_latest_answers(spark, table) == 0
+    sa.merge_latest_answers(halves[0], table, 1)
+    assert sa.compact_latest_answers(spark, table) == 1
+    sa.merge_latest_answers(halves[0], table, 2)
+    assert_same(sa.read_latest_answers(spark, table), root, sc.UPSERT_LATEST_ANSWERS_SQL)
