@@ -34,8 +34,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     """The newest batch id covered by a snapshot of ``table``, or None before any compaction."""
-    marks = _read_or_empty(spark, f"{table.rstrip('/')}/{SNAPSHOT}",
-                           T.StructType([T.StructField("upto", T.LongType())]))
+    try:
+        marks = spark.read.schema(T.StructType([T.StructField("upto", T.LongType())])).parquet(
+            f"{table.rstrip('/')}/{SNAPSHOT}")
+    except AnalysisException:
+        return None
     return marks.agg(F.max("upto")).first()[0]
 
 
