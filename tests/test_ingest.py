@@ -200,3 +200,34 @@ def test_question_readiness_flags(spark):
     got = {r.variable: tuple(r)[1:] for r in
            va.question_readiness(questions, filings, chunks, vectors, runs, kinds).collect()}
     assert got == {"Net Income": (3, 3, 2, 2, 2, 2, 1), "other": (1, 0, 0, 0, 0, 1, 0)}
+
+
+def test_search_over_an_ingested_collection(spark):
+    from docsift.operators import dense as dn
+    from docsift.plans import retrieval as rt
+    root = sf_dir("odd")
+    out = tempfile.mkdtemp(prefix="collection-")
+    chunks = ig.ingest_filings_job(spark, root, path=f"{out}/chunks")
+    assert ig.tb.is_marked_distinct(chunks)
+    ids = chunks.groupBy("cik", "year").agg(F.min("chunk_id").alias("lo")).collect()
+    assert ids and all(r.lo == 0 for r in ids)
+    # Questions made up for this test, two per ingested filing.
+    scopes = [(r.cik, r.year) for r in chunks.select("cik", "year").distinct().collect()]
+    made_up = [(i * 2 + j, cik, year, text, "Net Income", "1")
+            for i, (cik, year) in enumerate(scopes)
+            for j, text in enumerate(["What was the net income for the year?", "Which exchange lists the stock?"])]
+    questions = spark.createDataFrame(made_up, "query_id long, cik string, year string, query string, "
+                                            "variable string, expected_value string")
+    vectors = dn.embed(questions, "query").select("query_id", F.lit("hashing").alias("model"), "embedding")
+    hits = rt.hybrid_search(questions, vectors, chunks, top_k=5)
+    rows = hits.join(questions.select("query_id", "cik", "year"), "query_id").collect()
+    stored = {(r.cik, r.year, r.chunk_id): r.chunk_text for r in chunks.collect()}
+    per_q = {}
+    for r in rows:
+        assert stored[(r.cik, r.year, r.chunk_id)] == r.chunk_text
+        per_q.setdefault(r.query_id, []).append((r.rank, r.chunk_id))
+    assert len(per_q) == len(made_up)
+    for hits_of_q in per_q.values():
+        ranks = sorted(rank for rank, _ in hits_of_q)
+        assert ranks == list(range(1, len(ranks) + 1))
+        assert len({c for _, c in hits_of_q}) == len(hits_of_q)
