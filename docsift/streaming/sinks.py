@@ -9,7 +9,7 @@ to it.  Readers merge the log to one row per key: the row from the latest batch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +59,8 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
             .unionByName(snap.withColumn("batch_id", F.lit(int(upto)).cast("long"))))
 
 
-def compact(spark: SparkSession, table: str, schema: T.StructType, merge, keys: Sequence[str]) -> int | None:
+def compact(spark: SparkSession, table: str, schema: T.StructType,
+            merge: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> int | None:
     """Write ``merge(log)`` as a snapshot covering every batch logged so far; return its batch id.
 
     ``merge`` is the table's reader merge (:func:`latest_by_batch` or a
