@@ -25,8 +25,8 @@ def anchor_runs(texts: list[bytes], passage: int = PASSAGE, anchor: int = ANCHOR
 
     The anchor of a passage is its 32-byte string with the lowest hash, so equal passages
     have equal anchors, wherever they stand.  Returns arrays text, start, length (number of
-    consecutive passage starts) and key (the anchor's hash); together the runs hold every
-    start of a passage once.
+    consecutive passage starts), lead (bytes from the first of them to the anchor) and key (the
+    anchor's hash); together the runs hold every start of a passage once.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
@@ -34,7 +34,7 @@ def anchor_runs(texts: list[bytes], passage: int = PASSAGE, anchor: int = ANCHOR
     span = passage - anchor + 1
     n = len(data) - passage + 1
     if n < 1:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     value = data.astype(np.uint64) + np.uint64(1)
     width, factor = 1, int(MIX[0])
     while width < anchor:  # hash of twice the width from two neighbours
@@ -60,7 +60,7 @@ def anchor_runs(texts: list[bytes], passage: int = PASSAGE, anchor: int = ANCHOR
     keep = valid[first]
     first, length = first[keep], length[keep]
     text = owner[first]
-    return text, first - (ends - sizes)[text], length, value[at[first]]
+    return text, first - (ends - sizes)[text], length, at[first] - first, value[at[first]]
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -130,43 +130,44 @@ def repeated_starts(data: np.ndarray, passage: int = PASSAGE) -> np.ndarray:
 
 
 def _runs_per_row(docs: DataFrame, passage: int) -> DataFrame:
-    """For every row, its runs of passages as arrays: key, digest, start, length."""
+    """For every row, its runs of passages as arrays: key, digest, start, length, lead."""
     def make(_part: int):
         def step(batch):
             texts = as_bytes(batch.column(2))
-            found = {n: [[] for _ in texts] for n in ("key", "digest", "start", "length")}
+            found = {n: [[] for _ in texts] for n in ("key", "digest", "start", "length", "lead")}
             a = 0
             while a < len(texts):
                 b, size = a, 0
                 while b < len(texts) and (b == a or size < PIECE_BYTES):
                     size += len(texts[b])
                     b += 1
-                text, start, length, key = anchor_runs(texts[a:b], passage)
-                for i, s, m, k in zip((text + a).tolist(), start.tolist(), length.tolist(),
-                                      key.view(np.int64).tolist()):
+                text, start, length, lead, key = anchor_runs(texts[a:b], passage)
+                for i, s, m, d, k in zip((text + a).tolist(), start.tolist(), length.tolist(),
+                                         lead.tolist(), key.view(np.int64).tolist()):
                     found["key"][i].append(k)
                     found["digest"][i].append(
                         xxhash.xxh3_64_intdigest(texts[i][s:s + m + passage - 1]) - (1 << 63))
                     found["start"][i].append(s)
                     found["length"][i].append(m)
+                    found["lead"][i].append(d)
                 a = b
             return {"id": batch.column(0), "hash": batch.column(1), **found}
 
         return step
 
     return map_batches(docs, make, "id long, hash long, key array<long>, digest array<long>, "
-                                   "start array<long>, length array<long>")
+                                   "start array<long>, length array<long>, lead array<long>")
 
 
 def _cut_out(texts: DataFrame, passage: int) -> DataFrame:
-    """The text of each wanted run: key, digest, copies, from, length, body."""
+    """The text of each wanted run: key, digest, copies, from, length, lead, body."""
     def make(_part: int):
         def step(batch):
-            out = {n: [] for n in ("key", "digest", "copies", "from", "length", "body")}
+            out = {n: [] for n in ("key", "digest", "copies", "from", "length", "lead", "body")}
             for text, wanted in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist()):
-                for key, digest, copies, start, length in zip(*[iter(wanted)] * 5):
+                for key, digest, copies, start, length, lead in zip(*[iter(wanted)] * 6):
                     for name, value in (("key", key), ("digest", digest), ("copies", copies),
-                                        ("from", 0), ("length", length),
+                                        ("from", 0), ("length", length), ("lead", lead),
                                         ("body", text[start:start + length + passage - 1])):
                         out[name].append(value)
             return out
@@ -174,7 +175,7 @@ def _cut_out(texts: DataFrame, passage: int) -> DataFrame:
         return step
 
     return map_batches(texts, make, "key long, digest long, copies long, from long, length long, "
-                                    "body binary")
+                                    "lead long, body binary")
 
 
 def _index(runs: DataFrame, passage: int, index_bytes: int) -> DataFrame:
@@ -227,17 +228,26 @@ def _index(runs: DataFrame, passage: int, index_bytes: int) -> DataFrame:
 
 
 def _halve(runs: DataFrame, passage: int) -> DataFrame:
-    """Each run as two shorter ones, with a bucket from all the bytes their passages share."""
-    half = F.floor((F.col("length") + 1) / 2)
-    parts = F.array(F.struct(F.lit(0).cast("long").alias("skip"), half.alias("n")),
-                    F.struct(half.alias("skip"), (F.col("length") - half).alias("n")))
-    cut = (runs.withColumn("part", F.explode(F.filter(parts, lambda p: p["n"] > 0)))
-           .withColumn("body", F.expr(f"substring(body, CAST(part.skip + 1 AS INT), "
-                                      f"CAST(part.n + {passage - 1} AS INT))")))
-    core = F.expr(f"substring(body, CAST(part.n AS INT), CAST({passage + 1} - part.n AS INT))")
-    return cut.select(F.xxhash64("bucket", "part.skip", core).alias("bucket"), "key", "digest",
-                      "copies", (F.col("from") + F.col("part.skip")).alias("from"),
-                      F.col("part.n").alias("length"), "body")
+    """Each run as up to two shorter ones, in buckets of passages that share more bytes.
+
+    A bucket holds passages that start from ``low`` up to ``high`` - 1 bytes before their anchor.
+    Each half of that range has a longer string in common, which names the new bucket.
+    """
+    middle = F.floor((F.col("low") + F.col("high")) / 2)
+    early = F.greatest(F.lit(0), F.least(F.col("length"), F.col("lead") - middle + 1))
+    parts = F.array(F.struct(F.lit(0).cast("long").alias("skip"), early.alias("n"),
+                             middle.alias("low"), F.col("high").alias("high")),
+                    F.struct(early.alias("skip"), (F.col("length") - early).alias("n"),
+                             F.col("low").alias("low"), middle.alias("high")))
+    cut = (runs.withColumn("p", F.explode(F.filter(parts, lambda p: p["n"] > 0)))
+           .withColumn("lead", F.col("lead") - F.col("p.skip"))
+           .withColumn("body", F.expr("substring(body, CAST(p.skip + 1 AS INT), "
+                                      f"CAST(p.n + {passage - 1} AS INT))")))
+    core = F.expr("substring(body, CAST(lead - p.low + 1 AS INT), "
+                  f"CAST({passage + 1} - p.high + p.low AS INT))")
+    return cut.select(F.xxhash64("bucket", "p.low", core).alias("bucket"), "key", "digest", "copies",
+                      (F.col("from") + F.col("p.skip")).alias("from"), F.col("p.n").alias("length"),
+                      "lead", "p.low", "p.high", "body")
 
 
 def _repeated_ranges(runs: DataFrame, passage: int, index_bytes: int) -> DataFrame:
@@ -266,7 +276,7 @@ def _repeated_ranges(runs: DataFrame, passage: int, index_bytes: int) -> DataFra
         # one of each repeated text stays, to be found by runs that share only a part of it
         single = marked.filter("n IS NULL").drop("text", "n")
         several = (marked.filter("n > 1").groupBy("bucket", "text")
-                   .agg(F.min_by(F.struct("key", "digest", "copies", "from", "length", "body"),
+                   .agg(F.min_by(F.struct("key", "digest", "copies", "from", "length", "lead", "low", "high", "body"),
                                  F.struct("key", "digest", "from")).alias("r"))
                    .select("bucket", "r.*").withColumn("copies", F.lit(2).cast("long")))
         runs = cut_lineage(single.unionByName(several))
@@ -292,17 +302,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = rows.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("id"),
                         F.xxhash64("text").alias("hash"), "text")
     runs = cut_lineage(_runs_per_row(known.select("id", "hash", "text"), passage)).select(
-        "id", "hash", F.explode(F.arrays_zip("key", "digest", "start", "length")).alias("r")
+        "id", "hash", F.explode(F.arrays_zip("key", "digest", "start", "length", "lead")).alias("r")
     ).select("id", "hash", "r.*")
     again = runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     shared = cut_lineage(runs.join(again, "key", "left_semi"))
     distinct = shared.groupBy("key", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "hash", "start", "length")).alias("at"))
+        F.count("*").alias("copies"), F.min(F.struct("id", "hash", "start", "length", "lead")).alias("at"))
     wanted = distinct.groupBy("at.id", "at.hash").agg(F.flatten(F.collect_list(F.array(
-        "key", "digest", "copies", "at.start", "at.length"))).alias("wanted"))
+        "key", "digest", "copies", "at.start", "at.length", "at.lead"))).alias("wanted"))
     # rows that repeat in full have the same id and hash; the runs are cut out of one of them
     sources = known.join(wanted, ["id", "hash"]).select("text", "wanted")
-    bodies = cut_lineage(_cut_out(sources, passage).withColumn("bucket", F.col("key")))
+    bodies = cut_lineage(_cut_out(sources, passage).select(
+        F.col("key").alias("bucket"), "*", F.lit(0).cast("long").alias("low"),
+        F.lit(passage - ANCHOR + 1).cast("long").alias("high")))
     ranges = _repeated_ranges(bodies, passage, index_bytes).distinct()
     spans = (shared.join(ranges, ["key", "digest"])
              .select("id", "hash", (F.col("start") + F.col("from")).alias("a"),
