@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.llm.texts import as_bytes, documents, map_batches, plain_rows
+from docsift.llm.texts import as_bytes, documents, map_batches, plain_rows, stored
 from docsift.sources.storage import cut_lineage
 
 PASSAGE = 400
@@ -259,7 +259,7 @@ def _repeated_ranges(runs: DataFrame, passage: int, index_bytes: int) -> DataFra
     while True:
         sizes = runs.groupBy("bucket").agg(
             F.sum(F.octet_length("body") + 1).alias("bytes"))
-        large = cut_lineage(sizes.filter(F.col("bytes") > index_bytes).select("bucket"))
+        large = stored(sizes.filter(F.col("bytes") > index_bytes).select("bucket"), "large_buckets")
         if large.isEmpty():
             rest = _index(runs, passage, index_bytes)
             return rest if found is None else found.unionByName(rest)
