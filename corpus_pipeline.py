@@ -16,7 +16,7 @@ from docsift.llm.exact_dedup import mark_copies
 from docsift.llm.language import UNKNOWN, predict_languages, train
 from docsift.llm.packing import pack_documents
 from docsift.llm.simhash import near_duplicates
-from docsift.llm.texts import documents
+from docsift.llm.texts import documents, stored
 from docsift.llm.tokens import tokenizer_file
 from docsift.sources.storage import scratch_path
 from docsift.sources.tables import table_path
@@ -28,11 +28,9 @@ def without(docs: DataFrame, judged: DataFrame, rejected: str) -> DataFrame:
     The rejected ids are written first, so that Spark knows their size when it picks the join
     and need not shuffle the texts to drop a few documents.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "rejected")
-    (judged.select("doc_id", F.expr(rejected).alias("out")).groupBy("doc_id")
-     .agg(F.min("out").alias("out")).filter("out").select("doc_id").write.parquet(path))
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    out = (judged.select("doc_id", F.expr(rejected).alias("out")).groupBy("doc_id")
+           .agg(F.min("out").alias("out")).filter("out").select("doc_id"))
+    return docs.join(stored(out, "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
