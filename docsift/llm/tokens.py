@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-
-import numpy as np
+import sys
+from array import array
 
 END = b"\0\0\0\0"
 LATIN_END = "ɐ"
@@ -22,6 +22,13 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering words it has met.
 
@@ -31,7 +38,7 @@ class TextEncoder:
     one piece.  At most ``keep`` words are remembered; the rest are encoded each time.
     """
 
-    def __init__(self, spec: str, keep: int = 400_000):
+    def __init__(self, spec: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -48,26 +55,39 @@ class TextEncoder:
         prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in prints]
         self.letters = {b: b for b in prints} | {b: 256 + i for i, b in enumerate(others)}
+        self.space = chr(self.letters[32])
+        self.openers = {i for t, i in self.tokenizer.get_vocab().items() if t.startswith(self.space)}
         self.keep, self.words, self.marks = keep, {}, {}
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return _as_bytes(ids)
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and ``word``."""
+    def _plain_word(self, word: str) -> bytes | None:
+        """Ids of a space and ``word``, if it is Latin letters with at most one mark behind them."""
         core, mark = (word, "") if word.isalpha() else (word[:-1], word[-1])
-        if mark in ".,;:!?" and core.isalpha() and max(core) < LATIN_END:
-            known = self.words.get(core) if mark else None
-            if known is None:
-                piece = " " + core
-                piece = piece if piece.isascii() else piece.encode().decode("latin-1")
-                found = self.model.tokenize(piece.translate(self.letters))
-                known = np.array([t.id for t in found], "<u4").tobytes()
-            if mark and mark not in self.marks:
-                self.marks[mark] = self.whole(mark)
-            return known + self.marks[mark] if mark else known
-        return self.whole(" " + word)
+        if mark not in ".,;:!?" or not core.isalpha() or not (core.isascii() or max(core) < LATIN_END):
+            return None
+        known = self.words.get(core) if mark else None
+        if known is None:
+            letters = (core if core.isascii()
+                       else core.encode().decode("latin-1").translate(self.letters))
+            known = _as_bytes([t.id for t in self.model.tokenize(self.space + letters)])
+        if not mark:
+            return known
+        if mark not in self.marks:
+            self.marks[mark] = self.whole(mark)
+        return known + self.marks[mark]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words in one call; the only tokens that begin with a space begin a word."""
+        ids = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids
+        cuts = [i for i, t in enumerate(ids) if t in self.openers]
+        if len(cuts) == len(words):
+            self.words |= {w: _as_bytes(ids[a:b]) for w, a, b in
+                           zip(words, cuts, [*cuts[1:], len(ids)])}
+        else:
+            self.words |= {w: self.whole(" " + w) for w in words}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without special tokens."""
@@ -77,8 +97,15 @@ class TextEncoder:
         new = set(words).difference(self.words)
         if any(not w or w[0].isspace() for w in new):
             return self.whole(text)
+        hard = []
         for w in new:
-            self.words[w] = self._word(w)
+            ids = self._plain_word(w)
+            if ids is None:
+                hard.append(w)
+            else:
+                self.words[w] = ids
+        if hard:
+            self._learn(hard)
         ids = self.whole(first) + b"".join(map(self.words.__getitem__, words))
         if len(self.words) > self.keep:
             for w in new:
