@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
-from docsift.llm.texts import documents, plain_rows
+from docsift.llm.texts import documents, plain_rows, stored
 
 # Spellings that mean the same in a licence, after punctuation has become spaces.
 SAME_WORDS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
@@ -50,9 +50,10 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
     distinct licences that lines name), n_notices (lines that name one) and licensed.  Null and
     empty texts have none.  Rows that repeat are reported as often.
     """
-    known = (plain_rows(licenses, license_id="license_id", text="text")
-             .filter(F.length(canonical(F.col("text"))) > 0)
-             .groupBy(digest(F.col("text")).alias("digest")).agg(F.min("license_id").alias("found")))
+    known = stored(plain_rows(licenses, license_id="license_id", text="text")
+                   .filter(F.length(canonical(F.col("text"))) > 0)
+                   .groupBy(digest(F.col("text")).alias("digest"))
+                   .agg(F.min("license_id").alias("found")), "license_digests")
     rows = plain_rows(docs, doc_id=id_col, text=text_col).withColumn(
         "row", F.monotonically_increasing_id())
     # Each document's lines stay in its task up to the partial aggregate, so one row is shuffled.
