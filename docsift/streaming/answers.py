@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the model-answer log.
 
 The log is read as a file stream with its declared schema.  Redelivered answers
-are dropped by :func:`drop_redelivered`, whose state holds the ids of a bounded
-window of receipt time rather than every id ever seen.  Results go to update-log sinks
+are dropped by :func:`drop_redelivered`, whose state holds the ids seen.  Results go to update-log sinks
 (:mod:`docsift.streaming.sinks`) through ``foreachBatch``; with the checkpoint
 in the shared folder a restarted query neither loses nor double-counts a batch.
 """
@@ -18,7 +17,6 @@ from docsift.sources.tables import ANSWERS_SCHEMA
 from docsift.streaming import sinks
 
 LATE_AFTER_SECONDS = 3600.0
-REDELIVERY_WINDOW = "1 day"
 
 RUN_TOTALS_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("variable", T.StringType()),
@@ -48,16 +46,13 @@ def read_answer_stream(spark: SparkSession, source: str, file_glob: str | None =
     return reader.parquet(source)
 
 
-def drop_redelivered(stream: DataFrame, within: str | None = REDELIVERY_WINDOW) -> DataFrame:
+def drop_redelivered(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Drop copies of answers already seen, keyed by ``answer_id``.
 
-    A redelivered answer is an exact copy, so it carries the first delivery's
-    ``received_at``.  With ``within`` set, an id stays in state until the watermark
-    on ``received_at`` (the latest receipt time seen, less ``within``) passes it, so
-    state holds about ``within`` of traffic.  A copy is dropped either way: by the
-    state while its id is kept, as late data after that.  The log is appended in
-    receipt order, so a first delivery is older than the watermark only if files
-    arrive more than ``within`` out of order.  With ``None`` ids are kept for all time.
+    By default every id stays in the state store (use RocksDB for long logs), so an answer
+    counts once however late its file arrives.  ``within`` bounds the state to that much
+    receipt time, for logs known to arrive in order: an answer received longer than that
+    before the newest one read is dropped as late.
     """
     if within is None:
         return stream.dropDuplicates(["answer_id"])
@@ -74,7 +69,7 @@ def _run(query_df: DataFrame, mode: str, table: str, checkpoint: str) -> None:
 
 
 def run_score_totals(stream: DataFrame, kinds: DataFrame, table: str, checkpoint: str,
-                     redelivery_window: str | None = REDELIVERY_WINDOW) -> None:
+                     redelivery_window: str | None = None) -> None:
     """Score each new answer once and keep per run and variable running totals.
 
     Totals have no event-time key, so late answers always count.
@@ -96,15 +91,19 @@ def read_score_totals(spark: SparkSession, table: str) -> DataFrame:
 
 def run_daily_windows(stream: DataFrame, kinds: DataFrame, table: str, checkpoint: str,
                       allowed_lateness: str | None = None,
-                      redelivery_window: str | None = REDELIVERY_WINDOW) -> None:
+                      redelivery_window: str | None = None) -> None:
     """Daily tumbling windows on ``extracted_at`` per run, updated as late rows arrive.
 
     With ``allowed_lateness=None`` no watermark is set: no row is ever dropped for
     lateness, and state holds one entry per (run, day) window.  A watermark delay
-    bounds that state for logs whose lateness is known.
+    bounds the windows and ids in state for logs whose lateness is known; copies share
+    ``extracted_at``, so it takes the place of ``redelivery_window``.
     """
-    unique = drop_redelivered(stream, redelivery_window)
-    src = unique.withWatermark("extracted_at", allowed_lateness) if allowed_lateness else unique
+    if allowed_lateness:
+        src = (stream.withWatermark("extracted_at", allowed_lateness)
+               .dropDuplicates(["answer_id", "extracted_at"]))
+    else:
+        src = drop_redelivered(stream, redelivery_window)
     scored = score_extractions(src, kinds, dedupe=False)
     late = lag_seconds() > F.lit(LATE_AFTER_SECONDS)
     daily = scored.groupBy("run_id", F.window("extracted_at", "1 day").alias("w")).agg(

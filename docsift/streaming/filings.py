@@ -9,6 +9,10 @@ overwrite, so a restart from the checkpoint neither repeats nor loses a file.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +91,24 @@ def incremental_ingest(filings: DataFrame, collection: DataFrame, split: str | N
 
 
 def append_to_collection(new_chunks: DataFrame, path: str) -> None:
-    """Append chunk rows to a stored collection table (Spark's job commit makes it all-or-nothing)."""
-    new_chunks.write.mode("append").parquet(path)
+    """Append the chunks whose id the stored collection table does not hold yet.
+
+    A write stopped half-way leaves some files behind; appending the same rows again adds
+    exactly the missing ones.
+    """
+    held = new_chunks.sparkSession.read.parquet(path).select("chunk_id")
+    missing = new_chunks.join(held, "chunk_id", "left_anti").select(new_chunks.columns)
+    missing.write.mode("append").parquet(path)
+
+
+def _last_staged(spark: SparkSession, staging_path: str) -> str | None:
+    """Folder of the newest load that was staged completely, if any."""
+    try:
+        ready = spark.read.schema("load string, number long").parquet(f"{staging_path}/ready")
+    except AnalysisException:  # nothing staged yet
+        return None
+    newest = ready.orderBy(F.desc("number")).first()
+    return newest and newest["load"]
 
 
 def incremental_ingest_into(spark: SparkSession, filings: DataFrame, collection_path: str,
@@ -96,13 +116,18 @@ def incremental_ingest_into(spark: SparkSession, filings: DataFrame, collection_
                             chunk_overlap: int = 100, encoder_factory=None) -> DataFrame:
     """Add new filings' chunks to the stored collection and return the rows added.
 
-    The new rows are written to ``staging_path`` first and appended from there, so
-    the appended rows are exactly the returned ones; a rerun after a stop before
-    the append recomputes the same rows, and after the append finds nothing new.
+    New rows are staged in a folder of their own and marked ready before they are appended.
+    A run with the same ``staging_path`` first completes the last load marked ready, so a stop
+    at any point neither loses nor repeats chunks.
     """
+    last = _last_staged(spark, staging_path)
+    if last is not None:
+        append_to_collection(spark.read.parquet(last), collection_path)
     collection = spark.read.parquet(collection_path)
     added = incremental_ingest(filings, collection, split, chunk_size, chunk_overlap, encoder_factory)
-    added.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    append_to_collection(staged, collection_path)
-    return spark.read.parquet(staging_path)
+    load = f"{staging_path}/load-{uuid.uuid4().hex}"
+    added.write.parquet(load)
+    spark.createDataFrame([(load, time.time_ns())], "load string, number long").coalesce(
+        1).write.mode("append").parquet(f"{staging_path}/ready")
+    append_to_collection(spark.read.parquet(load), collection_path)
+    return spark.read.parquet(load)

@@ -81,6 +81,48 @@ def test_redelivered_copies_dropped_with_bounded_state(spark, within):
     assert _rows(got, ["run_id", "variable", "answers"]) == _rows(want, ["run_id", "variable", "answers"])
 
 
+@pytest.mark.parametrize("lateness", [None, "400 days"])
+def test_folder_table_fed_newest_first_matches_batch(spark, lateness):
+    root = sf_dir("odd")
+    folder = tempfile.mkdtemp(prefix="tables-")
+    table = f"{folder}/model_answers.parquet"
+    kinds = tb.variable_kinds(spark, root)
+    kinds.write.parquet(f"{folder}/variable_kinds.parquet")
+    df = pd.read_parquet(f"{root}/model_answers.parquet").sort_values("received_at")
+    os.mkdir(table)
+    scored = ev.score_extractions(tb.answers(spark, root), kinds)
+    work = tempfile.mkdtemp(prefix="stream-")
+    for i, part in enumerate((df.iloc[len(df) // 2:], df.iloc[: len(df) // 2])):
+        part.to_parquet(f"{table}/part-{i}.parquet", index=False)
+        sa.run_daily_windows(sa.read_answer_stream(spark, table), kinds, f"{work}/t", f"{work}/c",
+                             allowed_lateness=lateness)
+    want = scored.groupBy("run_id", F.window("extracted_at", "1 day").start.alias("window_start")).agg(
+        F.count("*").alias("answers"), F.round(F.avg("score"), 9).alias("mean_score"))
+    cols = ["run_id", "window_start", "answers", "mean_score"]
+    got = sa.read_daily_windows(spark, f"{work}/t").withColumn("mean_score", F.round("mean_score", 9))
+    assert _rows(got, cols) == _rows(want, cols)
+    totals = st.answer_stream_scores_job(spark, folder)
+    assert totals.agg(F.sum("answers")).first()[0] == scored.count()
+
+
+def test_stopped_append_is_completed_by_the_next_run(spark):
+    root = sf_dir("odd")
+    base = tempfile.mkdtemp(prefix="collection-")
+    tb.chunks(spark, root).write.parquet(f"{base}/c")
+    before = set(os.listdir(f"{base}/c"))
+    added = sf.incremental_ingest_into(spark, tb.filings(spark, root), f"{base}/c", f"{base}/s")
+    want = tb.chunks(spark, root).count() + added.count()
+    new = sorted(f for f in os.listdir(f"{base}/c") if f not in before and f.startswith("part-"))
+    half = tempfile.mkdtemp(prefix="stopped-")  # the collection as a stop half-way leaves it
+    for f in os.listdir(f"{base}/c"):
+        if f.startswith("part-") and f not in new[::2]:
+            os.link(f"{base}/c/{f}", f"{half}/{f}")
+    assert spark.read.parquet(half).count() < want
+    sf.incremental_ingest_into(spark, tb.filings(spark, root), half, f"{base}/s")
+    got = spark.read.parquet(half)
+    assert got.count() == want
+
+
 def test_latest_answers_idempotent(spark):
     root = sf_dir("odd")
     got = st.upsert_latest_answers_job(spark, root)
