@@ -88,7 +88,8 @@ def fetch_context(top: DataFrame, chunks: DataFrame, questions: DataFrame | None
     ``questions``), for collections whose ids restart in every filing.
     """
     scope = list(scope)
-    texts = distinct_chunks(chunks, scope).select(*scope, "chunk_id", "section", "chunk_text")
+    winners = chunks.join(top.select("chunk_id").distinct(), "chunk_id", "left_semi")
+    texts = distinct_chunks(winners, scope).select(*scope, "chunk_id", "section", "chunk_text")
     if scope:
         top = top.join(questions.select("query_id", *scope), "query_id", "inner")
         return top.join(texts, [*scope, "chunk_id"], "inner").drop(*scope)
@@ -103,7 +104,8 @@ def context_hits(lists: DataFrame, questions: DataFrame, chunks: DataFrame,
     ``needle`` (the stripped, lower-cased expected value).  Returns ``(*by, query_id)``
     for every hit.
     """
-    texts = distinct_chunks(chunks).select("chunk_id", F.lower("chunk_text").alias("_t"))
+    listed = chunks.join(lists.select("chunk_id").distinct(), "chunk_id", "left_semi")
+    texts = distinct_chunks(listed).select("chunk_id", F.lower("chunk_text").alias("_t"))
     joined = (lists.join(questions.select("query_id", "needle"), "query_id", "inner")
               .join(texts, "chunk_id", "inner"))
     return joined.where(F.contains(F.col("_t"), F.col("needle"))).select(*by, "query_id").distinct()
@@ -225,7 +227,8 @@ def hit_rate_by_depth(questions: DataFrame, runs: DataFrame, chunks: DataFrame,
            .select(F.col("ranker").alias("list"), "query_id", "chunk_id", "rank"))
     fused = fused_topk(rank_fusion(runs, weights), max_depth).select(
         F.lit("fused").alias("list"), "query_id", "chunk_id", "rank")
-    texts = distinct_chunks(chunks).select("chunk_id", F.lower("chunk_text").alias("_t"))
+    listed = chunks.join(lists.select("chunk_id").distinct(), "chunk_id", "left_semi")
+    texts = distinct_chunks(listed).select("chunk_id", F.lower("chunk_text").alias("_t"))
     hits = (own.unionByName(fused).where(F.col("list").isin(*names))
             .join(eligible.select("query_id", "variable", "needle"), "query_id", "inner")
             .join(texts, "chunk_id", "inner")
