@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docsift.functions.chunker import split_text
+from docsift.sources.storage import cut_lineage
 from docsift.sources.tables import FILING_KEYS
 
 SECTION_PREFIX = "section_"
@@ -67,19 +68,6 @@ def _chunker_udf(chunk_size: int, chunk_overlap: int):
     return chunk_texts
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-spread rows over the cluster when the input has fewer partitions than cores.
-
-    Large inputs already arrive in many file splits and are left as they are; a
-    small input stored as one row group would otherwise be chunked in one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def chunk_sections(long: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100,
                    keys: Sequence[str] = FILING_KEYS) -> DataFrame:
     """Cut every section text into chunks: ``(*keys, section, chunk_pos, chunk_text)``.
@@ -88,8 +76,7 @@ def chunk_sections(long: DataFrame, chunk_size: int = 500, chunk_overlap: int =
     The UDF is applied inside ``posexplode`` so that it runs once per section.
     """
     chunker = _chunker_udf(chunk_size, chunk_overlap)
-    spread_long = spread(long, ["filename", "section"])
-    return spread_long.select(
+    return long.select(
         *keys, "section",
         F.posexplode(chunker(F.col("section_text"))).alias("chunk_pos", "chunk_text"),
     ).withColumn("chunk_pos", F.col("chunk_pos").cast("int"))
@@ -107,10 +94,11 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], value: str, out: s
 
     Distributed scan: range-partition by ``order``, take running sums within each
     partition, and add the totals of earlier partitions (one row per partition,
-    broadcast).  ``order`` must identify rows uniquely.
+    broadcast).  ``order`` must identify rows uniquely.  The ranges are written once, since
+    both the sums and the totals must see the same ones.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     before = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_total"))

@@ -30,12 +30,6 @@ SELECT cik, filename, year, section, section_text
 FROM annual_filings UNPIVOT (section_text FOR section IN (COLUMNS('^section_')))
 WHERE length(section_text) > 0"""
 
-COLUMN_PROFILE_SQL = """
-WITH f AS (SELECT DISTINCT * FROM annual_filings),
-l AS (SELECT filename AS fn, field, value FROM
-      (SELECT filename, * FROM f) UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (filename_1)))))
-SELECT fn AS filename, field, length(value)::INT AS length, substr(value, 1, 349) AS preview FROM l"""
-
 PREVIEW_ROWS_SQL = """
 SELECT DISTINCT chunk_id, section, substr(chunk_text, 1, 200) AS snippet
 FROM filing_chunks ORDER BY chunk_id LIMIT 5"""

@@ -271,8 +271,13 @@ def extract_values_job(spark: SparkSession, root: str, model_factory=None) -> Da
 
 
 def extract_and_score_job(spark: SparkSession, root: str, model_factory=None) -> DataFrame:
-    """Extract a value for every labelled question, then score it against the label."""
-    records = extract_values_job(spark, root, model_factory)
+    """Extract a value for every labelled question, then score it against the label.
+
+    A question without a label scores 0, whatever was extracted.
+    """
+    labels = tb.questions(spark, root).select("query_id", "expected_value")
+    records = (extract_values_job(spark, root, model_factory).drop("expected_value")
+               .join(labels, "query_id"))
     answers = records.select(F.col("query_id").alias("answer_id"), F.lit("local").alias("run_id"),
                              "query_id", "query", "variable", "expected_value",
                              "extracted_value", "section")
