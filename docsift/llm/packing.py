@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.llm.texts import documents, map_batches, plain_rows
-from docsift.llm.tokens import END, TextEncoder, read_tokenizer, tokenizer_file
+from docsift.llm.tokens import END, read_tokenizer, tokenizer_file, worker_encoder
 from docsift.sources.storage import cut_lineage
 
 SEQUENCE = 2048
@@ -28,7 +28,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> Dat
     spec = read_tokenizer(tokenizer)
 
     def encode(part: int):
-        encoder, seen = TextEncoder(spec), Counter()
+        encoder, seen = worker_encoder(spec), Counter()
 
         def step(batch):
             out = {f.split()[0]: [] for f in PIECES.split(", ")}

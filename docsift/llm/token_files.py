@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.llm.texts import documents, map_batches, plain_rows
-from docsift.llm.tokens import END, TextEncoder, read_tokenizer, tokenizer_file
+from docsift.llm.tokens import END, read_tokenizer, tokenizer_file, worker_encoder
 from docsift.sources.storage import scratch_path
 
 # Selector: how many ids a 64-bit word holds and the bits of each; 0 marks an escaped id.
@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
     spec = read_tokenizer(tokenizer)
 
     def encode(part: int):
-        encoder = TextEncoder(spec)
+        encoder = worker_encoder(spec)
         state = {"first": 0}
 
         def step(batch):

@@ -6,6 +6,7 @@ import json
 import os
 import sys
 from array import array
+from functools import lru_cache
 
 END = b"\0\0\0\0"
 LATIN_END = "ɐ"
@@ -38,7 +39,7 @@ class TextEncoder:
     one piece.  At most ``keep`` words are remembered; the rest are encoded each time.
     """
 
-    def __init__(self, spec: str, keep: int = 1_000_000):
+    def __init__(self, spec: str, keep: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -111,3 +112,9 @@ class TextEncoder:
             for w in new:
                 del self.words[w]
         return ids
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(spec: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps the words it has learnt from task to task."""
+    return TextEncoder(spec)
