@@ -227,7 +227,7 @@ def hit_rate_by_depth(questions: DataFrame, runs: DataFrame, chunks: DataFrame,
            .select(F.col("ranker").alias("list"), "query_id", "chunk_id", "rank"))
     fused = fused_topk(rank_fusion(runs, weights), max_depth).select(
         F.lit("fused").alias("list"), "query_id", "chunk_id", "rank")
-    listed = chunks.join(lists.select("chunk_id").distinct(), "chunk_id", "left_semi")
+    listed = chunks.join(runs.select("chunk_id").distinct(), "chunk_id", "left_semi")
     texts = distinct_chunks(listed).select("chunk_id", F.lower("chunk_text").alias("_t"))
     hits = (own.unionByName(fused).where(F.col("list").isin(*names))
             .join(eligible.select("query_id", "variable", "needle"), "query_id", "inner")
