@@ -56,8 +56,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Packs what is left into sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_file())
+    """Packs what is left into sequences of 2,048 tokens.
+
+    The workers still hold memory of the stages before, so the encoder remembers fewer words.
+    """
+    return pack_documents(docs, tokenizer_file(), kept_words=250_000)
 
 
 STAGES = [

@@ -14,11 +14,13 @@ from docsift.llm.tokens import END, read_tokenizer, tokenizer_file, worker_encod
 from docsift.sources.storage import cut_lineage
 
 SEQUENCE = 2048
+KEPT_WORDS = 800_000  # words that each worker's encoder remembers
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, part int, "
           "rank_in_part long")
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE,
+               kept_words: int = KEPT_WORDS) -> DataFrame:
     """Token pieces of every whole text: only documents over ``capacity`` ids are cut.
 
     The first piece takes what does not fill a sequence; the others are full.  Each document
@@ -28,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> Dat
     spec = read_tokenizer(tokenizer)
 
     def encode(part: int):
-        encoder, seen = worker_encoder(spec), Counter()
+        encoder, seen = worker_encoder(spec, kept_words), Counter()
 
         def step(batch):
             out = {f.split()[0]: [] for f in PIECES.split(", ")}
@@ -137,14 +139,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = SEQUENCE) -> DataFrame:
+                   capacity: int = SEQUENCE,
+                   kept_words: int = KEPT_WORDS) -> DataFrame:
     """Packs all documents into as few sequences of at most ``capacity`` ids as it can.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset.  Rows that repeat an id,
     or have none, are documents of their own.  An empty table gives an empty result.
     """
     pieces = cut_lineage(cut_pieces(plain_rows(docs, doc_id=id_col, text=text_col), tokenizer,
-                                    capacity))
+                                    capacity, kept_words=kept_words))
     return pack_pieces(pieces, capacity).select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         F.col("sequence_id").cast("long").alias("sequence_id"), "offset")

@@ -115,6 +115,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(spec: str) -> TextEncoder:
-    """The encoder of this Python worker, which keeps the words it has learnt from task to task."""
-    return TextEncoder(spec)
+def worker_encoder(spec: str, keep: int = 800_000) -> TextEncoder:
+    """The encoder of this Python worker, which keeps the words it has learnt from task to task.
+
+    ``keep`` words take about 180 bytes each, held until the worker ends.
+    """
+    return TextEncoder(spec, keep)
