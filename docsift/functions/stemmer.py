@@ -6,7 +6,8 @@ characters that are not letters (digits, punctuation) are kept and count as
 non-vowels, so ``revenues`` becomes ``revenu`` and ``2020?`` stays ``2020?``.
 
 Written from the published description of the algorithm (Porter, "Snowball: A
-language for stemming algorithms").
+language for stemming algorithms"), in its revision before Snowball 3.0, which added
+further exceptions.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ EXCEPTIONAL = {
 EXCEPTIONAL_AFTER_1A = frozenset(
     ["inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed"])
 # Prefixes whose end marks the start of region R1.
-R1_PREFIXES = ("gener", "commun", "arsen", "past", "univers", "later", "emerg", "organ")
+R1_PREFIXES = ("gener", "commun", "arsen")
 
 STEP2 = [
     ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),

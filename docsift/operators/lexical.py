@@ -35,9 +35,6 @@ DEFAULT_SCOPE = ("cik", "year")
 # Scores and distances are rounded to this many places before ranking, so that
 # float summation order never decides between equal scores.
 RANK_PLACES = 9
-# Above this many (question token, posting) rows, the two-pass max-score search
-# costs less than one join of every question token with all of its postings.
-PAIR_BUDGET = 50_000_000
 
 
 @F.pandas_udf(T.StringType())
@@ -296,21 +293,8 @@ def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: f
     return _score_candidates(cands, bounds, index, k1, b)
 
 
-def match_pairs(qterms: DataFrame, index: LexicalIndex) -> int:
-    """Rows the unpruned search join would emit: the sum of ``df`` over all question tokens.
-
-    One aggregate over the question side and the term statistics; the postings
-    are not read.
-    """
-    scope = list(index.scope)
-    dfs = qterms.join(index.term_stats.select(*scope, "term", "df"), scope + ["term"], "inner")
-    total = dfs.agg(F.sum("df")).first()[0]
-    return int(total or 0)
-
-
 def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_k: int = 10,
-              k1: float = K1, b: float = B, text: str = "query", prune: bool | None = None,
-              pair_budget: int = PAIR_BUDGET) -> DataFrame:
+              k1: float = K1, b: float = B, text: str = "query", prune: bool = False) -> DataFrame:
     """Each question's ``top_k`` chunks of its scope by BM25, filled with zero-score chunks.
 
     Ranking is by score rounded to 9 places (descending), then chunk id.  When
@@ -320,14 +304,11 @@ def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_
 
     With ``prune`` the matches come from :func:`bm25_scores_pruned`, otherwise
     from the single join of :func:`bm25_scores`; both give the same ranking.
-    Left as ``None``, pruning is chosen when the single join would emit more than
-    ``pair_budget`` rows (:func:`match_pairs`), as it does for corpus-wide search
-    or a very large scope, where common words meet most chunks.
+    Prune corpus-wide searches, where common words meet most chunks; within one
+    filing the single join is short.
     """
     scope = list(index.scope)
     qterms = question_terms(questions, scope, index.stemmer, text)
-    if prune is None:
-        prune = match_pairs(qterms, index) > pair_budget
     scores = bm25_scores_pruned(qterms, index, top_k, k1, b) if prune else bm25_scores(qterms, index, k1, b)
     order = [F.round("score", RANK_PLACES).desc(), F.col("chunk_id").asc()]
     matched = top_k_by(scores, top_k, order).drop("rank")
@@ -341,7 +322,7 @@ def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_
 
 def bm25_search(questions: DataFrame, chunks: DataFrame, top_k: int = 10,
                 scope: Sequence[str] = DEFAULT_SCOPE, stemmer: str | None = "english",
-                k1: float = K1, b: float = B, prune: bool | None = None) -> DataFrame:
+                k1: float = K1, b: float = B, prune: bool = False) -> DataFrame:
     """Build the index of ``chunks`` and return :func:`bm25_topk` for ``questions``."""
     index = build_index(chunks, scope, stemmer)
     return bm25_topk(questions, chunks, index, top_k, k1, b, prune=prune)

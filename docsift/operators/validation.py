@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions.scoring import normalize_numeric
-from docsift.functions.text import strip_ws
+from docsift.functions.text import norm_text, strip_ws
 from docsift.operators.evaluation import with_numeric_flag
-from docsift.sources.tables import FILINGS_SCHEMA, distinct_answers
+from docsift.sources.tables import FILINGS_SCHEMA, distinct_answers, distinct_chunks
 
 EMBEDDING_DIM = 384
 NORM_TOLERANCE = 1e-3
@@ -134,6 +134,54 @@ def extraction_record(answers: DataFrame, fields: Sequence[str] = EXTRACTION_FIE
         "answer_id", (F.size("missing") == 0).alias("valid"), "missing")
 
 
+def section_registry_validation(entries: DataFrame, kinds: DataFrame, sections: DataFrame) -> DataFrame:
+    """Check a list of form sections per variable; ``valid`` pairs make up the search registry.
+
+    Reasons: ``unknown_variable``, ``unknown_section`` (no exact match in the registries), and
+    ``no_section``, with a null section, for each registered variable without a valid entry.
+    """
+    variables = kinds.select("variable").where("variable IS NOT NULL").distinct()
+    items = sections.select("section").where("section IS NOT NULL").distinct()
+    reason = first_reason((F.col("_variable").isNull(), "unknown_variable"),
+                          (F.col("_section").isNull(), "unknown_section"))
+    checked = (entries.select("variable", "section")
+               .join(variables.withColumn("_variable", F.lit(True)), "variable", "left")
+               .join(items.withColumn("_section", F.lit(True)), "section", "left")
+               .select("variable", "section", reason.alias("reason")))
+    covered = checked.where("reason IS NULL").select("variable").distinct()
+    missing = variables.join(covered, "variable", "left_anti").select(
+        "variable", F.lit(None).cast("string").alias("section"), F.lit("no_section").alias("reason"))
+    return checked.unionByName(missing).select(
+        "variable", "section", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def answer_grounding(answers: DataFrame, questions: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Where the filing asked about states each answer, to find values made up or cited wrongly.
+
+    ``support`` is ``no_answer``, ``no_filing``, ``cited_section``, ``other_section`` or ``none``;
+    ``n_chunks`` counts the filing's chunks that hold the value, ignoring case.  Equal values asked
+    of one filing are looked up once, and only counts per section leave that join.
+    """
+    keys = ["cik", "year"]
+    asked = (distinct_answers(answers)
+             .select("answer_id", "query_id", "section", norm_text("extracted_value").alias("value"))
+             .join(questions.select("query_id", *keys).dropDuplicates(["query_id"]), "query_id", "left"))
+    texts = distinct_chunks(chunks, keys).select(
+        *keys, F.col("section").alias("_held_in"), F.lower("chunk_text").alias("_text"))
+    found = (asked.where("value <> ''").select(*keys, "value").distinct()
+             .join(texts, keys).where(F.contains("_text", "value"))
+             .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"),
+                                          F.collect_set("_held_in").alias("_sections")))
+    filings = chunks.select(*keys).distinct().withColumn("_filing", F.lit(True))
+    joined = asked.join(filings, keys, "left").join(found, [*keys, "value"], "left")
+    support = first_reason(
+        (_blank(F.col("value")), "no_answer"), (F.col("_filing").isNull(), "no_filing"),
+        (F.array_contains("_sections", F.col("section")), "cited_section"),
+        (F.col("_n") > 0, "other_section"), (F.lit(True), "none"))
+    return joined.select("answer_id", support.alias("support"),
+                         F.coalesce("_n", F.lit(0)).cast("long").alias("n_chunks"))
+
+
 def write_split(df: DataFrame, flag: str, accepted_path: str, quarantine_path: str) -> None:
     """Store rows where ``flag`` holds and the others as two separate tables."""
     df.where(F.col(flag)).write.mode("overwrite").parquet(accepted_path)

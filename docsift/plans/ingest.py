@@ -92,6 +92,29 @@ r AS (SELECT query_id, CASE WHEN stripped IS NULL OR stripped = '' THEN 'no_expe
                             WHEN numeric AND num IS NULL THEN 'unparsable' END AS reason FROM q)
 SELECT query_id, reason IS NULL AS valid, reason FROM r"""
 
+VARIABLE_SECTION_REGISTRY_SQL = """
+WITH e AS (SELECT variable, section,
+    CASE WHEN variable IS NULL OR variable NOT IN (SELECT variable FROM variable_kinds) THEN 'unknown_variable'
+         WHEN section IS NULL OR section NOT IN (SELECT section FROM form_sections) THEN 'unknown_section'
+    END AS reason FROM variable_sections)
+SELECT variable, section, reason IS NULL AS valid, reason FROM e
+UNION ALL SELECT DISTINCT variable, NULL, false, 'no_section' FROM variable_kinds
+WHERE variable NOT IN (SELECT variable FROM e WHERE reason IS NULL)"""
+
+ANSWER_GROUNDING_SQL = f"""
+WITH a AS (SELECT DISTINCT answer_id, query_id, section, {sql_norm("extracted_value")} AS value FROM model_answers),
+c AS (SELECT DISTINCT chunk_id, cik, year, section, lower(chunk_text) AS t FROM filing_chunks),
+g AS (SELECT DISTINCT query_id, cik, year FROM ground_truth),
+j AS (SELECT a.answer_id, coalesce(any_value(a.value), '') AS value, count(c.chunk_id) AS chunks,
+             count_if(contains(c.t, a.value)) AS n,
+             count_if(contains(c.t, a.value) AND c.section = a.section) AS cited
+      FROM a LEFT JOIN g USING (query_id) LEFT JOIN c ON c.cik = g.cik AND c.year = g.year
+      GROUP BY a.answer_id)
+SELECT answer_id, CASE WHEN value = '' THEN 'no_answer' WHEN chunks = 0 THEN 'no_filing'
+                       WHEN cited > 0 THEN 'cited_section' WHEN n > 0 THEN 'other_section'
+                       ELSE 'none' END AS support,
+       (CASE WHEN value = '' THEN 0 ELSE coalesce(n, 0) END)::BIGINT AS n_chunks FROM j"""
+
 EXTRACTION_RECORD_SQL = """
 WITH a AS (SELECT DISTINCT answer_id, query, variable, expected_value, extracted_value, section
            FROM model_answers),
@@ -258,6 +281,23 @@ def question_readiness_job(spark: SparkSession, root: str) -> DataFrame:
                                  tb.variable_kinds(spark, root))
 
 
+def variable_section_registry_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check the data team's form sections per variable; store the registry and the rejected entries."""
+    checked = cut_lineage(va.section_registry_validation(
+        tb.read_table(spark, root, "variable_sections"), tb.variable_kinds(spark, root),
+        tb.read_table(spark, root, "form_sections")))
+    base = out or scratch_path(spark, "section_registry")
+    (checked.where("valid").select("variable", "section").distinct()
+     .write.mode("overwrite").parquet(f"{base}/registry"))
+    checked.where("NOT valid").write.mode("overwrite").parquet(f"{base}/quarantine")
+    return checked
+
+
+def answer_grounding_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the filing asked about states each logged answer, and where."""
+    return va.answer_grounding(tb.answers(spark, root), tb.questions(spark, root), tb.chunks(spark, root))
+
+
 def ground_truth_validation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Check labelled questions and store the invalid ones in a quarantine table."""
     checked = va.ground_truth_validation(tb.questions(spark, root), tb.variable_kinds(spark, root))

@@ -88,7 +88,7 @@ def bm25_topk_job(spark: SparkSession, root: str, top_k: int = 10) -> DataFrame:
 def corpus_bm25_search_job(spark: SparkSession, root: str, top_k: int = 10) -> DataFrame:
     """Top chunks of the whole corpus for every question by BM25."""
     chunks = _chunks(spark, root)
-    return lx.bm25_search(tb.questions(spark, root), chunks, top_k, ())
+    return lx.bm25_search(tb.questions(spark, root), chunks, top_k, (), prune=True)
 
 
 def write_index(index: lx.LexicalIndex, path: str) -> None:

@@ -158,7 +158,8 @@ def generate_answers_job(spark: SparkSession, root: str, model_factory=None) ->
 def hybrid_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
                   top_k: int = 5, weights: Mapping[str, float] | None = None, k: int = fu.RRF_K,
                   scope: Sequence[str] = SCOPE, stemmer: str | None = "english",
-                  dense: str = "exact", dense_options: Mapping[str, object] | None = None) -> DataFrame:
+                  dense: str = "exact", dense_options: Mapping[str, object] | None = None,
+                  index: lx.LexicalIndex | None = None, prune: bool = False) -> DataFrame:
     """Fuse dense and BM25 lists of ``2 * top_k`` chunks each and keep the best ``top_k``.
 
     Every question is searched at once within its scope.  Questions without a
@@ -166,7 +167,11 @@ def hybrid_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFr
     ``dense="approx"`` takes the dense list from the inverted-file search
     (:func:`docsift.operators.dense.approx_knn`, options in ``dense_options``)
     instead of exact search; it searches the whole corpus, so the scope must be empty.
+    A stored keyword ``index`` of the same chunks and scope saves building one;
+    ``prune`` is that of :func:`docsift.operators.lexical.bm25_topk`.
     """
+    if index is not None and index.scope != tuple(scope):
+        raise ValueError(f"the index covers scope {index.scope}, not {tuple(scope)}")
     depth = 2 * top_k
     qv = dn.question_vectors(questions, query_vectors, scope)
     if dense == "exact":
@@ -178,8 +183,8 @@ def hybrid_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFr
     else:
         raise ValueError(f"unknown dense search {dense!r}; use 'exact' or 'approx'")
     dense = dense_list.select("query_id", F.lit("dense").alias("ranker"), "chunk_id", "rank")
-    index = lx.build_index(chunks, scope, stemmer)
-    bm25 = lx.bm25_topk(questions, chunks, index, depth).select(
+    index = index or lx.build_index(chunks, scope, stemmer)
+    bm25 = lx.bm25_topk(questions, chunks, index, depth, prune=prune).select(
         "query_id", F.lit("bm25").alias("ranker"), "chunk_id", "rank")
     fused = fu.rank_fusion(dense.unionByName(bm25), weights, k)
     top = fu.fused_topk(fused, top_k)
@@ -196,7 +201,7 @@ def hybrid_search_job(spark: SparkSession, root: str, top_k: int = 5) -> DataFra
 def corpus_hybrid_search_job(spark: SparkSession, root: str, top_k: int = 5) -> DataFrame:
     """Hybrid search of every question over the whole corpus."""
     return hybrid_search(tb.questions(spark, root), tb.query_vectors(spark, root),
-                         tb.chunks(spark, root), top_k, scope=())
+                         tb.chunks(spark, root), top_k, scope=(), prune=True)
 
 
 # Form items where annual reports usually state each answer: revenue and net income in

@@ -77,6 +77,10 @@ FORM_SECTIONS_SCHEMA = T.StructType([
     T.StructField("title", S),
     T.StructField("stored_order", T.IntegerType()),
 ])
+VARIABLE_SECTIONS_SCHEMA = T.StructType([
+    T.StructField("variable", S),
+    T.StructField("section", S),
+])
 EXTRACTIONS_SCHEMA = T.StructType([
     T.StructField("answer_id", T.LongType()),
     T.StructField("query", S),
@@ -95,6 +99,7 @@ SCHEMAS = {
     "model_answers": ANSWERS_SCHEMA,
     "variable_kinds": VARIABLE_KINDS_SCHEMA,
     "form_sections": FORM_SECTIONS_SCHEMA,
+    "variable_sections": VARIABLE_SECTIONS_SCHEMA,
 }
 
 

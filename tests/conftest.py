@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLES = ["annual_filings", "filing_chunks", "ground_truth", "query_vectors",
-          "retriever_runs", "model_answers", "variable_kinds", "form_sections"]
+          "retriever_runs", "model_answers", "variable_kinds", "form_sections", "variable_sections"]
 
 
 def sf_dir(sf: str) -> str:

@@ -143,18 +143,19 @@ def test_pruned_topk_equals_full_scoring(spark, scope, k):
     assert a == b
 
 
-@pytest.mark.parametrize("scope", [("cik", "year"), ()])
-def test_match_pairs_counts_the_unpruned_join(spark, scope):
-    root = sf_dir("odd")
-    index = lx.build_index(pl.tb.chunks(spark, root), scope)
-    qterms = lx.question_terms(pl.tb.questions(spark, root), scope)
-    assert lx.match_pairs(qterms, index) == lx.term_match(qterms, index).count()
-    questions = pl.tb.questions(spark, root)
-    chunks = pl.tb.chunks(spark, root)
-    forced = lx.bm25_topk(questions, chunks, index, 5, pair_budget=0)
-    chosen = lx.bm25_topk(questions, chunks, index, 5)
-    key = lambda r: (r.query_id, r.rank, r.chunk_id, round(r.score, 9))
-    assert sorted(map(key, forced.collect())) == sorted(map(key, chosen.collect()))
+@pytest.mark.parametrize("words,term", [
+    ("consign consigned consigning consignment", "consign"),
+    ("consist consisted consistency consistent consistently consisting consists", "consist"),
+    ("consolation consolations consolatory", "consol consol consolatori"),
+    ("conspicuous conspicuously conspiracy conspirator", "conspicu conspicu conspiraci conspir"),
+    ("knackeries knaves kneaded knees knightly knitted knives knockers",
+     "knackeri knave knead knee knight knit knive knocker"),
+    ("generate generously communism arsenal", "generat generous communism arsenal"),
+    ("organization universal", "organ univers"),
+])
+def test_published_stems(words, term):
+    words, terms = words.split(), term.split()
+    assert [stem(w) for w in words] == (terms if len(terms) > 1 else terms * len(words))
 
 
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
