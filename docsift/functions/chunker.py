@@ -14,6 +14,7 @@ in code points.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 SEPARATORS = ("\n\n", "\n", " ", "")
 
@@ -80,3 +81,34 @@ def split_text(text: str | None, chunk_size: int = 500, chunk_overlap: int = 100
     if not text:
         return []
     return _split(text, chunk_size, chunk_overlap, tuple(separators))
+
+
+def _split_table(lines: Sequence[str], size: int) -> list[str]:
+    header, rows = lines[0], lines[1:]
+    if not rows:
+        return [header]
+    out, piece, length = [], [header], len(header)
+    for row in rows:
+        if len(piece) > 1 and length + 1 + len(row) > size:
+            out.append("\n".join(piece))
+            piece, length = [header], len(header)
+        piece.append(row)
+        length += 1 + len(row)
+    return [*out, "\n".join(piece)]
+
+
+def split_text_and_tables(text: str | None, chunk_size: int = 500,
+                          chunk_overlap: int = 100) -> list[tuple[bool, str]]:
+    """Chunks of ``text`` as ``(is_table, chunk)``, with the lines of tables kept whole.
+
+    A table is a run of lines that each hold a tab.  Each of its chunks starts with its first
+    line, the header, and holds at least one more line, even if that exceeds ``chunk_size``.
+    Text between tables is cut by :func:`split_text`.
+    """
+    out: list[tuple[bool, str]] = []
+    for is_table, run in groupby((text or "").split("\n"), lambda line: "\t" in line):
+        lines = list(run)
+        chunks = (_split_table(lines, chunk_size) if is_table
+                  else split_text("\n".join(lines), chunk_size, chunk_overlap))
+        out += [(is_table, c.strip()) for c in chunks if c.strip()]
+    return out

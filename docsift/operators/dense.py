@@ -20,12 +20,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsift.functions.text import py_tokenize
+from docsift.functions.text import py_tokenize, strip_ws
 from docsift.operators.lexical import RANK_PLACES, top_k_by
+from docsift.operators.validation import vector_problem
 from docsift.sources.storage import cut_lineage
 from docsift.sources.tables import distinct_chunks
 
@@ -85,6 +86,20 @@ def _model(factory):
     return model
 
 
+def _encode(text: Column, encoder_factory: Callable[[], object] | None) -> Column:
+    factory = encoder_factory or hashing_encoder()
+
+    @F.pandas_udf(EMBEDDING_TYPE)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = _model(factory)
+        for texts in batches:
+            given = texts.notna()
+            vecs = iter(np.asarray(model.encode(texts[given].tolist()), dtype=np.float32) if given.any() else ())
+            yield pd.Series([next(vecs) if g else None for g in given], dtype=object)
+
+    return encode(text)
+
+
 def embed(df: DataFrame, text: str, out: str = "embedding",
           encoder_factory: Callable[[], object] | None = None) -> DataFrame:
     """Add ``out``: the encoder's vector for ``text``; null text is embedded as ``""``.
@@ -92,16 +107,28 @@ def embed(df: DataFrame, text: str, out: str = "embedding",
     ``encoder_factory()`` must return an object with ``encode(list_of_str)`` giving
     one vector per text.  It is called once per Python worker.
     """
-    factory = encoder_factory or hashing_encoder()
+    return df.withColumn(out, _encode(F.coalesce(text, F.lit("")), encoder_factory))
 
-    @F.pandas_udf(EMBEDDING_TYPE)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _model(factory)
-        for texts in batches:
-            vecs = np.asarray(model.encode(texts.fillna("").tolist()), dtype=np.float32)
-            yield pd.Series(list(vecs))
 
-    return df.withColumn(out, encode(F.col(text)))
+def broken_vector() -> Column:
+    """Whether a chunk needs a new vector: its own is missing or broken.
+
+    Any problem that :func:`docsift.operators.validation.vector_problem` names counts, except
+    a zero vector of a chunk without text.
+    """
+    problem = vector_problem(F.col("embedding"))
+    blank = strip_ws(F.coalesce("chunk_text", F.lit(""))) == ""
+    return F.coalesce(problem, F.lit("")) != F.when(blank & (problem == "zero"), "zero").otherwise("")
+
+
+def repair_vectors(chunks: DataFrame, encoder_factory: Callable[[], object] | None = None) -> DataFrame:
+    """Embed again the chunks with a :func:`broken_vector`; all others keep theirs.
+
+    Only texts of broken vectors reach the encoder, which should be the one that made the rest.
+    """
+    text = F.coalesce("chunk_text", F.lit(""))
+    fresh = _encode(F.when(broken_vector(), text), encoder_factory)
+    return chunks.withColumn("embedding", F.coalesce(fresh, F.col("embedding")))
 
 
 def _block_topn(n: int):

@@ -114,6 +114,22 @@ def accuracy_rollup(scored: DataFrame) -> DataFrame:
     )
 
 
+def evaluation_report(scored: DataFrame) -> DataFrame:
+    """Questions, full matches and mean score per variable as written, and a total row.
+
+    The total row is there even without questions, all zeros.
+    """
+    sums = [F.count(F.lit(1)).alias("questions"), F.count_if(F.col("score") == 1.0).alias("matches"),
+            F.coalesce(F.sum("score"), F.lit(0.0)).alias("_score")]
+    rows = (scored.groupBy("variable").agg(*sums).withColumn("is_total", F.lit(False))
+            .unionByName(scored.agg(*sums).withColumns({"variable": F.lit(None).cast("string"),
+                                                        "is_total": F.lit(True)})))
+    n = F.greatest("questions", F.lit(1))
+    return rows.select("variable", "is_total", "questions", "matches",
+                       F.round(F.lit(100.0) * F.col("matches") / n, 1).alias("match_pct"),
+                       F.round(F.col("_score") / n, 3).alias("average_score"))
+
+
 def run_leaderboard(scored: DataFrame) -> DataFrame:
     """Runs by mean score with counts per status; ``position`` is 1 + runs strictly better.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsift.functions.chunker import split_text
+from docsift.functions.chunker import split_text, split_text_and_tables
 from docsift.sources.storage import cut_lineage
 from docsift.sources.tables import FILING_KEYS
 
@@ -82,6 +82,23 @@ def chunk_sections(long: DataFrame, chunk_size: int = 500, chunk_overlap: int =
     ).withColumn("chunk_pos", F.col("chunk_pos").cast("int"))
 
 
+def table_aware_chunks(long: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100,
+                       keys: Sequence[str] = FILING_KEYS) -> DataFrame:
+    """Like :func:`chunk_sections`, but table rows are never cut and each piece of a table keeps
+    its header line: ``(*keys, section, chunk_pos, is_table, chunk_text)``."""
+    if chunk_overlap > chunk_size:
+        raise ValueError(f"chunk_overlap {chunk_overlap} is larger than chunk_size {chunk_size}")
+
+    @F.pandas_udf("array<struct<is_table: boolean, chunk_text: string>>")
+    def chunk_texts(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [{"is_table": table, "chunk_text": chunk} for table, chunk
+                                    in split_text_and_tables(t, chunk_size, chunk_overlap)])
+
+    return (long.select(*keys, "section",
+                        F.posexplode(chunk_texts("section_text")).alias("chunk_pos", "_chunk"))
+            .select(*keys, "section", F.col("chunk_pos").cast("int").alias("chunk_pos"), "_chunk.*"))
+
+
 def filing_chunks(filings: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100) -> DataFrame:
     """Chunks of every non-empty section of each distinct filing (a repeated filing once)."""
     distinct = filings.dropDuplicates(["filename"])

@@ -1,8 +1,7 @@
 """Quality gates before ingest, search and scoring, each with a reason per rejected row.
 
 Every check adds ``reason`` (the first rule a row breaks, or null) and a boolean
-flag, and :func:`write_split` stores accepted and quarantined rows as separate
-tables.  Repeated rows are found by aggregating a digest of the whole row, which
+flag, by which jobs store accepted and quarantined rows apart.  Repeated rows are found by aggregating a digest of the whole row, which
 combines map-side, so a row delivered very many times never gathers in one task.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from docsift.functions.scoring import normalize_numeric
 from docsift.functions.text import norm_text, strip_ws
 from docsift.operators.evaluation import with_numeric_flag
+from docsift.sources.storage import stored
 from docsift.sources.tables import FILINGS_SCHEMA, distinct_answers, distinct_chunks
 
 EMBEDDING_DIM = 384
@@ -43,13 +43,16 @@ def row_digest(cols: Sequence[str]) -> Column:
 def mark_repeats(df: DataFrame, cols: Sequence[str], row_id: Column) -> DataFrame:
     """Add ``is_repeat``: true for every copy of an identical row but the one with lowest id.
 
-    ``row_id`` must identify input rows stably (for files, path and row index).
+    ``row_id`` must identify input rows stably (for files, path and row index).  The digests
+    that occur more than once are written first: Spark then knows how few they are, and can
+    join them without shuffling the rows themselves.
     """
-    d = df.withColumn("_digest", row_digest(cols)).withColumn("_rid", row_id)
-    first = d.groupBy("_digest").agg(F.min("_rid").alias("_first"))
-    flagged = d.join(first, "_digest", "inner")
-    return flagged.withColumn("is_repeat", F.col("_rid") != F.col("_first")).drop(
-        "_digest", "_first", "_rid")
+    marked = df.withColumn("_digest", row_digest(cols)).withColumn("_rid", row_id)
+    repeated = stored(marked.groupBy("_digest").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                      .where("_n > 1").drop("_n"), "repeated_rows")
+    return (marked.join(repeated, "_digest", "left")
+            .withColumn("is_repeat", F.coalesce(F.col("_rid") != F.col("_first"), F.lit(False)))
+            .drop("_digest", "_first", "_rid"))
 
 
 def file_row_id() -> Column:
@@ -182,12 +185,6 @@ def answer_grounding(answers: DataFrame, questions: DataFrame, chunks: DataFrame
                          F.coalesce("_n", F.lit(0)).cast("long").alias("n_chunks"))
 
 
-def write_split(df: DataFrame, flag: str, accepted_path: str, quarantine_path: str) -> None:
-    """Store rows where ``flag`` holds and the others as two separate tables."""
-    df.where(F.col(flag)).write.mode("overwrite").parquet(accepted_path)
-    df.where(~F.col(flag)).write.mode("overwrite").parquet(quarantine_path)
-
-
 def question_readiness(questions: DataFrame, filings: DataFrame, chunks: DataFrame,
                        vectors: DataFrame, runs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Per variable: how many questions each input of search and scoring covers.

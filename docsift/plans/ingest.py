@@ -79,6 +79,15 @@ COMPANY_FILTER_SQL = """
 SELECT cik, filename, year, split FROM annual_filings
 WHERE cik = (SELECT min(cik) FROM annual_filings)"""
 
+FILINGS_VALIDATION_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY annual_filings) AS copy FROM annual_filings)
+SELECT cik, filename, year, reason IS NULL AS accepted, reason FROM (
+  SELECT cik, filename, year, CASE
+    WHEN coalesce(cik, '') = '' OR coalesce(filename, '') = '' OR coalesce(year, '') = '' THEN 'missing_key'
+    WHEN filename <> cik || '_' || year || '.txt' THEN 'bad_filename'
+    WHEN concat(*COLUMNS('^section_')) = '' THEN 'no_sections'
+    WHEN copy > 1 THEN 'repeat' END AS reason FROM f)"""
+
 GROUND_TRUTH_VALIDATION_SQL = r"""
 WITH q AS (
   SELECT g.*, g.variable IN (SELECT variable FROM variable_kinds) AS known,
@@ -175,6 +184,13 @@ def chunk_sections_job(spark: SparkSession, root: str, chunk_size: int = 500,
         "cik", "filename", "year", "section", "chunk_pos", "chunk_text")
 
 
+def table_aware_chunks_job(spark: SparkSession, root: str, chunk_size: int = 500,
+                           chunk_overlap: int = 100) -> DataFrame:
+    """Chunks of every distinct filing in which financial tables stay readable."""
+    long = sx.section_unpivot(distinct_filings(_filings(spark, root)))
+    return sx.table_aware_chunks(sx.nonempty_sections(long), chunk_size, chunk_overlap)
+
+
 def _unique_chunks(filings: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100) -> DataFrame:
     return sx.filing_chunks(filings, chunk_size, chunk_overlap)
 
@@ -267,11 +283,17 @@ def ingest_filings_job(spark: SparkSession, root: str, path: str | None = None)
 
 
 def filings_validation_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Accept or quarantine every raw filing row, storing both tables."""
+    """Accept or quarantine every raw filing row.
+
+    One write stores whole rows as two tables, ``accepted=true`` and ``accepted=false`` under
+    ``out``; the second holds the reasons.
+    """
     checked = va.filings_validation(_filings(spark, root))
     base = out or scratch_path(spark, "filings_validation")
-    va.write_split(checked, "accepted", f"{base}/accepted", f"{base}/quarantine")
-    return checked.select("cik", "filename", "year", "accepted", "reason")
+    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("accepted").parquet(base))
+    return (spark.read.schema(checked.schema).parquet(base)
+            .select("cik", "filename", "year", "accepted", "reason"))
 
 
 def question_readiness_job(spark: SparkSession, root: str) -> DataFrame:

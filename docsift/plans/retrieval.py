@@ -12,8 +12,10 @@ from docsift.operators import evaluation as ev
 from docsift.operators import extraction as ex
 from docsift.operators import fusion as fu
 from docsift.operators import lexical as lx
+from docsift.operators import validation as va
 from docsift.plans.scoring import sql_norm
 from docsift.sources import tables as tb
+from docsift.sources.storage import scratch_path, stored
 
 SCOPE = ("cik", "year")
 
@@ -204,22 +206,12 @@ def corpus_hybrid_search_job(spark: SparkSession, root: str, top_k: int = 5) ->
                          tb.chunks(spark, root), top_k, scope=(), prune=True)
 
 
-# Form items where annual reports usually state each answer: revenue and net income in
-# Selected Financial Data (6), Management's Discussion and Analysis (7) and the Financial
-# Statements (8); the exchange listing the shares in Business (1) and Market for the
-# Registrant's Common Equity (5).
-VARIABLE_SECTIONS = {
-    "Total Revenues": ("section_6", "section_7", "section_8"),
-    "Net Income": ("section_6", "section_7", "section_8"),
-    "Stock Exchange": ("section_1", "section_5"),
-}
-
-
-def section_registry(spark: SparkSession,
-                     mapping: Mapping[str, Sequence[str]] = VARIABLE_SECTIONS) -> DataFrame:
-    """The variable-to-section registry as rows ``(variable, section)``."""
-    rows = [(v, s) for v, sections in mapping.items() for s in sections]
-    return spark.createDataFrame(rows, "variable string, section string")
+def section_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Valid pairs ``(variable, section)`` of the list of form sections per variable."""
+    return (va.section_registry_validation(tb.read_table(spark, root, "variable_sections"),
+                                           tb.variable_kinds(spark, root),
+                                           tb.read_table(spark, root, "form_sections"))
+            .where("valid").select("variable", "section"))
 
 
 def section_filtered_search(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
@@ -245,19 +237,19 @@ def section_filtered_search_job(spark: SparkSession, root: str, top_k: int = 5)
     """Hybrid search of every question within its filing's sections that carry its variable."""
     return section_filtered_search(tb.questions(spark, root), tb.query_vectors(spark, root),
                                    tb.chunks(spark, root), tb.variable_kinds(spark, root),
-                                   section_registry(spark), top_k)
+                                   section_registry(spark, root), top_k)
 
 
 def extract_values(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
                    kinds: DataFrame, model_factory=None, top_k: int = 10,
                    template: str = ex.DEFAULT_TEMPLATE,
-                   max_tokens: int = ex.MAX_PROMPT_TOKENS) -> DataFrame:
+                   max_tokens: int = ex.MAX_PROMPT_TOKENS, scope: Sequence[str] = SCOPE) -> DataFrame:
     """One extraction record per question: retrieve, prompt, budget and generate.
 
     Questions without context still get a record, with an empty context and
     section ``unknown``.
     """
-    ctx = hybrid_search(questions, query_vectors, chunks, top_k)
+    ctx = hybrid_search(questions, query_vectors, chunks, top_k, scope=scope)
     concat = ex.context_and_section(ctx, questions)
     types = ev.answer_type(questions, kinds)
     base = (questions.select("query_id", "query", "variable", "expected_value")
@@ -275,20 +267,44 @@ def extract_values_job(spark: SparkSession, root: str, model_factory=None) -> Da
                           tb.chunks(spark, root), tb.variable_kinds(spark, root), model_factory)
 
 
+def score_records(records: DataFrame, questions: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Extraction records scored against the labels; a question without a label scores 0."""
+    labels = questions.select("query_id", "expected_value")
+    answers = records.drop("expected_value").join(labels, "query_id").select(
+        F.col("query_id").alias("answer_id"), F.lit("local").alias("run_id"), "query_id", "query",
+        "variable", "expected_value", "extracted_value", "section")
+    return ev.score_extractions(answers, kinds, dedupe=False).select(
+        "query_id", "query", "variable", "expected", "extracted", "section", "score", "status")
+
+
 def extract_and_score_job(spark: SparkSession, root: str, model_factory=None) -> DataFrame:
-    """Extract a value for every labelled question, then score it against the label.
+    """Extract a value for every labelled question, then score it against the label."""
+    return score_records(extract_values_job(spark, root, model_factory), tb.questions(spark, root),
+                         tb.variable_kinds(spark, root))
+
+
+def evaluation_report_job(spark: SparkSession, root: str, out: str | None = None, top_k: int = 10,
+                          encoder_factory=None, model_factory=None,
+                          template: str = ex.DEFAULT_TEMPLATE) -> DataFrame:
+    """The whole evaluation from question texts: embed, search, extract, score and report.
 
-    A question without a label scores 0, whatever was extracted.
+    ``out`` receives three tables: ``records`` and ``scores`` with a row per question, and
+    ``report`` with matches and mean score per variable and in total.
     """
-    labels = tb.questions(spark, root).select("query_id", "expected_value")
-    records = (extract_values_job(spark, root, model_factory).drop("expected_value")
-               .join(labels, "query_id"))
-    answers = records.select(F.col("query_id").alias("answer_id"), F.lit("local").alias("run_id"),
-                             "query_id", "query", "variable", "expected_value",
-                             "extracted_value", "section")
-    scored = ev.score_extractions(answers, tb.variable_kinds(spark, root), dedupe=False)
-    return scored.select("query_id", "query", "variable", "expected", "extracted",
-                         "section", "score", "status")
+    base = out or scratch_path(spark, "evaluation")
+    questions, kinds = tb.questions(spark, root), tb.variable_kinds(spark, root)
+    chunks = tb.mark_distinct(stored(
+        dn.embed(tb.distinct_chunks(tb.chunks(spark, root)).drop("embedding"), "chunk_text",
+                 encoder_factory=encoder_factory), "evaluated_chunks"))
+    vectors = dn.embed(questions, "query", encoder_factory=encoder_factory).select("query_id", "embedding")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    records = keep(extract_values(questions, vectors, chunks, kinds, model_factory, top_k, template), "records")
+    scores = keep(score_records(records, questions, kinds), "scores")
+    return keep(ev.evaluation_report(scores), "report")
 
 
 def context_hit_rate_job(spark: SparkSession, root: str, top_k: int = 10) -> DataFrame:

@@ -22,7 +22,7 @@ _WS = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
        r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
 
-def _sql_num(v: str) -> str:
+def sql_num(v: str) -> str:
     return (f"TRY_CAST(NULLIF(regexp_extract(translate({v}, ',$%', ''), "
             f"'-?[0-9]+\\.?[0-9]*', 0), '') AS DOUBLE)")
 
@@ -47,7 +47,7 @@ WITH a AS (SELECT DISTINCT * FROM model_answers),
 nv AS (SELECT DISTINCT variable FROM variable_kinds WHERE kind = 'numeric'),
 p AS (
   SELECT a.*, (a.variable IN (SELECT variable FROM nv)) AS is_numeric,
-         {_sql_num('a.expected_value')} AS e_num, {_sql_num('a.extracted_value')} AS x_num,
+         {sql_num('a.expected_value')} AS e_num, {sql_num('a.extracted_value')} AS x_num,
          {sql_norm('a.expected_value')} AS e_txt, {sql_norm('a.extracted_value')} AS x_txt
   FROM a
 ),
@@ -74,13 +74,13 @@ SELECT count(*)::BIGINT AS total_queries, round(coalesce(avg(score), 0.0), 3) AS
 FROM scored"""
 
 NORMALIZE_NUMERIC_SQL = f"""
-SELECT DISTINCT answer_id, {_sql_num('expected_value')} AS expected_num,
-       {_sql_num('extracted_value')} AS extracted_num
+SELECT DISTINCT answer_id, {sql_num('expected_value')} AS expected_num,
+       {sql_num('extracted_value')} AS extracted_num
 FROM model_answers"""
 
 SCORE_NUMERIC_SQL = f"""
-WITH a AS (SELECT DISTINCT answer_id, {_sql_num('expected_value')} AS e,
-           {_sql_num('extracted_value')} AS x FROM model_answers)
+WITH a AS (SELECT DISTINCT answer_id, {sql_num('expected_value')} AS e,
+           {sql_num('extracted_value')} AS x FROM model_answers)
 SELECT answer_id, {_sql_num_score('e', 'x')} AS score FROM a"""
 
 SCORE_CATEGORICAL_SQL = f"""
@@ -169,7 +169,7 @@ FROM ra JOIN rb USING (query_id) WHERE score_a <> score_b"""
 AMOUNT_SCALE_SLIPS_SQL = f"""
 WITH a AS (SELECT DISTINCT * FROM model_answers
            WHERE variable IN (SELECT variable FROM variable_kinds WHERE kind = 'numeric')),
-p AS (SELECT *, {_sql_num('extracted_value')} / NULLIF({_sql_num('expected_value')}, 0) AS r FROM a),
+p AS (SELECT *, {sql_num('extracted_value')} / NULLIF({sql_num('expected_value')}, 0) AS r FROM a),
 f AS (SELECT *, CASE WHEN abs(r / 1e-6 - 1) <= 0.005 THEN 1e-6 WHEN abs(r / 1e-3 - 1) <= 0.005 THEN 1e-3
                      WHEN abs(r / 1e3 - 1) <= 0.005 THEN 1e3 WHEN abs(r / 1e6 - 1) <= 0.005 THEN 1e6 END AS factor
       FROM p)
@@ -181,7 +181,7 @@ WITH a AS (SELECT DISTINCT * FROM model_answers),
 nv AS (SELECT DISTINCT variable FROM variable_kinds WHERE kind = 'numeric'),
 p AS (
   SELECT a.run_id, a.variable, (a.variable IN (SELECT variable FROM nv)) AS is_numeric,
-         {_sql_num('a.expected_value')} AS e, {_sql_num('a.extracted_value')} AS x,
+         {sql_num('a.expected_value')} AS e, {sql_num('a.extracted_value')} AS x,
          {sql_norm('a.expected_value')} AS et, {sql_norm('a.extracted_value')} AS xt
   FROM a
 ),

@@ -14,13 +14,15 @@ def read_questions_csv(spark: SparkSession, path: str,
     """Read questions from quoted CSV, keeping commas, quotes and line breaks in fields.
 
     Inner quotes are doubled (``escape='"'``) and quoted fields may span lines
-    (``multiLine``).  An empty field reads as the empty string, never as null.
+    (``multiLine``).  Line breaks inside fields stay as written, whether rows end in LF or
+    CR LF.  An empty field reads as the empty string, never as null.
     """
     df = (spark.read.schema(schema)
           .option("header", True)
           .option("quote", '"')
           .option("escape", '"')
           .option("multiLine", True)
+          .option("lineSep", "\n")
           .option("mode", "FAILFAST")
           .csv(path))
     strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]

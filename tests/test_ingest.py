@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.chunker import split_text
 from docsift.operators import sections as sx
+from docsift.operators import validation as va
 from docsift.plans import ingest as ig
 from docsift.sources import collection as col
 from docsift.sources import jsonio
@@ -129,16 +130,23 @@ def test_ingest_writes_partitioned_collection(spark):
     assert {(r[1], r[3], r[4]): r[5] for r in first} == want
 
 
-def test_filings_validation(spark):
-    root = sf_dir("odd")
-    rows = ig.filings_validation_job(spark, root).collect()
-    df = pd.read_parquet(f"{root}/annual_filings.parquet")
-    assert len(rows) == len(df)
-    repeats = sum(1 for r in rows if r.reason == "repeat")
-    dup = len(df) - len(df.astype(str).drop_duplicates())
-    assert repeats <= dup
-    for r in rows:
-        assert r.accepted == (r.reason is None)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_filings_validation(spark, sf, tmp_path):
+    root = sf_dir(sf)
+    assert_same(ig.filings_validation_job(spark, root, str(tmp_path)), root, ig.FILINGS_VALIDATION_SQL)
+    accepted = spark.read.parquet(f"{tmp_path}/accepted=true")
+    assert accepted.where("reason IS NOT NULL").count() == 0 and "section_7" in accepted.columns
+
+
+def test_filings_validation_names_the_first_reason(spark):
+    # Filings made up for this test.
+    rows = [(0, "1", "1_2020.txt", "2020", "text"), (1, "1", "1_2020.txt", "2020", "text"),
+            (2, "1", "1_2020.txt", "2020", "other"), (3, None, "1_2020.txt", "2020", "text"),
+            (4, "1", "x.txt", "2020", ""), (5, "1", "1_2021.txt", "2021", ""), (6, "1", "1_2021.txt", "2021", None)]
+    filings = spark.createDataFrame(rows, "n long, cik string, filename string, year string, section_1 string")
+    got = {r.n: r.reason for r in va.filings_validation(filings, F.col("n")).collect()}
+    assert got == {0: None, 1: "repeat", 2: None, 3: "missing_key", 4: "bad_filename",
+                   5: "no_sections", 6: "no_sections"}
 
 
 def test_json_and_collection_roundtrips(spark):

@@ -116,12 +116,16 @@ def test_section_filtered_search_equals_one_search_per_variable(spark):
     vectors = rt.tb.query_vectors(spark, root)
     chunks = rt.tb.chunks(spark, root)
     kinds = rt.tb.variable_kinds(spark, root)
-    got = rt.section_filtered_search(questions, vectors, chunks, kinds, rt.section_registry(spark))
+    registry = rt.section_registry(spark, root)
+    got = rt.section_filtered_search(questions, vectors, chunks, kinds, registry)
+    listed = {}
+    for r in registry.collect():
+        listed.setdefault(r.variable, []).append(r.section)
     canon = fu.canonical_variable(questions, kinds)
     want = []
-    for variable, sections in rt.VARIABLE_SECTIONS.items():
+    for variable, sections in listed.items():
         q = canon.where(F.col("variable") == variable)
-        c = chunks.where(F.col("section").isin(list(sections)))
+        c = chunks.where(F.col("section").isin(sections))
         want += _ranked(rt.hybrid_search(q, vectors, c))
     assert _ranked(got) == sorted(want) and want
 
