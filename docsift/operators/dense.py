@@ -9,7 +9,7 @@ scope holding a large share of the chunks becomes many blocks); each pair of
 blocks meets in one ``cogroup`` group, where numpy computes the distances as
 matrix products and keeps only the block's best ``n`` per question.  A final
 ranking window per question merges the blocks.  The approximate search first
-assigns chunks to MLlib k-means cells and lets each question visit only its
+assigns chunks to cells of two-level MLlib k-means and lets each question visit only its
 ``nprobe`` nearest cells.
 """
 
@@ -221,30 +221,53 @@ def exact_knn(questions: DataFrame, chunks: DataFrame, n: int = 10,
     return _blocked_search(q, c, keys, n, chunk_block, query_block)
 
 
-def _nearest_cells(centroids: np.ndarray, nprobe: int):
-    cents = centroids.astype(np.float64)
-    norms = (cents * cents).sum(1)
+def _nearest_cells(coarse: np.ndarray, fine: np.ndarray, nprobe: int):
+    """The ``nprobe`` cells nearest to a vector; cell ``i * len(fine) + j`` has its centre at
+    ``coarse[i] + fine[j]``."""
+    norms = (coarse ** 2).sum(1)[:, None] + (fine ** 2).sum(1)[None, :] + 2.0 * coarse @ fine.T
+    rows = max(1, 4_000_000 // norms.size)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def cells(vecs: pd.Series) -> pd.Series:
-        V = np.stack(vecs.to_numpy()).astype(np.float64)
-        d = norms[None, :] - 2.0 * (V @ cents.T)
-        k = min(nprobe, len(cents))
-        idx = np.argsort(d, axis=1, kind="stable")[:, :k]
-        return pd.Series([row.astype(np.int32) for row in idx])
+        out = []
+        for at in range(0, len(vecs), rows):
+            V = np.stack(vecs.iloc[at:at + rows].to_numpy()).astype(np.float64)
+            d = (norms - 2.0 * (V @ coarse.T)[:, :, None] - 2.0 * (V @ fine.T)[:, None, :]).reshape(len(V), -1)
+            near = d.argmin(axis=1)[:, None] if nprobe == 1 else np.argsort(d, axis=1, kind="stable")[:, :nprobe]
+            out.extend(near.astype(np.int32))
+        return pd.Series(out, dtype=object)
 
     return cells
 
 
-def ivf_cells(total: int, train_rows: int, low: int = 32, high: int = 2048) -> int:
-    """Cell count of the inverted file: about the square root of the corpus size.
+def centres_per_level(total: int) -> int:
+    """Centres on each of the two levels of the inverted file: the fourth root of the corpus size.
 
-    Bounded below for small corpora and above so that every cell keeps at least
-    25 training rows and the centroids stay a small broadcast (2,048 x 384 doubles
-    is 6 MB).
+    Their pairs make about the square root of the corpus size in cells, so cells grow no
+    faster than their number, while the centres stay a small broadcast (1,000 for 10^12 chunks).
     """
-    want = max(low, int(round(total ** 0.5)))
-    return max(1, min(want, high, max(1, train_rows // 25), total))
+    return max(1, min(total, max(6, round(total ** 0.25))))
+
+
+def _train_levels(vectors: DataFrame, k: int, max_iter: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of ``vectors`` (column ``cv``), and centres of what remains after the nearest of them."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    def centres(df: DataFrame, column: str) -> np.ndarray:
+        features = df.select(array_to_vector(F.col(column)).alias("features"))
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="random").fit(features)
+        return np.stack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
+
+    coarse = centres(vectors, "cv")
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def remainder(vecs: pd.Series) -> pd.Series:
+        V = np.stack(vecs.to_numpy()).astype(np.float64)
+        nearest = ((coarse ** 2).sum(1) - 2.0 * V @ coarse.T).argmin(axis=1)
+        return pd.Series(list(V - coarse[nearest]))
+
+    return coarse, centres(vectors.select(remainder("cv").alias("rest")), "rest")
 
 
 def calibrate_nprobe(positions: dict[int, list[int]], cells: int, recall: float) -> int:
@@ -255,25 +278,25 @@ def calibrate_nprobe(positions: dict[int, list[int]], cells: int, recall: float)
     """
     if not positions:
         return 1
-    for p in range(1, cells + 1):
-        got = np.mean([np.mean([x <= p for x in ranks]) for ranks in positions.values()])
-        if got >= recall:
-            return p
-    return cells
+    ranks = np.concatenate([np.asarray(r) for r in positions.values()])
+    share = np.concatenate([np.full(len(r), 1 / len(r) / len(positions)) for r in positions.values()])
+    order = np.argsort(ranks, kind="stable")
+    reached = np.flatnonzero(np.cumsum(share[order]) >= recall - 1e-9)
+    return int(ranks[order[reached[0]]]) if len(reached) else cells
 
 
-def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int | None = None,
+def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10,
                nprobe: int | None = None, recall: float = 0.95, calibration_rows: int = 256,
                query_vec: str = "embedding", chunk_vec: str = "embedding",
                train_rows: int = 50_000, max_iter: int = 10, seed: int = 7,
                chunk_block: int = 4096, query_block: int = 512) -> DataFrame:
     """Approximate corpus-wide nearest neighbours through an inverted-file index.
 
-    MLlib k-means (trained on a bounded deterministic sample) splits the chunks
-    into ``cells`` (by default :func:`ivf_cells` of the corpus size); each chunk is
-    stored in its nearest cell and each question visits its ``nprobe`` nearest
-    cells, where distances are exact, so returned distances are the true
-    distances of the pairs.
+    MLlib k-means on two levels splits the chunks into cells, one per pair of a centre and a
+    centre of the remainders (:func:`centres_per_level`).  It learns from a sample of
+    ``train_rows`` vectors, or 50 per centre if that is more.  Each chunk is stored in its
+    nearest cell and each question visits its ``nprobe`` nearest cells, where distances are
+    exact, so returned distances are the true distances of the pairs.
 
     Left as ``None``, ``nprobe`` is calibrated: a sample of at most
     ``calibration_rows`` questions is searched exactly over the whole corpus, and
@@ -281,9 +304,6 @@ def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int
     ``recall`` is used for every question.  The sample search reads the chunk
     vectors once; only ``calibration_rows * n`` cell ranks reach the driver.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     q, c, keys = _prepare(questions, chunks, (), query_vec, chunk_vec)
     # Counting, training, calibration and search all read the deduplicated vectors:
     # they are written once to the shared folder instead of being shuffled four times.
@@ -291,24 +311,20 @@ def approx_knn(questions: DataFrame, chunks: DataFrame, n: int = 10, cells: int
     total = c.count()
     if total == 0:
         return exact_knn(questions, chunks, n, (), query_vec, chunk_vec)
-    k = max(1, min(cells, total)) if cells else ivf_cells(total, train_rows)
-    frac = min(1.0, train_rows / total)
-    train = c.sample(False, frac, seed) if frac < 1.0 else c
-    train = train.select(array_to_vector(F.col("cv")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="random").fit(train)
-    centroids = np.stack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
-    k = len(centroids)
-    own = _nearest_cells(centroids, 1)
+    k = centres_per_level(total)
+    frac = min(1.0, max(train_rows, 50 * k) / total)
+    levels = _train_levels(c.sample(False, frac, seed) if frac < 1.0 else c, k, max_iter, seed)
+    own = _nearest_cells(*levels, 1)
     if nprobe is None:
-        nprobe = _calibrated_nprobe(q, c, keys, centroids, own, n, recall, calibration_rows,
+        nprobe = _calibrated_nprobe(q, c, keys, levels, own, n, recall, calibration_rows,
                                     seed, chunk_block, query_block)
-    probe = _nearest_cells(centroids, min(nprobe, k))
+    probe = _nearest_cells(*levels, nprobe)
     cq = q.withColumn("_probe_cell", F.explode(probe(F.col("qv"))))
     cc = c.withColumn("_probe_cell", own(F.col("cv"))[0])
     return _blocked_search(cq, cc, ["_probe_cell"], n, chunk_block, query_block)
 
 
-def _calibrated_nprobe(q: DataFrame, c: DataFrame, keys: list[str], centroids: np.ndarray, own,
+def _calibrated_nprobe(q: DataFrame, c: DataFrame, keys: list[str], levels: tuple[np.ndarray, np.ndarray], own,
                        n: int, recall: float, rows: int, seed: int, chunk_block: int,
                        query_block: int) -> int:
     """``nprobe`` reaching ``recall`` on an exactly searched sample of questions."""
@@ -324,7 +340,8 @@ def _calibrated_nprobe(q: DataFrame, c: DataFrame, keys: list[str], centroids: n
     cells = (c.select("chunk_id", "cv").join(F.broadcast(found.select("chunk_id").distinct()),
                                              "chunk_id", "inner")
              .select("chunk_id", own(F.col("cv"))[0].alias("_cell")))
-    order = _nearest_cells(centroids, len(centroids))
+    cell_count = len(levels[0]) * len(levels[1])
+    order = _nearest_cells(*levels, cell_count)
     ranked = (q.join(F.broadcast(found.select("query_id").distinct()), "query_id", "inner")
               .select("query_id", order(F.col("qv")).alias("_order")))
     pos = (found.join(cells, "chunk_id", "inner").join(ranked, "query_id", "inner")
@@ -332,7 +349,7 @@ def _calibrated_nprobe(q: DataFrame, c: DataFrame, keys: list[str], centroids: n
     positions: dict[int, list[int]] = {}
     for r in pos.collect():
         positions.setdefault(r.query_id, []).append(int(r.p))
-    return calibrate_nprobe(positions, len(centroids), recall)
+    return calibrate_nprobe(positions, cell_count, recall)
 
 
 def question_vectors(questions: DataFrame, vectors: DataFrame, scope: Sequence[str] = ("cik", "year")) -> DataFrame:

@@ -102,12 +102,18 @@ def test_vector_validation(spark):
         assert got[("chunk", r.chunk_id)] == want
 
 
-def test_ivf_cells_grow_with_the_corpus_and_stay_bounded():
-    assert dn.ivf_cells(10, 50_000) == 10
-    assert dn.ivf_cells(500, 50_000) == 32
-    assert dn.ivf_cells(1_000_000, 50_000) == 1000
-    assert dn.ivf_cells(10**12, 50_000) == 2000
-    assert dn.ivf_cells(10**12, 10**9) == 2048
+def test_cells_keep_growing_with_the_corpus():
+    assert [dn.centres_per_level(n) for n in (1, 3, 500, 10**4, 10**8, 10**12)] == [1, 3, 6, 10, 100, 1000]
+
+
+def test_nearest_cells_are_those_with_the_nearest_centres(spark):
+    rng = np.random.default_rng(3)
+    coarse, fine, vectors = rng.normal(size=(4, 8)), rng.normal(size=(3, 8)) / 4, rng.normal(size=(20, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "i int, v array<double>")
+    centres = (coarse[:, None] + fine[None]).reshape(-1, 8)
+    for nprobe in (1, 5, 12):
+        for r in df.select("i", dn._nearest_cells(coarse, fine, nprobe)("v").alias("cells")).collect():
+            assert r.cells == np.argsort(((centres - vectors[r.i]) ** 2).sum(1))[:nprobe].tolist()
 
 
 def test_calibrate_nprobe_reaches_the_mean_recall():
