@@ -9,8 +9,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.llm.texts import as_bytes, documents, map_batches, plain_rows, stored
-from docsift.sources.storage import cut_lineage
+from docsift.llm.texts import as_bytes, documents, map_batches, plain_rows
+from docsift.sources.storage import cut_lineage, stored
 
 PASSAGE = 400
 ANCHOR = 32

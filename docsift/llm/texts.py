@@ -9,7 +9,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.sources.storage import scratch_path
 from docsift.sources.tables import table_path
 
 
@@ -77,16 +76,6 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return pa.schema(fields)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared working folder and read back.
-
-    Spark then knows its size, so a join broadcasts it where it is small and shuffles otherwise.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """A string column as UTF-8 bytes, null kept."""
     return column.cast(pa.binary()).to_pylist()
