@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,11 +28,21 @@ def plain_rows(docs: DataFrame, **columns: str | Column) -> DataFrame:
                         for name, c in columns.items()])
 
 
+BATCH_BYTES = 8 << 20
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``BATCH_BYTES``, at least one row each."""
+    rows = max(1, batch.num_rows * BATCH_BYTES // max(BATCH_BYTES, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def map_batches(df: DataFrame, make: Callable[[int], Callable[[pa.RecordBatch], dict | None]],
                 schema: str, finish: bool = False) -> DataFrame:
     """Runs ``make(partition)`` once per task, then its result on every Arrow batch.
 
-    The inner function returns columns by name (lists or arrays).  With ``finish`` it
+    The inner function returns columns by name (lists or arrays).  Batches of long texts are
+    divided, so that what it makes of them stays within a worker's memory.  With ``finish`` it
     is called once more with None at the end of the partition.
     """
     names = [f.split()[0] for f in _top_level(schema)]
@@ -39,8 +50,8 @@ def map_batches(df: DataFrame, make: Callable[[int], Callable[[pa.RecordBatch],
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = _arrow_schema(schema)
         step = make(TaskContext.get().partitionId())
-        tail = [None] if finish else []
-        for batch in (b for source in (batches, tail) for b in source):
+        parts = (part for batch in batches for part in _parts(batch))
+        for batch in chain(parts, [None] if finish else []):
             out = step(batch)
             if out is not None:
                 yield pa.record_batch([_array(out[n], arrow.field(n).type) for n in names],
