@@ -60,7 +60,7 @@ def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     The workers still hold memory of the stages before, so the encoder remembers fewer words.
     """
-    return pack_documents(docs, tokenizer_file(), kept_words=250_000)
+    return pack_documents(docs, tokenizer_file(), kept_words=100_000)
 
 
 STAGES = [
