@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, root), where ``root`` is the folder of tables, and works on all
 that its predecessor kept.  All but the last return documents with their columns unchanged.
-Documents are known by doc_id: rows that share an id stay or go together, and rows without an id
-are never rejected.  An empty table passes through as an empty table.
+Every row is a document of its own and is judged as one, also where rows share an id or have none.
+An empty table passes through as an empty table.
 """
 
 from __future__ import annotations
@@ -18,41 +18,67 @@ from docsift.llm.packing import pack_documents
 from docsift.llm.simhash import near_duplicates
 from docsift.llm.texts import documents
 from docsift.llm.tokens import tokenizer_file
-from docsift.sources.storage import scratch_path, stored
+from docsift.sources.storage import scratch_path, stored, with_row_key
 from docsift.sources.tables import table_path
 
 
-def without(docs: DataFrame, judged: DataFrame, rejected: str) -> DataFrame:
-    """``docs`` without those whose rows in ``judged`` all meet the condition ``rejected``.
+ROW = "docsift_row"
 
-    The rejected ids are written first, so that Spark knows their size when it picks the join
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    """The texts of ``rows``, each known by its row key where operators expect a document's id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``rows`` without those whose keys are the doc_id of ``rejected``, and without the key.
+
+    The rejected keys are written first, so that Spark knows their size when it picks the join
     and need not shuffle the texts to drop a few documents.
     """
-    out = (judged.select("doc_id", F.expr(rejected).alias("out")).groupBy("doc_id")
-           .agg(F.min("out").alias("out")).filter("out").select("doc_id"))
-    return docs.join(stored(out, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    out = stored(rejected.select(F.col("doc_id").alias(ROW)), "rejected")
+    return rows.join(out, ROW, "left_anti").select([c for c in rows.columns if c != ROW])
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with one row of each group, that of the smallest doc_id, and without the key.
+
+    ``groups`` has the row key as doc_id, and group.  A row without an id stays only where its
+    group has no other.
+    """
+    members = stored(groups.withColumnRenamed("doc_id", ROW).join(rows.select(ROW, "doc_id"), ROW),
+                     "groups")
+    first = members.groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW))
+    return without(rows, members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are in no language: null, empty and letterless texts."""
-    model = train(docs)
-    return without(docs, predict_languages(docs, model), f"lang_pred = '{UNKNOWN}'")
+    rows = with_row_key(docs, ROW)
+    return without(rows, predict_languages(texts_by_row(rows), train(docs))
+                   .filter(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the smallest id of every group of equal texts."""
-    return without(docs, mark_copies(docs), "NOT kept")
+    """Keeps one row of every group of equal texts, that of the smallest id."""
+    rows = with_row_key(docs, ROW)
+    return first_of_each(rows, mark_copies(texts_by_row(rows))
+                         .select("doc_id", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the smallest id of every group of linked SimHash fingerprints."""
-    return without(docs, near_duplicates(docs), "doc_id <> component_id")
+    """Keeps one row of every group of linked SimHash fingerprints, that of the smallest id."""
+    rows = with_row_key(docs, ROW)
+    return first_of_each(rows, near_duplicates(texts_by_row(rows))
+                         .select("doc_id", F.col("component_id").alias("group")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark table."""
+    rows = with_row_key(docs, ROW)
     items = spark.read.parquet(table_path(root, "benchmark"))
-    return without(docs, contamination_report(docs, items), "contaminated")
+    return without(rows, contamination_report(texts_by_row(rows), items).filter("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

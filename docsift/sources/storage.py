@@ -8,10 +8,12 @@ checkpoint folder configured, a fresh folder is made for the session.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +44,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a column ``name``: a whole number for each row, the same whenever it is read.
+
+    Rows that come straight from Parquet files are known by their file and their place in it.
+    Any others, which Spark may deal out otherwise the next time, are numbered and written first.
+    """
+    plan = df._jdf.queryExecution().analyzed().toString().strip()
+    if not re.fullmatch(r"Relation \[[^\n]*\] parquet", plan):
+        return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered_rows")
+    source = df.metadataColumn("_metadata")
+    paths = sorted(r[0] for r in df.select(source["file_path"]).distinct().collect())
+    files = df.sparkSession.createDataFrame(list(enumerate(paths)), "file_number long, file_path string")
+    # 40 bits for the place in a file leave 23 for the number of the file
+    return df.join(F.broadcast(files), source["file_path"] == files["file_path"]).select(
+        *[df[f"`{c}`"] for c in df.columns],
+        (F.shiftleft("file_number", 40) + source["row_index"]).alias(name))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder.
 

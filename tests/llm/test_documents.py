@@ -300,3 +300,24 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, empty, tm
     assert not left["exact copies"] & {5, 7, 18} and 17 in left["exact copies"]
     assert 12 in left["near copies"] and 12 not in left["benchmark passages"]
     assert {6, 10} <= left["benchmark passages"]
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_pipeline_judges_repeated_rows_and_rows_without_id(spark, tmp_path, from_files):
+    root, item = str(tmp_path), _prose(50, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    near = _prose(51, 400)
+    once = [(3, _prose(52, 200)), (2, _prose(52, 200)), (None, _prose(52, 200)), (None, _prose(53, 200)),
+            (4, near), (None, near + " end"), (None, "..."), (None, None), (5, _prose(54, 50) + " " + item),
+            (None, _prose(55, 50) + " " + item)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in once * 2],
+                                 "doc_id long, text string, lang string").repartition(3)
+    if from_files:  # the table was loaded twice
+        docs.write.parquet(f"{root}/documents.parquet")
+        docs = spark.read.parquet(f"{root}/documents.parquet")
+    counts = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, root)
+        counts.append(docs.count())
+    assert counts == [16, 6, 5, 3]
+    assert _sorted(docs.select("doc_id", "text")) == sorted([(2, once[0][1]), (None, once[3][1]), (4, near)], key=repr)
