@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docsift.llm.decontamination import contamination_report
 from docsift.llm.exact_dedup import mark_copies
-from docsift.llm.language import UNKNOWN, predict_languages, train
+from docsift.llm.language import predict_languages, train
 from docsift.llm.packing import pack_documents
 from docsift.llm.simhash import near_duplicates
 from docsift.llm.texts import documents
@@ -54,10 +54,13 @@ def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that are in no language: null, empty and letterless texts."""
+    """Drops documents that are in no language: null, empty and letterless texts.
+
+    Others stay, also where no document says its language, so that none could be learnt.
+    """
     rows = with_row_key(docs, ROW)
     return without(rows, predict_languages(texts_by_row(rows), train(docs))
-                   .filter(F.col("lang_pred") == UNKNOWN))
+                   .filter("NOT has_letter"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -114,10 +114,10 @@ def train(labelled: DataFrame) -> LanguageModel:
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every whole text.
+    """doc_id, lang_pred, score (0 to 1) and has_letter of every whole text.
 
     ``und`` with score 0 stands for null, empty and letterless texts, and for all where
-    nothing was learnt.  Ties go to the first language by name.
+    nothing was learnt; has_letter tells these apart.  Ties go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.bits))
 
@@ -125,14 +125,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         trees = LanguageModel(*shared.value)
 
         def step(batch):
-            found = [trees.predict(t) for t in as_bytes(batch.column(1))]
+            texts = as_bytes(batch.column(1))
+            found = [trees.predict(t) for t in texts]
             return {"doc_id": batch.column(0), "lang_pred": [x[0] for x in found],
-                    "score": [x[1] for x in found]}
+                    "score": [x[1] for x in found],
+                    "has_letter": [x[1] > 0 or bool(t) and _has_letter(t) for x, t in zip(found, texts)]}
 
         return step
 
     return map_batches(plain_rows(docs, doc_id=id_col, text=text_col), make,
-                       "doc_id long, lang_pred string, score double")
+                       "doc_id long, lang_pred string, score double, has_letter boolean")
 
 
 def fold_of(doc_id: str, folds: int) -> Column:

@@ -321,3 +321,10 @@ def test_pipeline_judges_repeated_rows_and_rows_without_id(spark, tmp_path, from
         counts.append(docs.count())
     assert counts == [16, 6, 5, 3]
     assert _sorted(docs.select("doc_id", "text")) == sorted([(2, once[0][1]), (None, once[3][1]), (4, near)], key=repr)
+
+
+def test_pipeline_keeps_texts_where_no_language_is_given(spark, docs, tmp_path):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.identify_language(spark, unlabelled, str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == sorted(
+        i for i, t in _all_texts() if any(map(str.isalpha, t or "")))
