@@ -35,8 +35,9 @@ class TextEncoder:
 
     A byte-level tokenizer with the usual split pattern never joins a space with what stands
     before it, so a text is the concatenation of its words, each with the space before it.
-    Texts with other white space after a space, and other kinds of tokenizer, are encoded in
-    one piece.  At most ``keep`` words are remembered; the rest are encoded each time.
+    Texts with other white space after a space or with one of the tokenizer's added tokens, such
+    as <|endoftext|>, and other kinds of tokenizer, are encoded in one piece.  At most ``keep``
+    words are remembered; the rest are encoded each time.
     """
 
     def __init__(self, spec: str, keep: int = 800_000):
@@ -44,8 +45,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(spec)
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
         split = parts.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not parts.get("normalizer")
@@ -64,6 +65,9 @@ class TextEncoder:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return _as_bytes(ids)
 
+    def _has_added(self, text: str) -> bool:
+        return any(t in text for t in self.added)
+
     def _plain_word(self, word: str) -> bytes | None:
         """Ids of a space and ``word``, if it is Latin letters with at most one mark behind them."""
         core, mark = (word, "") if word.isalpha() else (word[:-1], word[-1])
@@ -82,17 +86,18 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encodes words in one call; the only tokens that begin with a space begin a word."""
-        ids = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids
+        joined = " " + " ".join(words)
+        ids = self.tokenizer.encode(joined, add_special_tokens=False).ids
         cuts = [i for i, t in enumerate(ids) if t in self.openers]
-        if len(cuts) == len(words):
+        if len(cuts) == len(words) and not self._has_added(joined):
             self.words |= {w: _as_bytes(ids[a:b]) for w, a, b in
                            zip(words, cuts, [*cuts[1:], len(ids)])}
         else:
             self.words |= {w: self.whole(" " + w) for w in words}
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text``, without special tokens."""
-        if not self.by_word:
+        """The ids that the tokenizer gives ``text``, with no special tokens put around it."""
+        if not self.by_word or self._has_added(text):
             return self.whole(text)
         first, *words = text.split(" ")
         new = set(words).difference(self.words)

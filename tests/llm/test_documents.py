@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from docsift.llm import (decontamination, exact_dedup, language, licenses, packing, repeats, sharding,
@@ -88,7 +89,9 @@ def test_exact_copies(docs, empty):
 
 def test_tokens_match_the_tokenizer_and_files_round_trip(spark, docs, empty, tmp_path):
     encoder = TextEncoder(read_tokenizer(tokenizer_file()), keep=20)
-    whole = {i: encoder.whole(t or "") for i, t in enumerate(TEXTS)}
+    plain = Tokenizer.from_file(tokenizer_file())
+    whole = {i: np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes()
+             for i, t in enumerate(TEXTS)}
     assert {i: encoder.encode(t or "") for i, t in enumerate(TEXTS)} == whole
     token_files.write_token_files(docs, str(tmp_path / "f"), tokenizer_file())
     start, want = 0, []
