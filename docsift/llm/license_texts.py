@@ -1,4 +1,10 @@
-"""Texts of well-known licences and of the one-line notices that name them, by SPDX identifier."""
+"""Texts of well-known licences and of the one-line notices that name them, by SPDX identifier.
+
+Short licences stand here, the others in the folder license_files.
+"""
+
+import re
+from importlib.resources import files
 
 _WARRANTY = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
@@ -70,22 +76,55 @@ purpose with or without fee is hereby granted.
 """ + _ISC_WARRANTY,
     "BSD-2-Clause": _BSD_CLAUSES + _BSD_WARRANTY,
     "BSD-3-Clause": _BSD_CLAUSES + _BSD_THIRD + _BSD_WARRANTY,
+    **{f.name.removesuffix(".txt"): f.read_text(encoding="utf-8")
+       for f in files("docsift.llm").joinpath("license_files").iterdir() if f.name.endswith(".txt")},
 }
 
+# Other forms in which the same licences are published: (pattern, what stands there instead).
+_FORMS = [
+    (r"(?is)\n[^\n]*how to (apply|use) th(e|is|ese) .*", "\n"),
+    (r"(?s)\s*END OF TERMS AND CONDITIONS\s*$", "\n"),
+    (r"(?m)^ *[1-3]\. (?=Redistributions|Neither)", ""),
+    (r"THE COPYRIGHT HOLDER OR", "THE COPYRIGHT OWNER OR"),
+    (r"THE COPYRIGHT HOLDERS AND CONTRIBUTORS(?s:(.*))THE COPYRIGHT (HOLDER|OWNER) OR",
+     r"THE REGENTS AND CONTRIBUTORS\1THE REGENTS OR"),
+    (r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA +02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+]
+
+
+def published_forms(text: str) -> list[str]:
+    """``text`` as it stands and in the other forms in which it is published."""
+    found = {text}
+    for pattern, instead in _FORMS:
+        found |= {re.sub(pattern, instead, t) for t in found}
+    return sorted(found)
+
+
+RESERVED = "all-rights-reserved"
 # Notices that stand alone on a line and name the licence of what surrounds them.
 LICENSE_NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use'),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0"),
+    ("Apache-2.0", "to you under the Apache License, Version 2.0 (the"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public"),
+    # The version stands on another line of these headers.
+    ("GPL", "it under the terms of the GNU General Public License as published by"),
+    ("GPL", "modify it under the terms of the GNU General Public License"),
+    ("LGPL", "it under the terms of the GNU Lesser General Public License as published by"),
+    ("LGPL", "modify it under the terms of the GNU Lesser General Public"),
+    ("AGPL", "it under the terms of the GNU Affero General Public License as published by"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
-    ("all-rights-reserved", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
+    *[(i, f"SPDX-License-Identifier: {i}") for name in LICENSE_TEXTS
+      for i in ([f"{name}-only", f"{name}-or-later", name] if name.startswith(("GPL", "LGPL", "GFDL")) else [name])],
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+from docsift.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS, RESERVED, published_forms
 from docsift.llm.texts import documents, plain_rows
 from docsift.sources.storage import stored
 
@@ -13,20 +13,30 @@ from docsift.sources.storage import stored
 SAME_WORDS = [("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"),
               ("merchantibility", "merchantability"), ("favour", "favor"), ("organisation", "organization"),
               ("acknowledgement", "acknowledgment"), ("per cent", "percent"), ("https", "http")]
-# A line that only says who holds the rights, such as "Copyright (c) 2020 Someone".
-COPYRIGHT_LINES = r"(?im)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)\s*(©|\(c\)|[0-9]|:|by\b)[^\n]*$"
+# Lines that only say who holds the rights, such as "Copyright (c) 2020 Someone", with an "All rights
+# reserved" under them, and lines that are only a licence's title, such as "The MIT License (MIT)".
+_BREAK = r"[^\p{L}\p{N}\n]*"
+_TITLES = (r"(the )?(mit|isc|zlib|(new |modified |simplified )?bsd|bsd[ -][023][ -]clause|bsd zero[ -]clause)"
+           r"( [\"'(\u201C](new|revised|simplified|modified)[^\n]{0,30})? licen[cs]e( \((mit|isc|expat|bsd|0bsd)\))?"
+           r"|(the )?[023][ -]clause bsd licen[cs]e|(the )?unlicense|creative commons legal code|cc0 1\.0 universal"
+           r"|boost software license - version 1\.0 - august 17th, 2003")
+OUTER_LINES = (rf"(?im)^{_BREAK}((copyright|\(c\)|©)\s*(©|\(c\)|[0-9]|:|by\b|[\[{{<])[^\n]*"
+               rf"(\n[^\p{{L}}\p{{N}}]*all rights reserved{_BREAK})?|({_TITLES}){_BREAK})$")
+# The place of the holder's name in BSD licences, once punctuation is gone.
+NAMED = r"neither the names? of .{1,200}? nor the names? of (its|the|their|any|other) contributors"
 
 
 def canonical(text: Column) -> Column:
     """A text in the form in which licences are compared.
 
-    Copyright lines go; case, punctuation, white space and equivalent spellings do not count.
+    Copyright and title lines go; case, punctuation, white space, equivalent spellings and the
+    holder's name do not count.
     """
-    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINES, " "))
+    plain = F.lower(F.regexp_replace(text, OUTER_LINES, " "))
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in SAME_WORDS:
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return plain
+    return F.regexp_replace(plain, NAMED, "neither the holder nor its contributors")
 
 
 def digest(text: Column) -> Column:
@@ -35,7 +45,8 @@ def digest(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licences and notices as rows of license_id and text."""
-    rows = [*LICENSE_TEXTS.items(), *LICENSE_NOTICES]
+    rows = [*((i, form) for i, text in LICENSE_TEXTS.items() for form in published_forms(text)),
+            *LICENSE_NOTICES]
     return spark.createDataFrame(rows, "license_id string, text string")
 
 
@@ -49,7 +60,8 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
 
     Returns for every row doc_id, license_id (of the whole text, or null), notices (sorted
     distinct licences that lines name), n_notices (lines that name one) and licensed.  Null and
-    empty texts have none.  Rows that repeat are reported as often.
+    empty texts have none.  In a document that is a licence, "All rights reserved" belongs to the
+    copyright lines and is no notice.  Rows that repeat are reported as often.
     """
     known = stored(plain_rows(licenses, license_id="license_id", text="text")
                    .filter(F.length(canonical(F.col("text"))) > 0)
@@ -64,10 +76,15 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_col: str = "doc_id",
                     lambda u: F.struct(F.lit(False).alias("whole"), u.alias("unit"))))).alias("u"))
     matched = units.select("row", "doc_id", "u.whole", digest(F.col("u.unit")).alias("digest")).join(
         known, "digest", "left")
+    notice = F.when(~F.col("whole"), F.col("found"))
     by_row = matched.groupBy("row", "doc_id").agg(
         F.max(F.when(F.col("whole"), F.col("found"))).alias("license_id"),
-        F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("found")))).alias("notices"),
-        F.count(F.when(~F.col("whole"), F.col("found"))).alias("n_notices"))
+        F.sort_array(F.collect_set(notice)).alias("notices"),
+        F.count(notice).alias("n_notices"), F.count_if(notice == RESERVED).alias("reserved"))
+    is_license = F.col("license_id").isNotNull() & (F.col("license_id") != RESERVED)
+    by_row = by_row.withColumns({
+        "notices": F.when(is_license, F.array_remove("notices", RESERVED)).otherwise(F.col("notices")),
+        "n_notices": F.col("n_notices") - F.when(is_license, F.col("reserved")).otherwise(0)})
     return by_row.select("doc_id", "license_id", "notices", "n_notices",
                          (F.col("license_id").isNotNull() | (F.col("n_notices") > 0)).alias("licensed"))
 

@@ -245,6 +245,26 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty, licenses.known_licenses(spark)).count() == 0
 
 
+def test_licenses_as_they_are_published(spark):
+    texts, holder = licenses.LICENSE_TEXTS, "Copyright (c) 2020, A. Person\n"
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Company Inc. nor")
+    apache = texts["Apache-2.0"]
+    rows = [("MIT", "MIT License\n\n" + holder + texts["MIT"], []),
+            ("MIT", "The MIT License (MIT)\n\n" + holder + texts["MIT"], []),
+            ("BSD-3-Clause", "BSD 3-Clause License\n\n" + holder + "All rights reserved.\n" + bsd, []),
+            ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 A. Person"), ["Apache-2.0"]),
+            ("Apache-2.0", apache[:apache.index("   APPENDIX")], []),
+            *[(i, texts[i], None) for i in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")],
+            (None, '# Licensed under the Apache License, Version 2.0 (the "License");\n# end', ["Apache-2.0"]),
+            (None, "Some text\n" + holder + "All rights reserved.", ["all-rights-reserved"])]
+    got = {r.doc_id: r for r in licenses.scan_licenses(
+        spark.createDataFrame([(k, t) for k, (_, t, _) in enumerate(rows)], "doc_id long, text string"),
+        licenses.known_licenses(spark)).collect()}
+    assert [got[k].license_id for k in range(len(rows))] == [i for i, _, _ in rows]
+    for k, (_, _, notices) in enumerate(rows):
+        assert notices is None or (got[k].notices, got[k].n_notices) == (notices, len(notices))
+
+
 def test_code_lengths_are_those_of_a_byte_by_byte_model():
     contexts = language._contexts([b"abracadabra abra"])
     n = language.N
