@@ -319,6 +319,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = (shared.join(ranges, ["key", "digest"])
              .select("id", "hash", (F.col("start") + F.col("from")).alias("a"),
                      (F.col("start") + F.col("to") + passage - 1).alias("b"))
+             .distinct()  # rows that repeat have the same spans, and each gets them all
              .groupBy("id", "hash").agg(F.flatten(F.collect_list(F.array("a", "b"))).alias("spans")))
     return _without_spans(known.join(spans, ["id", "hash"], "left").select("doc_id", "text", "spans"))
 

@@ -75,6 +75,14 @@ def test_repeated_passages(docs, empty, index_bytes):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_rows_share_one_list_of_spans(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_without_spans", lambda texts: texts.withColumn("kept", F.lit(None)))
+    rows = repeats.remove_repeats(spark.createDataFrame([(None, _prose(7, 200))] * 6, "doc_id long, text string"))
+    for r in rows.collect():
+        pairs = list(zip(r.spans[::2], r.spans[1::2]))
+        assert pairs and len(pairs) == len(set(pairs))
+
+
 def test_exact_copies(docs, empty):
     groups = defaultdict(list)
     for i, t in _all_texts():
