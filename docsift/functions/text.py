@@ -40,9 +40,11 @@ def tokenize(text: str | Column) -> Column:
     """Lower-cased tokens split at runs of white space; punctuation stays attached.
 
     Null or empty text gives an empty array, so that token counts of empty
-    chunks are 0 rather than null.
+    chunks are 0 rather than null.  Every character is lower-cased by itself: a capital sigma
+    becomes the same letter at the end of a word as elsewhere.
     """
-    return F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(NON_WS + "+"), 0)
+    plain = F.replace(F.coalesce(_col(text), F.lit("")), F.lit("\u03a3"), F.lit("\u03c3"))
+    return F.regexp_extract_all(F.lower(plain), F.lit(NON_WS + "+"), 0)
 
 
 def strip_ws(text: str | Column) -> Column:
@@ -59,4 +61,4 @@ def py_tokenize(text: str | None) -> list[str]:
     """Python form of :func:`tokenize`, for helpers that run inside tasks."""
     if not text:
         return []
-    return PY_TOKEN_RE.findall(text.lower())
+    return PY_TOKEN_RE.findall(text.replace("\u03a3", "\u03c3").lower())

@@ -29,7 +29,10 @@ def keyword_search(lines: DataFrame, keyword: str) -> DataFrame:
 
 
 def column_profile(df: DataFrame, key: str = "filename") -> DataFrame:
-    """Per row and field: the field name, its length and a 349-character preview."""
+    """Per ``key`` and field: the field name, its length and a 349-character preview.
+
+    Rows of one key are copies and count once; they are dropped when only previews are left.
+    """
     cols = df.columns
     long = df.select(F.col(key).alias("_key"), *[F.col(c).cast("string").alias(c) for c in cols])
     long = long.unpivot(["_key"], cols, "field", "value")
@@ -37,14 +40,17 @@ def column_profile(df: DataFrame, key: str = "filename") -> DataFrame:
         F.col("_key").alias(key), "field",
         F.length("value").cast("int").alias("length"),
         F.substring("value", 1, PREVIEW_CHARS).alias("preview"),
-    )
+    ).dropDuplicates([key, "field"])
 
 
 def preview_rows(chunks: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` chunks with the lowest ids, with 200-character snippets (a top-n, no full sort)."""
-    distinct = chunks.dropDuplicates(["chunk_id"])
-    return distinct.orderBy("chunk_id").limit(n).select(
-        "chunk_id", "section", F.substring("chunk_text", 1, SNIPPET_CHARS).alias("snippet"))
+    """The ``n`` chunks with the lowest ids, with 200-character snippets.
+
+    The ids are chosen first; only the chosen chunks' snippets are read and moved.
+    """
+    lowest = chunks.select("chunk_id").distinct().orderBy("chunk_id").limit(n)
+    snippets = chunks.select("chunk_id", "section", F.substring("chunk_text", 1, SNIPPET_CHARS).alias("snippet"))
+    return snippets.join(F.broadcast(lowest), "chunk_id", "left_semi").dropDuplicates(["chunk_id"])
 
 
 def duplicate_chunk_texts(chunks: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -57,9 +63,13 @@ def duplicate_chunk_texts(chunks: DataFrame, keys: tuple[str, ...] = ()) -> Data
     200-character snippet.  Repeated rows of one chunk count once.  Only counts
     and a bounded section set are kept per text, so a line repeated in every
     filing never gathers its ids in one place; the aggregates combine map-side.
+    Texts are told apart by their SHA-256 digests, so no shuffle carries whole texts.
     """
-    distinct = chunks.dropDuplicates(["chunk_id"]).where(F.length("chunk_text") > 0)
-    groups = distinct.groupBy(*keys, "chunk_text").agg(
+    narrow = chunks.where(F.length("chunk_text") > 0).select(
+        "chunk_id", "filename", "cik", "section", *[k for k in keys if k not in ("filename", "cik", "section")],
+        F.sha2("chunk_text", 256).alias("_digest"), F.length("chunk_text").cast("int").alias("text_len"),
+        F.substring("chunk_text", 1, SNIPPET_CHARS).alias("snippet"))
+    groups = narrow.dropDuplicates(["chunk_id"]).groupBy(*keys, "_digest", "text_len", "snippet").agg(
         F.count(F.lit(1)).alias("n_ids"),
         F.countDistinct("filename").alias("n_filings"),
         F.countDistinct("cik").alias("n_companies"),
@@ -67,5 +77,4 @@ def duplicate_chunk_texts(chunks: DataFrame, keys: tuple[str, ...] = ()) -> Data
         F.array_sort(F.collect_set("section")).alias("sections"))
     return groups.where(F.col("n_ids") > 1).select(
         *keys, "first_chunk_id", "n_ids", "n_filings", "n_companies", "sections",
-        F.length("chunk_text").cast("int").alias("text_len"),
-        F.substring("chunk_text", 1, SNIPPET_CHARS).alias("snippet"))
+        "text_len", "snippet")

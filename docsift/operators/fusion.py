@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions.text import norm_text
 from docsift.operators.lexical import top_k_by
-from docsift.sources.tables import distinct_chunks
+from docsift.sources.tables import is_marked_distinct
 
 DEFAULT_WEIGHTS = {"dense": 1.0, "bm25": 1.0}
 RRF_K = 60
@@ -84,16 +84,19 @@ def fetch_context(top: DataFrame, chunks: DataFrame, questions: DataFrame | None
                   scope: Sequence[str] = ()) -> DataFrame:
     """Attach ``section`` and ``chunk_text`` to winning chunk ids (absent ids give no row).
 
+    ``top`` is read once, so the searches behind it run once.  Copies of repeated chunk rows are
+    dropped after the join, where only winners are left.
+
     With a ``scope``, ids are looked up within each question's scope (taken from
     ``questions``), for collections whose ids restart in every filing.
     """
     scope = list(scope)
-    winners = chunks.join(top.select("chunk_id").distinct(), "chunk_id", "left_semi")
-    texts = distinct_chunks(winners, scope).select(*scope, "chunk_id", "section", "chunk_text")
+    texts = chunks.select(*scope, "chunk_id", "section", "chunk_text")
+    winners = top.columns
     if scope:
         top = top.join(questions.select("query_id", *scope), "query_id", "inner")
-        return top.join(texts, [*scope, "chunk_id"], "inner").drop(*scope)
-    return top.join(texts, "chunk_id", "inner")
+    found = top.join(texts, [*scope, "chunk_id"], "inner").drop(*scope)
+    return found if is_marked_distinct(chunks) else found.dropDuplicates(winners)
 
 
 def context_hits(lists: DataFrame, questions: DataFrame, chunks: DataFrame,
@@ -102,10 +105,9 @@ def context_hits(lists: DataFrame, questions: DataFrame, chunks: DataFrame,
 
     ``lists`` has ``(*by, query_id, chunk_id)``; ``questions`` has ``query_id`` and
     ``needle`` (the stripped, lower-cased expected value).  Returns ``(*by, query_id)``
-    for every hit.
+    for every hit.  ``lists`` is read once; repeated chunk rows only repeat a hit.
     """
-    listed = chunks.join(lists.select("chunk_id").distinct(), "chunk_id", "left_semi")
-    texts = distinct_chunks(listed).select("chunk_id", F.lower("chunk_text").alias("_t"))
+    texts = chunks.select("chunk_id", F.lower("chunk_text").alias("_t"))
     joined = (lists.join(questions.select("query_id", "needle"), "query_id", "inner")
               .join(texts, "chunk_id", "inner"))
     return joined.where(F.contains(F.col("_t"), F.col("needle"))).select(*by, "query_id").distinct()
@@ -199,11 +201,12 @@ def section_hit_rate(questions: DataFrame, runs: DataFrame, chunks: DataFrame, k
     """
     eligible = canonical_variable(eligible_questions(questions, runs), kinds)
     best = fused_topk(rank_fusion(runs, weights), 1).select("query_id", "chunk_id")
-    texts = distinct_chunks(chunks).select("chunk_id", "section", F.lower("chunk_text").alias("_t"))
-    joined = eligible.join(best, "query_id", "inner").join(texts, "chunk_id", "inner")
-    hit = F.contains(F.col("_t"), F.col("needle")).cast("long")
+    texts = chunks.select("chunk_id", "section", "chunk_text")
+    hit = F.contains(F.lower("chunk_text"), F.col("needle")).cast("long")
+    joined = (eligible.join(best, "query_id", "inner").join(texts, "chunk_id", "inner")
+              .select("query_id", "variable", "section", hit.alias("_hit")).dropDuplicates(["query_id"]))
     agg = joined.groupBy("variable", "section").agg(F.count(F.lit(1)).alias("questions"),
-                                                     F.sum(hit).alias("hits"))
+                                                     F.sum("_hit").alias("hits"))
     share = F.col("questions") / F.sum("questions").over(Window.partitionBy("variable"))
     items = F.broadcast(sections.select("section", "item", "title"))
     return (agg.join(items, "section", "left")
@@ -227,8 +230,7 @@ def hit_rate_by_depth(questions: DataFrame, runs: DataFrame, chunks: DataFrame,
            .select(F.col("ranker").alias("list"), "query_id", "chunk_id", "rank"))
     fused = fused_topk(rank_fusion(runs, weights), max_depth).select(
         F.lit("fused").alias("list"), "query_id", "chunk_id", "rank")
-    listed = chunks.join(runs.select("chunk_id").distinct(), "chunk_id", "left_semi")
-    texts = distinct_chunks(listed).select("chunk_id", F.lower("chunk_text").alias("_t"))
+    texts = chunks.select("chunk_id", F.lower("chunk_text").alias("_t"))
     hits = (own.unionByName(fused).where(F.col("list").isin(*names))
             .join(eligible.select("query_id", "variable", "needle"), "query_id", "inner")
             .join(texts, "chunk_id", "inner")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from docsift.functions.chunker import split_text, split_text_and_tables
 from docsift.sources.storage import cut_lineage
-from docsift.sources.tables import FILING_KEYS
+from docsift.sources.tables import FILING_KEYS, one_row_per_key
 
 SECTION_PREFIX = "section_"
 
@@ -101,8 +101,8 @@ def table_aware_chunks(long: DataFrame, chunk_size: int = 500, chunk_overlap: in
 
 def filing_chunks(filings: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100) -> DataFrame:
     """Chunks of every non-empty section of each distinct filing (a repeated filing once)."""
-    distinct = filings.dropDuplicates(["filename"])
-    return chunk_sections(nonempty_sections(section_unpivot(distinct)), chunk_size, chunk_overlap)
+    return chunk_sections(nonempty_sections(section_unpivot(one_row_per_key(filings, "filename"))),
+                          chunk_size, chunk_overlap)
 
 
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], value: str, out: str,

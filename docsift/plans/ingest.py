@@ -141,7 +141,7 @@ def _filings(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_filings(df: DataFrame) -> DataFrame:
     """One row per filename; a filing delivered twice arrives as identical rows."""
-    return df.dropDuplicates(["filename"])
+    return tb.one_row_per_key(df, "filename")
 
 
 def filings_scan_job(spark: SparkSession, root: str, years: Sequence[str] | None = None,
@@ -161,8 +161,8 @@ def company_filter_job(spark: SparkSession, root: str, cik: str | None = None) -
 
 
 def section_select_job(spark: SparkSession, root: str,
-                       sections: Sequence[str] | None = ("section_7", "section_99")) -> DataFrame:
-    """Keys and the named section columns that exist (unknown names are skipped)."""
+                       sections: Sequence[str] | None = None) -> DataFrame:
+    """Keys and the named section columns that exist (unknown names are skipped), by default all."""
     return sx.section_select(_filings(spark, root), sections)
 
 
@@ -220,7 +220,7 @@ def keyword_search_job(spark: SparkSession, root: str, section: str = "section_7
 
 def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Name, length and preview of every field of every distinct filing."""
-    return xp.column_profile(_filings(spark, root).dropDuplicates())
+    return xp.column_profile(_filings(spark, root))
 
 
 def preview_rows_job(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from docsift.sources.storage import stored
+
 # Suffixes of the 20 form items of an annual report, in the lexicographic order in
 # which the section columns are stored: 1 10 11 12 13 14 15 1A 1B 2 3 4 5 6 7 7A 8 9 9A 9B.
 SECTION_SUFFIXES = [
@@ -179,6 +181,18 @@ def distinct_chunks(df: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return df.dropDuplicates(["chunk_id", *[c for c in scope if c != "chunk_id"]])
 
 
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with the copies of repeated rows dropped, moving only rows whose key repeats.
+
+    A first pass over the key column alone finds the keys that occur more than once.  They are
+    written first, so that Spark knows how few they are and need not shuffle the others.
+    """
+    repeated = stored(df.groupBy(key).count().where("count > 1").select(key), "repeated_keys")
+    same = df[key].eqNullSafe(repeated[key])
+    return df.join(repeated, same, "left_anti").unionAll(
+        df.join(repeated, same, "left_semi").dropDuplicates([key]))
+
+
 def distinct_answers(df: DataFrame) -> DataFrame:
     """One row per ``answer_id``; redelivered answers are exact copies."""
     return df.dropDuplicates(["answer_id"])

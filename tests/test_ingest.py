@@ -15,6 +15,7 @@ from docsift.operators import validation as va
 from docsift.plans import ingest as ig
 from docsift.sources import collection as col
 from docsift.sources import jsonio
+from docsift.sources import tables as tb
 from tests.conftest import assert_same, sf_dir
 
 
@@ -239,3 +240,31 @@ def test_search_over_an_ingested_collection(spark):
         ranks = sorted(rank for rank, _ in hits_of_q)
         assert ranks == list(range(1, len(ranks) + 1))
         assert len({c for _, c in hits_of_q}) == len(hits_of_q)
+
+
+def test_registered_section_select_returns_all_sections(spark):
+    columns = ig.section_select_job(spark, sf_dir("odd")).columns
+    assert len(columns) == 23 and columns[:3] == ["cik", "filename", "year"]
+
+
+def _shuffled_columns(df):
+    """Columns that travel through exchanges in the executed plan of ``df``."""
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
+    return [line for line in final.splitlines() if "Exchange" in line and "Broadcast" not in line], final
+
+
+def test_unrepeated_filings_are_not_shuffled(spark):
+    rows = [(f"f{i}", "text " * 50) for i in range(40)]
+    table = spark.createDataFrame([*rows, rows[3], rows[3], (None, "x"), (None, "x")], "filename string, section_7 string")
+    kept = tb.one_row_per_key(table, "filename")
+    exchanges, _ = _shuffled_columns(kept)
+    assert len(exchanges) == 1  # only the branch of repeated filings
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([*rows, (None, "x")], key=repr)
+
+
+def test_tokens_are_lower_cased_letter_by_letter(spark):
+    from docsift.functions.text import py_tokenize, tokenize
+    got = spark.createDataFrame([("ΟΔΟΣ ς",)], "t string").select(tokenize("t")).first()[0]
+    assert got == ["οδοσ", "ς"] == py_tokenize("ΟΔΟΣ ς")

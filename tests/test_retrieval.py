@@ -177,7 +177,7 @@ def test_corpus_hybrid_search_with_every_cell_probed_equals_exact(spark):
     root = sf_dir("odd")
     args = (rt.tb.questions(spark, root), rt.tb.query_vectors(spark, root), rt.tb.chunks(spark, root))
     exact = rt.hybrid_search(*args, scope=())
-    approx = rt.hybrid_search(*args, scope=(), dense="approx", dense_options={"cells": 4, "nprobe": 4})
+    approx = rt.hybrid_search(*args, scope=(), dense="approx", dense_options={"nprobe": 1 << 20})
     assert _ranked(approx) == _ranked(exact)
     with pytest.raises(ValueError):
         rt.hybrid_search(*args, dense="approx")
@@ -215,3 +215,9 @@ def test_hit_rate_by_depth_agrees_with_context_hit_rate(spark, sf):
     for points in by_key.values():
         hits = [h for _, h in sorted(points)]
         assert len(hits) == 20 and hits == sorted(hits)
+
+
+def test_searches_run_once_for_winners_and_their_texts(spark):
+    root = sf_dir("odd")
+    plan = rt.hybrid_search_job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInPandas") == 1
