@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -177,6 +178,42 @@ def build_index(chunks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
     return LexicalIndex(post, terms, stats, scope, stemmer)
 
 
+def merge_indexes(parts: Sequence[LexicalIndex]) -> LexicalIndex:
+    """One index over the chunks of several, without reading their texts or rewriting their postings.
+
+    Document frequencies and sizes add up, so scores are those of an index built anew.  A part
+    with negative counts takes chunks away (:func:`negative_index`).
+    """
+    first = parts[0]
+    if len(parts) == 1:
+        return first
+    scope = list(first.scope)
+
+    def together(tables: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, tables)
+
+    tokens = F.round(F.col("avg_dl") * F.col("n_chunks")).cast("long")
+    stats = (together([p.corpus_stats for p in parts]).groupBy(*scope)
+             .agg(F.sum("n_chunks").alias("n_chunks"), F.sum(tokens).alias("_tokens")).where("n_chunks > 0")
+             .select(*scope, "n_chunks", (F.col("_tokens").cast("double") / F.col("n_chunks")).alias("avg_dl")))
+    terms = (together([p.term_stats for p in parts]).groupBy(*scope, "term")
+             .agg(F.sum("df").alias("df")).where("df > 0"))
+    return LexicalIndex(together([p.postings for p in parts]), term_idf(terms, stats, scope), stats,
+                        first.scope, first.stemmer)
+
+
+def negative_index(index: LexicalIndex, removed: DataFrame) -> LexicalIndex:
+    """What to merge with ``index`` so that the ``removed`` chunks (scope, chunk_id, dl) no longer count.
+
+    It holds no postings; the caller leaves those of removed chunks out.
+    """
+    scope = list(index.scope)
+    gone = index.postings.join(removed.select(*scope, "chunk_id"), [*scope, "chunk_id"], "left_semi")
+    terms = gone.groupBy(*scope, "term").agg((-F.count("*")).alias("df")).withColumn("idf", F.lit(0.0))
+    stats = removed.groupBy(*scope).agg((-F.count("*")).alias("n_chunks"), F.avg("dl").alias("avg_dl"))
+    return LexicalIndex(index.postings.limit(0), terms, stats, index.scope, index.stemmer)
+
+
 def question_terms(questions: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
                    stemmer: str | None = "english", text: str = "query") -> DataFrame:
     """One row per question token, repeats included: ``(query_id, *scope, token_pos, term)``."""

@@ -104,6 +104,14 @@ def read_index(spark: SparkSession, path: str, scope=SCOPE, stemmer="english") -
                            spark.read.parquet(f"{path}/corpus_stats"), tuple(scope), stemmer)
 
 
+def index_rows(index: lx.LexicalIndex) -> DataFrame:
+    """One row per chunk and term, with the term's document frequency and its scope's figures."""
+    joined = (index.postings
+              .join(index.term_stats.select(*SCOPE, "term", "df"), [*SCOPE, "term"], "inner")
+              .join(index.corpus_stats, list(SCOPE), "inner"))
+    return joined.select(*SCOPE, "chunk_id", "term", "tf", "dl", "df", "n_chunks", "avg_dl")
+
+
 def index_collection_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build and store the keyword index of the chunk collection; return its postings view.
 
@@ -112,11 +120,7 @@ def index_collection_job(spark: SparkSession, root: str, path: str | None = None
     """
     out = path or scratch_path(spark, "keyword_index")
     write_index(lx.build_index(_chunks(spark, root), SCOPE), out)
-    index = read_index(spark, out)
-    joined = (index.postings
-              .join(index.term_stats.select(*SCOPE, "term", "df"), [*SCOPE, "term"], "inner")
-              .join(index.corpus_stats, list(SCOPE), "inner"))
-    return joined.select(*SCOPE, "chunk_id", "term", "tf", "dl", "df", "n_chunks", "avg_dl")
+    return index_rows(read_index(spark, out))
 
 
 def approx_distinct_terms_job(spark: SparkSession, root: str) -> DataFrame:

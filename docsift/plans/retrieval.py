@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -243,9 +244,13 @@ def section_filtered_search_job(spark: SparkSession, root: str, top_k: int = 5)
 def extract_values(questions: DataFrame, query_vectors: DataFrame, chunks: DataFrame,
                    kinds: DataFrame, model_factory=None, top_k: int = 10,
                    template: str = ex.DEFAULT_TEMPLATE,
-                   max_tokens: int = ex.MAX_PROMPT_TOKENS, scope: Sequence[str] = SCOPE) -> DataFrame:
+                   max_tokens: int = ex.MAX_PROMPT_TOKENS, scope: Sequence[str] = SCOPE,
+                   tokenizer_factory=None) -> DataFrame:
     """One extraction record per question: retrieve, prompt, budget and generate.
 
+    With the model's tokenizer (``tokenizer_factory``), prompts are cut to ``max_tokens`` of its own tokens,
+    otherwise to as many words.
+
     Questions without context still get a record, with an empty context and
     section ``unknown``.
     """
@@ -254,7 +259,12 @@ def extract_values(questions: DataFrame, query_vectors: DataFrame, chunks: DataF
     types = ev.answer_type(questions, kinds)
     base = (questions.select("query_id", "query", "variable", "expected_value")
             .join(concat, "query_id").join(types, "query_id"))
-    prompts = ex.prompt_budget(ex.render_prompt(base, template), "prompt", max_tokens)
+    prompts = ex.render_prompt(base, template)
+    if tokenizer_factory is None:
+        prompts = ex.prompt_budget(prompts, "prompt", max_tokens)
+    else:
+        prompts = ex.model_inputs(prompts, tokenizer_factory, "prompt", max_tokens).withColumnRenamed(
+            "kept_text", "truncated")
     answers = ex.generate_answers(prompts, "truncated", "extracted_value", model_factory)
     return answers.select("query_id", "query", "variable",
                           F.coalesce("expected_value", F.lit("")).alias("expected_value"),
@@ -267,6 +277,26 @@ def extract_values_job(spark: SparkSession, root: str, model_factory=None) -> Da
                           tb.chunks(spark, root), tb.variable_kinds(spark, root), model_factory)
 
 
+def model_inputs_job(spark: SparkSession, root: str, tokenizer_path: str | None = None, out: str | None = None,
+                     template: str = ex.DEFAULT_TEMPLATE, top_k: int = 10,
+                     max_tokens: int = ex.MAX_PROMPT_TOKENS) -> DataFrame:
+    """Every question's prompt in the model's own tokens, written as a table for batch inference.
+
+    ``tokenizer_path`` names a ``tokenizer.json`` file; by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    questions = tb.questions(spark, root)
+    found = hybrid_search(questions, tb.query_vectors(spark, root), tb.chunks(spark, root), top_k)
+    types = ev.answer_type(questions, tb.variable_kinds(spark, root))
+    base = (questions.select("query_id", "query").join(ex.context_concat(found, questions), "query_id")
+            .join(types, "query_id"))
+    inputs = ex.model_inputs(ex.render_prompt(base, template), ex.tokenizer_from_file(path), "prompt", max_tokens)
+    table = out or scratch_path(spark, "model_inputs")
+    (inputs.select("query_id", "prompt", "n_tokens", "input_ids", "kept_text")
+     .write.mode("overwrite").parquet(table))
+    return spark.read.parquet(table)
+
+
 def score_records(records: DataFrame, questions: DataFrame, kinds: DataFrame) -> DataFrame:
     """Extraction records scored against the labels; a question without a label scores 0."""
     labels = questions.select("query_id", "expected_value")
