@@ -304,7 +304,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = cut_lineage(_runs_per_row(known.select("id", "hash", "text"), passage)).select(
         "id", "hash", F.explode(F.arrays_zip("key", "digest", "start", "length", "lead")).alias("r")
     ).select("id", "hash", "r.*")
-    again = runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    # written first: Spark then knows how many they are, and may divide an anchor that is very common
+    again = stored(runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "anchors")
     shared = cut_lineage(runs.join(again, "key", "left_semi"))
     distinct = shared.groupBy("key", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "hash", "start", "length", "lead")).alias("at"))

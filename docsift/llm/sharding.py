@@ -8,19 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.llm.texts import documents, plain_rows
-from docsift.sources.storage import cut_lineage
+from docsift.sources.storage import cut_lineage, stored
 
 FIRST_DIGITS, MORE_DIGITS = 3, 2
 
 
-def content_key(text: str = "text", doc_id: str = "doc_id") -> Column:
-    """Sort key of 32 hex digits: a hash of the text, then one of the id.
+def hash_digits(column: str, salt: int = 1) -> Column:
+    """A hash of ``column`` in 16 hex digits; null has one, too."""
+    return F.lpad(F.hex(F.xxhash64(F.lit(salt), F.col(column))), 16, "0")
 
-    Equal texts are neighbours, and a group of copies larger than a shard can still be cut
-    between two of its documents.
+
+def keys_by_content(rows: DataFrame, shards: int = 16, tolerance: float = 0.001) -> DataFrame:
+    """Turns ``content`` (a hash in hex digits) and doc_id into a sort key that keeps equal texts together.
+
+    Rows of one text share a key, so no boundary falls between them.  Only a group larger than what
+    shards may differ by, ``tolerance`` of a shard, gets keys of its own for every document: kept
+    whole, it would leave the shards uneven.  There are at most ``shards / tolerance`` such groups.
     """
-    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(salt), F.col(c))), 16, "0")
-                      for salt, c in ((1, text), (2, doc_id))])
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    large = stored(rows.groupBy("content").agg(F.sum("size").alias("group_bytes"))
+                   .filter(F.col("group_bytes") > tolerance * total / shards).select("content", F.lit(True).alias("cut")),
+                   "large_groups")
+    key = F.concat("content", F.when(F.col("cut"), hash_digits("doc_id", 2)).otherwise("0" * 16))
+    return rows.join(F.broadcast(large), "content", "left").withColumn("key", key).drop("content", "cut")
 
 
 def find_splitters(rows: DataFrame, pieces: int, tolerance: float = 0.001) -> list[str]:
@@ -103,7 +113,7 @@ def shard_rows(rows: DataFrame, shards: int = 16, tolerance: float = 0.001) -> D
     starts = (placed.groupBy("shard", "piece").count()
               .select("shard", "piece", F.coalesce(F.sum("count").over(before),
                                                    F.lit(0)).alias("start")))
-    order = Window.partitionBy("shard", "piece").orderBy("key")
+    order = Window.partitionBy("shard", "piece").orderBy("key", *[c for c in ("doc_id",) if c in rows.columns])
     return (placed.withColumn("position", F.row_number().over(order) - 1)
             .join(F.broadcast(starts), ["shard", "piece"])
             .withColumn("slot", F.col("start") + F.col("position"))
@@ -119,12 +129,12 @@ def _count_at_or_below(cuts: Column, key: Column) -> Column:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in 16 shards of near equal bytes, copies side by side."""
+    """Every document's place in 16 shards of near equal bytes, copies in one shard where they fit."""
     text = F.col("text").cast("binary")
-    rows = plain_rows(documents(spark, root), doc_id="doc_id", key=content_key(),
+    rows = plain_rows(documents(spark, root), doc_id="doc_id", content=hash_digits("text"),
                       size=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
                       text_crc32=F.crc32(F.coalesce(text, F.lit(b""))))
-    placed = shard_rows(cut_lineage(rows))
+    placed = shard_rows(cut_lineage(keys_by_content(cut_lineage(rows))))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"))

@@ -229,15 +229,17 @@ def test_chains_of_fingerprints_in_full_buckets(spark, bucket, monkeypatch):
 
 
 def test_shards(spark, docs, empty):
-    rows = docs.select("doc_id", sharding.content_key().alias("key"),
-                       (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
+    rows = sharding.keys_by_content(docs.select(
+        "doc_id", sharding.hash_digits("text").alias("content"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")), 4)
     placed = sharding.shard_rows(rows, 4).collect()
     assert sorted(r.doc_id for r in placed) == sorted(i for i, _ in _all_texts())
     for s in {r.shard for r in placed}:
         assert sorted(r.slot for r in placed if r.shard == s) == list(range(sum(r.shard == s for r in placed)))
     assert sharding.shard_rows(rows.limit(0), 4).count() == 0
-    even = spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'same', CAST(id AS STRING)) AS text",
-                                          "1 + id % 7 AS size").withColumn("key", sharding.content_key())
+    even = sharding.keys_by_content(spark.range(20_000).selectExpr(
+        "id AS doc_id", "IF(id % 3 = 0, 'same', CAST(id AS STRING)) AS text", "1 + id % 7 AS size").select(
+        "doc_id", sharding.hash_digits("text").alias("content"), "size"))
     sizes = [r.n for r in sharding.shard_rows(even, 16).groupBy("shard").agg(F.sum("size").alias("n")).collect()]
     assert len(sizes) == 16 and max(sizes) < 1.01 * min(sizes)
 
@@ -359,3 +361,44 @@ def test_pipeline_keeps_texts_where_no_language_is_given(spark, docs, tmp_path):
     left = corpus_pipeline.identify_language(spark, unlabelled, str(tmp_path))
     assert sorted(r.doc_id for r in left.collect()) == sorted(
         i for i, t in _all_texts() if any(map(str.isalpha, t or "")))
+
+
+def test_pipeline_packs_documents_in_the_chosen_languages(spark, tmp_path):
+    # Made-up sentences in two languages; the last two say no language, so the model must tell.
+    words = {"en": "the and with house from river light which under".split(),
+             "de": "der und mit haus aus fluss licht welche unter".split()}
+    def text(lang, i):
+        pick = random.Random(i)
+        return " ".join(pick.choice(words[lang]) for _ in range(60))
+    rows = [(i, text(lang, i), lang) for i, lang in enumerate(["en", "de"] * 10)]
+    rows += [(100, text("en", 100), None), (101, text("de", 101), None), (102, "1 2", "en")]
+    root = str(tmp_path)
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, root, ["de"]).collect()
+    assert {r.doc_id for r in packed} == {*range(1, 20, 2), 101}
+    assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == {*range(20), 100, 101}
+    plain = Tokenizer.from_file(tokenizer_file())
+    for r in packed:
+        ids = plain.encode(dict((i, t) for i, t, _ in rows)[r.doc_id], add_special_tokens=False).ids + [0]
+        assert (r.piece, r.start, r.length) == (0, 0, len(ids))
+        assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_document_shards_keep_equal_texts_together(spark, tmp_path):
+    texts = [_prose(i, 40) for i in range(400)]
+    rows = [(k, t) for k, t in enumerate([*texts, *texts[:200], None, None, *["very common " * 30] * 600])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sharding.document_shards(spark, str(tmp_path)).collect()
+    sizes, groups = Counter(), defaultdict(set)
+    for r in got:
+        text = dict(rows)[r.doc_id] or ""
+        assert (r.size, r.text_crc32, r.law) == (len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes")
+        sizes[r.shard] += r.size
+        groups[text].add(r.shard)
+    assert sorted((r.shard, r.slot) for r in got) == sorted(
+        (s, k) for s, n in Counter(r.shard for r in got).items() for k in range(n))
+    assert len(got) == len(rows) and len(sizes) == 16
+    # made-up texts are large for so few: one more or less in a shard is what whole rows allow
+    assert max(sizes.values()) - min(sizes.values()) <= 4 * max(r.size for r in got)
+    assert len(groups["very common " * 30]) > 1
