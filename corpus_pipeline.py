@@ -8,6 +8,8 @@ An empty table passes through as an empty table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +55,17 @@ def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return without(rows, members.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that are in no language: null, empty and letterless texts.
+def identify_language(spark: SparkSession, docs: DataFrame, root: str,
+                      languages: Sequence[str] | None = None) -> DataFrame:
+    """Keeps documents whose text is in one of ``languages``, by default in any language.
 
-    Others stay, also where no document says its language, so that none could be learnt.
+    Null, empty and letterless texts are in none.  By default others stay, also where no document
+    says its language, so that none could be learnt.
     """
     rows = with_row_key(docs, ROW)
-    return without(rows, predict_languages(texts_by_row(rows), train(docs))
-                   .filter("NOT has_letter"))
+    found = predict_languages(texts_by_row(rows), train(docs))
+    kept = F.col("has_letter") if languages is None else F.col("lang_pred").isin(*languages)
+    return without(rows, found.filter(~kept))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -101,11 +106,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Runs every stage on the documents table; each result is written and read by the next."""
+def run(spark: SparkSession, root: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Runs every stage on the documents table; each result is written and read by the next.
+
+    With ``languages``, only documents in one of them are packed.
+    """
     docs = documents(spark, root)
     for name, stage in STAGES:
         path = scratch_path(spark, f"pipeline/{name.replace(' ', '_')}")
-        stage(spark, docs, root).write.parquet(path)
+        options = {"languages": languages} if stage is identify_language else {}
+        stage(spark, docs, root, **options).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
