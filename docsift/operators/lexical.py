@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from docsift.functions.stemmer import stem
 from docsift.functions.text import tokenize
-from docsift.sources.storage import cut_lineage
+from docsift.sources.storage import cut_lineage, stored
 from docsift.sources.tables import distinct_chunks
 
 K1 = 1.5
@@ -36,6 +36,7 @@ DEFAULT_SCOPE = ("cik", "year")
 # Scores and distances are rounded to this many places before ranking, so that
 # float summation order never decides between equal scores.
 RANK_PLACES = 9
+BLOCK_IDS = 1024  # neighbouring chunk ids in one block of postings
 
 
 @F.pandas_udf(T.StringType())
@@ -151,13 +152,17 @@ def term_idf(df_table: DataFrame, stats: DataFrame, scope: Sequence[str] = DEFAU
 
 @dataclass
 class LexicalIndex:
-    """The three tables of a keyword index over one chunk collection."""
+    """The three tables of a keyword index over one chunk collection.
+
+    A stored index also has its postings in ``blocks`` (:func:`posting_blocks`).
+    """
 
     postings: DataFrame
     term_stats: DataFrame
     corpus_stats: DataFrame
     scope: tuple[str, ...]
     stemmer: str | None
+    blocks: DataFrame | None = None
 
 
 def build_index(chunks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE,
@@ -198,8 +203,35 @@ def merge_indexes(parts: Sequence[LexicalIndex]) -> LexicalIndex:
              .select(*scope, "n_chunks", (F.col("_tokens").cast("double") / F.col("n_chunks")).alias("avg_dl")))
     terms = (together([p.term_stats for p in parts]).groupBy(*scope, "term")
              .agg(F.sum("df").alias("df")).where("df > 0"))
+    blocks = None if any(p.blocks is None for p in parts) else together([p.blocks for p in parts])
     return LexicalIndex(together([p.postings for p in parts]), term_idf(terms, stats, scope), stats,
-                        first.scope, first.stemmer)
+                        first.scope, first.stemmer, blocks)
+
+
+def whole_collection(index: LexicalIndex) -> LexicalIndex:
+    """The same index with an empty scope: one collection of all chunks, whose ids must be unique."""
+    tokens = F.sum(F.round(F.col("avg_dl") * F.col("n_chunks")))
+    stats = index.corpus_stats.agg(F.sum("n_chunks").alias("n_chunks"),
+                                   F.try_divide(tokens, F.sum("n_chunks")).alias("avg_dl"))
+    terms = index.term_stats.groupBy("term").agg(F.sum("df").alias("df"))
+    return LexicalIndex(index.postings.drop(*index.scope), term_idf(terms, stats, ()), stats, (), index.stemmer,
+                        None if index.blocks is None else index.blocks.drop(*index.scope))
+
+
+def posting_blocks(post: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE, size: int = BLOCK_IDS) -> DataFrame:
+    """Postings in blocks: the chunks of ``size`` neighbouring ids that hold a term, in one row.
+
+    ``max_tf`` and ``min_dl`` bound what the term can add to the score of any of them, so a search can
+    pass over a block without reading its ``chunks``.
+    """
+    return (post.groupBy(*scope, "term", F.expr(f"chunk_id div {int(size)}").alias("block"))
+            .agg(F.max("tf").alias("max_tf"), F.min("dl").alias("min_dl"),
+                 F.collect_list(F.struct("chunk_id", "tf", "dl")).alias("chunks")))
+
+
+def postings_of_blocks(blocks: DataFrame, scope: Sequence[str] = DEFAULT_SCOPE) -> DataFrame:
+    """The postings that :func:`posting_blocks` put together."""
+    return blocks.select(*scope, "term", F.inline("chunks")).select(*scope, "chunk_id", "term", "tf", "dl")
 
 
 def negative_index(index: LexicalIndex, removed: DataFrame) -> LexicalIndex:
@@ -330,6 +362,55 @@ def bm25_scores_pruned(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: f
     return _score_candidates(cands, bounds, index, k1, b)
 
 
+def _token_weight(tf: Column, dl: Column, k1: float, b: float) -> Column:
+    """What ``m`` occurrences of a term in the question add to the score of a chunk."""
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.try_divide(dl, F.col("avg_dl")))
+    return F.col("m") * F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)
+
+
+def promising_blocks(bounds: DataFrame, index: LexicalIndex, top_k: int, k1: float = K1,
+                     b: float = B) -> tuple[DataFrame, DataFrame]:
+    """Blocks of ids that may hold a question's best chunks: (those scored first with their scores, the rest).
+
+    The bounds of a question's terms in a block add up to what its chunks can reach.  The chunks of
+    the ``top_k`` highest blocks are scored, and their ``top_k``-th best score is a threshold that
+    rules out most of the others unread.
+    """
+    scope = list(index.scope)
+    heads = index.blocks.select(*scope, "term", "block", "max_tf", "min_dl")
+    most = _token_weight(F.col("max_tf").cast("double"), F.col("min_dl"), k1, b)
+    # a chunk is in one of several blocks with the same number, so the highest of them counts
+    reach = stored(bounds.join(heads, [*scope, "term"], "inner").groupBy("query_id", "term", "block")
+                   .agg(F.max(most).alias("_most")).groupBy("query_id", "block")
+                   .agg(F.sum("_most").alias("reach")), "block_bounds")
+    first = top_k_by(reach, top_k, [F.col("reach").desc(), F.col("block").asc()], rank="_n")
+    first = stored(first.select("query_id", "block"), "first_blocks")
+    scores = stored(_score_blocks(first, bounds, index, k1, b), "first_scores")
+    kth = top_k_by(scores, top_k, [F.col("score").desc()], rank="_n").where(F.col("_n") == top_k)
+    rest = (reach.join(first, ["query_id", "block"], "left_anti")
+            .join(kth.select("query_id", F.col("score").alias("_kth")), "query_id", "left")
+            .where(F.col("reach") >= F.coalesce(F.col("_kth"), F.lit(0.0)) - F.lit(1e-6)))
+    return scores, rest.select("query_id", "block")
+
+
+def _score_blocks(wanted: DataFrame, bounds: DataFrame, index: LexicalIndex, k1: float, b: float) -> DataFrame:
+    """BM25 of the chunks in the ``wanted`` blocks (query_id, block) that hold a term of the question."""
+    scope = list(index.scope)
+    hits = (wanted.join(bounds, "query_id", "inner")
+            .join(index.blocks.select(*scope, "term", "block", "chunks"), [*scope, "term", "block"], "inner")
+            .select("query_id", "m", "idf", "avg_dl", F.inline("chunks")))
+    return hits.groupBy("query_id", "chunk_id").agg(
+        F.sum(_token_weight(F.col("tf").cast("double"), F.col("dl"), k1, b)).alias("score"))
+
+
+def bm25_scores_by_block(qterms: DataFrame, index: LexicalIndex, top_k: int, k1: float = K1,
+                         b: float = B) -> DataFrame:
+    """Exact scores of every chunk that can reach a question's top ``top_k``, from a stored index."""
+    bounds = cut_lineage(_question_term_bounds(qterms, index, k1))
+    scores, rest = promising_blocks(bounds, index, top_k, k1, b)
+    return scores.unionByName(_score_blocks(rest, bounds, index, k1, b))
+
+
 def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_k: int = 10,
               k1: float = K1, b: float = B, text: str = "query", prune: bool = False) -> DataFrame:
     """Each question's ``top_k`` chunks of its scope by BM25, filled with zero-score chunks.
@@ -339,14 +420,16 @@ def bm25_topk(questions: DataFrame, chunks: DataFrame, index: LexicalIndex, top_
     score 0.  Only the matches' own top ``top_k`` and ``top_k`` fill candidates per
     question take part in the final ranking, which equals ranking every chunk.
 
-    With ``prune`` the matches come from :func:`bm25_scores_pruned`, otherwise
-    from the single join of :func:`bm25_scores`; both give the same ranking.
+    With ``prune`` the matches come from :func:`bm25_scores_by_block` if the index is a stored one
+    and from :func:`bm25_scores_pruned` if not, otherwise from the single join of
+    :func:`bm25_scores`; all give the same ranking.
     Prune corpus-wide searches, where common words meet most chunks; within one
     filing the single join is short.
     """
     scope = list(index.scope)
     qterms = question_terms(questions, scope, index.stemmer, text)
-    scores = bm25_scores_pruned(qterms, index, top_k, k1, b) if prune else bm25_scores(qterms, index, k1, b)
+    pruned = bm25_scores_pruned if index.blocks is None else bm25_scores_by_block
+    scores = pruned(qterms, index, top_k, k1, b) if prune else bm25_scores(qterms, index, k1, b)
     order = [F.round("score", RANK_PLACES).desc(), F.col("chunk_id").asc()]
     matched = top_k_by(scores, top_k, order).drop("rank")
     fill = first_chunks(chunks, top_k, scope)

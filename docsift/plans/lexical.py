@@ -92,16 +92,18 @@ def corpus_bm25_search_job(spark: SparkSession, root: str, top_k: int = 10) -> D
 
 
 def write_index(index: lx.LexicalIndex, path: str) -> None:
-    """Store the three index tables under ``path``, replacing an earlier index there."""
-    index.postings.write.mode("overwrite").parquet(f"{path}/postings")
+    """Store the index under ``path``, its postings in blocks, replacing an earlier index there."""
+    blocks = lx.posting_blocks(index.postings, index.scope)
+    blocks.write.mode("overwrite").parquet(f"{path}/blocks")
     index.term_stats.write.mode("overwrite").parquet(f"{path}/term_stats")
     index.corpus_stats.write.mode("overwrite").parquet(f"{path}/corpus_stats")
 
 
 def read_index(spark: SparkSession, path: str, scope=SCOPE, stemmer="english") -> lx.LexicalIndex:
-    return lx.LexicalIndex(spark.read.parquet(f"{path}/postings"),
+    blocks = spark.read.parquet(f"{path}/blocks")
+    return lx.LexicalIndex(lx.postings_of_blocks(blocks, scope),
                            spark.read.parquet(f"{path}/term_stats"),
-                           spark.read.parquet(f"{path}/corpus_stats"), tuple(scope), stemmer)
+                           spark.read.parquet(f"{path}/corpus_stats"), tuple(scope), stemmer, blocks)
 
 
 def index_rows(index: lx.LexicalIndex) -> DataFrame:
