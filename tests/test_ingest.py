@@ -165,6 +165,11 @@ def test_json_and_collection_roundtrips(spark):
     smaller = src.where(F.col("chunk_id") % 2 == 0)
     col.replace_collection(smaller, store, "filing_chunks")
     assert col.open_collection(spark, store, "filing_chunks").count() == smaller.dropDuplicates(["chunk_id"]).count()
+    # a load that stops midway leaves the collection as it was
+    broken = smaller.withColumn("chunk_text", F.concat("chunk_text", (1 / (F.col("chunk_id") * 0)).cast("string")))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        col.replace_collection(broken, store, "filing_chunks")
+    assert col.open_collection(spark, store, "filing_chunks").count() == smaller.dropDuplicates(["chunk_id"]).count()
     with pytest.raises(FileNotFoundError):
         col.open_collection(spark, store, "never_written")
 
