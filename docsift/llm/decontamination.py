@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docsift.llm.texts import as_bytes, documents, map_batches, plain_rows
+from docsift.sources.storage import stored
 from docsift.sources.tables import table_path
 
 WINDOW = 10
@@ -16,6 +20,7 @@ BLOCK_BYTES = 16 << 20
 # words, so whole characters outside ASCII do.
 WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or b >= 0x61 and b <= 0x7A
               or b >= 0x80 else 0x20 for b in range(256))
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -94,51 +99,61 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     item of one to nine words is one passage; an item without words or with null text has none.
     An item without an id marks words but is not listed.  Null text has no words.
 
-    Items are a stated set of queries: their passages go to the executors in blocks of 16 MB,
-    and every document is searched for each block in turn, in the one pass over the table.
+    Items are a stated set of queries: their passages go to the executors in blocks of 16 MB.  Each
+    block's search ends in a written table of the texts it hit before the next one starts, so memory
+    does not grow with the number of items.
 
     Returns doc_id, n_words, hits (starts and ends of word runs, alternating), item_ids (sorted).
     """
-    found = plain_rows(docs, doc_id=id_col, text=text_col)
-    schema = "doc_id long, text string, n_words long, hits array<long>, item_ids array<string>"
-    first = True
-    for patterns in _pattern_blocks(plain_rows(items, item_id=item_col, text=item_text)):
-        found = map_batches(found, _search(patterns, first), schema)
-        first = False
-    return found.select("doc_id", "n_words", "hits", "item_ids")
+    rows = plain_rows(docs, doc_id=id_col, text=text_col)
+    blocks = _pattern_blocks(plain_rows(items, item_id=item_col, text=item_text))
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _search(rows, first, "doc_id long")
+    texts = rows.select(F.md5("text").alias("text_key"), "text")
+    hit = [stored(_search(texts, block, "text_key string").where("size(hits) > 0").drop("n_words")
+                  .dropDuplicates(["text_key"]), "benchmark_hits") for block in chain([first, second], blocks)]
+    merged = map_batches(reduce(DataFrame.unionAll, hit).groupBy("text_key").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"),  # one row a block
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")),
+        lambda _part: lambda batch: {"text_key": batch.column(0), "item_ids": batch.column(2), "hits": [
+            _merge([*zip(h[::2], h[1::2])]) for h in batch.column(1).to_pylist()]},
+        "text_key string, hits array<long>, item_ids array<string>")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return (rows.select("doc_id", F.md5("text").alias("text_key"), n_words.alias("n_words"))
+            .join(merged, "text_key", "left")
+            .select("doc_id", "n_words", F.coalesce("hits", F.array().cast("array<long>")).alias("hits"),
+                    F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
+
+
+def _search(rows: DataFrame, patterns: list[tuple[bytes, list[str]]], key: str) -> DataFrame:
+    """Searches the text of every row; ``key`` is its first column, with its type."""
+    name = key.split()[0]
 
-
-def _search(patterns: list[tuple[bytes, list[str]]], first: bool):
     def make(_part: int):
         search = WuManber({p: i for i, (p, _) in enumerate(patterns)})
 
         def step(batch):
-            texts = as_bytes(batch.column(1))
-            out = {"doc_id": batch.column(0), "text": batch.column(1), "n_words": [], "hits": [],
-                   "item_ids": []}
-            before = ([[]] * len(texts), [[]] * len(texts)) if first else (
-                batch.column(3).to_pylist(), batch.column(4).to_pylist())
-            for text, spans, items in zip(texts, *before):
+            out = {name: batch.column(0), "n_words": [], "hits": [], "item_ids": []}
+            for text in as_bytes(batch.column(1)):
                 words = words_of(text)
                 flat = b" " + b" ".join(words) + b" "
                 hits = list(search.find(flat)) if words else []
+                spans: list[int] = []
                 if hits:
                     gaps = np.flatnonzero(np.frombuffer(flat, np.uint8) == 32)
-                    runs = np.searchsorted(gaps, [(a, b - 1) for a, b, _ in hits]).tolist()
-                    spans = _merge([*zip(spans[::2], spans[1::2]), *map(tuple, runs)])
-                    items = sorted({*items, *(i for w in {w for _, _, w in hits}
-                                              for i in patterns[w][1])})
+                    spans = _merge(map(tuple, np.searchsorted(gaps, [(a, b - 1) for a, b, _ in hits]).tolist()))
                 out["n_words"].append(len(words))
                 out["hits"].append(spans)
-                out["item_ids"].append(items)
+                out["item_ids"].append(sorted({i for w in {w for _, _, w in hits} for i in patterns[w][1]}))
             return out
 
         return step
 
-    return make
+    return map_batches(rows, make, f"{key}, n_words long, hits array<long>, item_ids array<string>")
 
 
-def _merge(runs: list[tuple[int, int]]) -> list[int]:
+def _merge(runs: Iterable[tuple[int, int]]) -> list[int]:
     merged: list[int] = []
     for a, b in sorted(runs):
         if merged and a <= merged[-1]:

@@ -276,7 +276,7 @@ def test_licenses_as_they_are_published(spark):
 
 
 def test_code_lengths_are_those_of_a_byte_by_byte_model():
-    contexts = language._contexts([b"abracadabra abra"])
+    contexts = language._contexts(language._symbols([b"abracadabra abra"]))
     n = language.N
     counts = np.zeros((n,) * 3)
     np.add.at(counts, (contexts // n // n, contexts // n % n, contexts % n), 1)
@@ -305,6 +305,54 @@ def test_languages(spark, docs, empty):
     assert language.predict_languages(docs, language.train(empty)).filter("lang_pred <> 'und'").count() == 0
 
 
+def _bits_byte_by_byte(counts, short, text):
+    """PPM over the bytes of one text, with ``counts`` of what follows each longer context."""
+    s, total = language._symbols([text]).tolist(), 0.0
+    for i in range(2, len(s)):
+        p = 2.0 ** -float(short[(s[i - 2] * language.N + s[i - 1]) * language.N + s[i]])
+        for depth in range(3, 6) if s[i - 1] >= 27 else ():
+            seen = counts[_word_context(s, i, depth)]
+            if seen:
+                whole = seen.total() + len(seen)
+                p = seen[s[i]] / whole if seen[s[i]] else len(seen) / whole * p
+        total -= np.log2(p)
+    return total
+
+
+def _word_context(s, i, depth):
+    before = [s[k] if k > 0 else 0 for k in range(i - 1, i - 1 - depth, -1)]
+    end = before.index(0) if 0 in before else depth
+    return (*before[:end], *[0] * (depth - end))
+
+
+def test_related_languages_in_a_script_of_three_bytes_a_character(spark, monkeypatch):
+    # Made-up sentences of common Hindi and Marathi words; many words and all letters are shared.
+    words = {"hi": "यह एक घर है और मैं पानी पीता हूँ वह किताब पढ़ती हम बाजार जाते हैं नहीं था".split(),
+             "mr": "हे एक घर आहे आणि मी पाणी पितो ती पुस्तक वाचते आम्ही बाजार जातो नाही होता".split()}
+
+    def text(lang, i, n):
+        pick = random.Random(f"{lang}{i}")
+        return " ".join(pick.choice(words[lang]) for _ in range(n))
+
+    rows = [(text(lang, i, 30), lang) for i in range(40) for lang in words]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string").repartition(3))
+    odd = [text(lang, i, 4) for i in range(100, 150) for lang in words]
+    assert np.mean([model.predict(t.encode())[0] == lang for t, lang in zip(odd, list(words) * 50)]) > 0.95
+    for k, lang in enumerate(model.languages):
+        counts = defaultdict(Counter)
+        for t in (t for t, own in rows if own == lang):
+            s = language._symbols([t.encode()]).tolist()
+            for i in range(3, len(s)):
+                for depth in range(3, 6) if s[i - 1] >= 27 else ():
+                    counts[_word_context(s, i, depth)][s[i]] += 1
+        for t in [*odd[:6], "été 12 日本 घर", "घ"]:
+            want = _bits_byte_by_byte(counts, model.bits[:, k], t.encode())
+            assert model.code_lengths(t.encode())[k] == pytest.approx(want, rel=1e-6)
+    whole = model.code_lengths(" ".join(odd).encode())
+    monkeypatch.setattr(language, "BLOCK", 100)
+    assert model.code_lengths(" ".join(odd).encode()) == pytest.approx(whole)
+
+
 def test_toxicity_ignores_which_group_is_named(spark, empty):
     # Made-up sentences; the insults all name one group, so a plain classifier would learn the group.
     pick = random.Random(1)
