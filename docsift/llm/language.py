@@ -190,7 +190,7 @@ def train(labelled: DataFrame) -> LanguageModel:
         seen = np.zeros(N ** (DEPTH + 1))
         seen[mine["context"].to_numpy()] = mine["n"].to_numpy()
         bits[:, i] = code_lengths(seen.reshape((N,) * (DEPTH + 1))).ravel()
-    levels = {key: LongerContexts(key[1], own["context"].to_numpy(), own["n"].to_numpy())
+    levels = {key: LongerContexts(int(key[1]), own["context"].to_numpy(), own["n"].to_numpy())
               for key, own in deep.groupby(["lang", "depth"])}
     return LanguageModel(languages, bits, [[levels[lang, d] for d in range(DEPTH + 1, LONGEST + 1) if (lang, d) in levels]
                                            for lang in languages])
