@@ -273,3 +273,14 @@ def test_tokens_are_lower_cased_letter_by_letter(spark):
     from docsift.functions.text import py_tokenize, tokenize
     got = spark.createDataFrame([("ΟΔΟΣ ς",)], "t string").select(tokenize("t")).first()[0]
     assert got == ["οδοσ", "ς"] == py_tokenize("ΟΔΟΣ ς")
+
+
+def test_json_arrays_longer_than_a_batch(spark, tmp_path):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        rows = spark.range(10).selectExpr("id", "concat('line\\n', id) AS t").repartition(2, F.col("id") < 7)
+        jsonio.write_json_array(rows, f"{tmp_path}/a")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    back = jsonio.read_json(spark, f"{tmp_path}/a", rows.schema, "array")
+    assert sorted(map(tuple, back.collect())) == [(i, f"line\n{i}") for i in range(10)]
