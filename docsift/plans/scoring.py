@@ -260,6 +260,13 @@ def score_report_job(spark: SparkSession, root: str, path: str | None = None) ->
     return jsonio.read_report(spark, out)
 
 
+def score_report_files_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write every run's report as JSON files of any length and read their scores back."""
+    out = path or scratch_path(spark, "score_report_files")
+    jsonio.write_report_files(_scored(spark, root), out)
+    return jsonio.read_report_files(spark, out)
+
+
 def accuracy_rollup_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Full matches per variable and in total, optionally for one run."""
     scored = _scored(spark, root)
