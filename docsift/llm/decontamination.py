@@ -103,6 +103,8 @@ def find_benchmark_words(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     block's search ends in a written table of the texts it hit before the next one starts, so memory
     does not grow with the number of items.
 
+    Rows that repeat are judged one by one and give a row each; an empty table gives an empty result.
+
     Returns doc_id, n_words, hits (starts and ends of word runs, alternating), item_ids (sorted).
     """
     rows = plain_rows(docs, doc_id=id_col, text=text_col)

@@ -202,6 +202,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     ``und`` with score 0 stands for null, empty and letterless texts, and for all where
     nothing was learnt; has_letter tells these apart.  Ties go to the first language by name.
+    Rows that repeat are judged as often; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.bits, model.longer))
 

@@ -92,8 +92,8 @@ def shard_rows(rows: DataFrame, shards: int = 16, tolerance: float = 0.001) -> D
     ``rows`` has columns key (string), size (bytes) and any others.  Rows are ordered by key
     across shards; each shard holds the same number of bytes within ``tolerance``, or as near
     as whole rows allow.  Every shard is cut into pieces of its own for the one exchange, so a
-    task's share does not grow with the shard.  Rows with equal keys keep together.
-    An empty table gives an empty result.
+    task's share does not grow with the shard.  Rows with equal keys keep together,
+    and rows that repeat have a slot each.  An empty table gives an empty result.
     """
     spark = rows.sparkSession
     per_shard = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)

@@ -231,7 +231,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable
     through links, its own included.  Null and empty texts have fingerprint 0 and link like any
-    other; a null id joins its group but never names it unless the group has no other.
+    other; a null id joins its group but never names it unless the group has no other.  Rows that repeat give a row each; an empty table
+    gives an empty result.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle))
     groups = connected_components(link_fingerprints(prints, radius))

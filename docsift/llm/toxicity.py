@@ -177,7 +177,8 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1, higher for likelier toxic) of every whole text.
 
-    Null and empty texts get the score of a text without evidence.
+    Null and empty texts get the score of a text without evidence.  Rows that repeat are scored as
+    often; an empty table gives an empty result.
     """
     parts = (model.features, model.weights, model.bias)
 

@@ -150,6 +150,52 @@ def test_two_pieces_replace_the_smallest_where_they_fill_the_gap():
     assert [sorted(p) for p, _ in plan] == [[14, 25, 60], [30]]
 
 
+def _filled_one_by_one(pieces, capacity):
+    """Sequences filled piece by piece from a plain list, by the rule that the histogram works with."""
+    left, out = sorted(pieces, reverse=True), []
+    while left:
+        taken = []
+        for n in list(left):
+            if sum(taken) + n <= capacity:
+                taken.append(n)
+                left.remove(n)
+        room = capacity - sum(taken) + taken[-1]
+        pairs = [(a, b) for i, a in enumerate(left) for b in left[i + 1:] if taken[-1] < a + b <= room]
+        if sum(taken) < capacity and pairs:
+            best = max(pairs, key=lambda p: (sum(p), -min(p)))
+            left = sorted([*left, taken.pop()], reverse=True)
+            for n in best:
+                left.remove(n)
+                taken.append(n)
+        out.append(sorted(taken))
+    return out
+
+
+def _fewest_sequences(pieces, capacity):
+    """The least possible number of sequences, from all ways to fill one after the other."""
+    best = {0: (1, 0)}  # pieces used so far, as bits: sequences begun, and what the last one holds
+    for used in range(1 << len(pieces)):
+        count, full = best[used]
+        for i, n in enumerate(pieces):
+            if not used >> i & 1:
+                after = (count, full + n) if full + n <= capacity else (count + 1, n)
+                best[used | 1 << i] = min(best.get(used | 1 << i, after), after)
+    return best[(1 << len(pieces)) - 1][0]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_sequences_are_those_filled_one_by_one_and_nearly_the_fewest(seed):
+    pick = random.Random(seed)
+    pieces = [pick.randint(1, 20) for _ in range(pick.choice([1, 5, 9]))]
+    plan = packing.plan_sequences(Counter(pieces), 20)
+    got = sorted(sorted(taken) for taken, times in plan for _ in range(times))
+    assert got == sorted(_filled_one_by_one(pieces, 20))
+    assert len(got) <= _fewest_sequences(pieces, 20) + 1
+    many = [pick.randint(1, 20) for _ in range(300)]
+    assert sorted(sorted(t) for t, times in packing.plan_sequences(Counter(many), 20) for _ in range(times)) == sorted(
+        _filled_one_by_one(many, 20))
+
+
 def test_benchmark_passages(spark, docs, empty):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", PASSAGE.lower())
     items = spark.createDataFrame([(1, " ".join(words[20:45]).upper().replace("É", "é")), (2, "OK étude"),
@@ -255,6 +301,16 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty, licenses.known_licenses(spark)).count() == 0
 
 
+def test_licenses_of_odd_rows(spark, docs):
+    mit = licenses.LICENSE_TEXTS["MIT"]
+    long = "filler words\n" * LONG_WORDS + "Released under the MIT License.\n"
+    more = spark.createDataFrame([("e", i, t, None, None, "k", 1) for i, t in ((50, mit), (50, mit), (51, long))], SCHEMA)
+    got = [(r.doc_id, r.license_id, r.notices) for r in licenses.scan_licenses(
+        docs.union(more), licenses.known_licenses(spark)).collect()]
+    assert sorted(got, key=repr) == sorted(
+        [(i, None, []) for i, _ in _all_texts()] + [(50, "MIT", [])] * 2 + [(51, None, ["MIT"])], key=repr)
+
+
 def test_licenses_as_they_are_published(spark):
     texts, holder = licenses.LICENSE_TEXTS, "Copyright (c) 2020, A. Person\n"
     bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Company Inc. nor")
@@ -367,6 +423,24 @@ def test_toxicity_ignores_which_group_is_named(spark, empty):
     assert untaught.score(b"any text") == 0.5
 
 
+def test_toxicity_of_odd_rows(spark, docs, empty):
+    # Made-up insults, one at the end of a very long text.
+    rows = [("e", 100 + i, f"{_prose(i, 12)} {'you are stupid' if i % 2 else 'you are here'}", None, None, "k", 1)
+            for i in range(80)]
+    taught = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.train(docs.union(taught), taught.selectExpr("doc_id", "int(doc_id % 2) AS label", "'x' AS text"))
+    long = spark.createDataFrame([("e", 99, _prose(5, LONG_WORDS) + " you are stupid", None, None, "k", 1)], SCHEMA)
+    got = toxicity.score_texts(docs.union(long), model).collect()
+    assert sorted(r.doc_id for r in got) == sorted([*[i for i, _ in _all_texts()], 99])
+    for r in got:
+        text = long.first().text if r.doc_id == 99 else TEXTS[r.doc_id]
+        found = set(toxicity.grams(toxicity.flat_words((text or "").encode())).tolist())
+        z = model.bias + sum(w for f, w in zip(model.features.tolist(), model.weights) if f in found)
+        assert r.score == pytest.approx(1 / (1 + np.exp(-z)), abs=1e-6)
+        assert (r.score >= 0.5) == (r.doc_id == 99)
+    assert toxicity.score_texts(empty, model).count() == 0
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, empty, tmp_path):
     root = str(tmp_path)
     item = " ".join(re.findall(r"\w+", _prose(4, 40)))
