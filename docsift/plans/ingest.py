@@ -286,12 +286,11 @@ def filings_validation_job(spark: SparkSession, root: str, out: str | None = Non
     """Accept or quarantine every raw filing row.
 
     One write stores whole rows as two tables, ``accepted=true`` and ``accepted=false`` under
-    ``out``; the second holds the reasons.
+    ``out``, a new folder; the second holds the reasons.
     """
     checked = va.filings_validation(_filings(spark, root))
     base = out or scratch_path(spark, "filings_validation")
-    (checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("accepted").parquet(base))
+    checked.write.partitionBy("accepted").parquet(base)
     return (spark.read.schema(checked.schema).parquet(base)
             .select("cik", "filename", "year", "accepted", "reason"))
 
@@ -310,8 +309,8 @@ def variable_section_registry_job(spark: SparkSession, root: str, out: str | Non
         tb.read_table(spark, root, "form_sections")))
     base = out or scratch_path(spark, "section_registry")
     (checked.where("valid").select("variable", "section").distinct()
-     .write.mode("overwrite").parquet(f"{base}/registry"))
-    checked.where("NOT valid").write.mode("overwrite").parquet(f"{base}/quarantine")
+     .write.parquet(f"{base}/registry"))
+    checked.where("NOT valid").write.parquet(f"{base}/quarantine")
     return checked
 
 
@@ -324,7 +323,7 @@ def ground_truth_validation_job(spark: SparkSession, root: str, out: str | None
     """Check labelled questions and store the invalid ones in a quarantine table."""
     checked = va.ground_truth_validation(tb.questions(spark, root), tb.variable_kinds(spark, root))
     base = out or scratch_path(spark, "ground_truth_validation")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine")
+    checked.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
     return checked.select("query_id", "valid", "reason")
 
 
@@ -332,7 +331,7 @@ def extraction_record_job(spark: SparkSession, root: str, out: str | None = None
     """Validate logged extraction records and quarantine incomplete ones."""
     checked = va.extraction_record(tb.answers(spark, root))
     base = out or scratch_path(spark, "extraction_record")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine")
+    checked.where(~F.col("valid")).write.parquet(f"{base}/quarantine")
     return checked
 
 

@@ -293,7 +293,7 @@ def model_inputs_job(spark: SparkSession, root: str, tokenizer_path: str | None
     inputs = ex.model_inputs(ex.render_prompt(base, template), ex.tokenizer_from_file(path), "prompt", max_tokens)
     table = out or scratch_path(spark, "model_inputs")
     (inputs.select("query_id", "prompt", "n_tokens", "input_ids", "kept_text")
-     .write.mode("overwrite").parquet(table))
+     .write.parquet(table))
     return spark.read.parquet(table)
 
 
@@ -329,7 +329,7 @@ def evaluation_report_job(spark: SparkSession, root: str, out: str | None = None
     vectors = dn.embed(questions, "query", encoder_factory=encoder_factory).select("query_id", "embedding")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.parquet(f"{base}/{name}")
         return spark.read.schema(df.schema).parquet(f"{base}/{name}")
 
     records = keep(extract_values(questions, vectors, chunks, kinds, model_factory, top_k, template), "records")

@@ -134,8 +134,8 @@ def test_ingest_writes_partitioned_collection(spark):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_filings_validation(spark, sf, tmp_path):
     root = sf_dir(sf)
-    assert_same(ig.filings_validation_job(spark, root, str(tmp_path)), root, ig.FILINGS_VALIDATION_SQL)
-    accepted = spark.read.parquet(f"{tmp_path}/accepted=true")
+    assert_same(ig.filings_validation_job(spark, root, str(tmp_path / "checked")), root, ig.FILINGS_VALIDATION_SQL)
+    accepted = spark.read.parquet(f"{tmp_path}/checked/accepted=true")
     assert accepted.where("reason IS NOT NULL").count() == 0 and "section_7" in accepted.columns
 
 
