@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from docsift.operators import dense as dn
+from docsift.operators.blocks import kth_smallest_bound, with_blocks
 from docsift.plans import dense as pdn
 from tests.conftest import sf_dir
 
@@ -135,3 +139,18 @@ def test_approx_knn_recall_on_held_out_questions(spark):
     recall = np.mean([len({r[1] for r in approx.get(q, [])} & {r[1] for r in exact[q]}) / len(exact[q])
                       for q in exact])
     assert recall >= 0.9
+
+
+def test_corpus_search_moves_each_vector_once_per_large_block(spark):
+    blocks = inspect.signature(dn.exact_knn).parameters
+    q = spark.range(3000).select(F.col("id").alias("query_id"), F.lit(0).alias("all"))
+    c = spark.range(9000).select(F.col("id").alias("chunk_id"), F.lit(0).alias("all"))
+    q, c = with_blocks(q, c, ["all"], blocks["chunk_block"].default, blocks["query_block"].default)
+    assert (q.count(), c.count()) == (3000, 9000)
+
+
+def test_bound_of_the_smallest_entries():
+    values = np.random.default_rng(5).integers(0, 1000, (20, 1000)).astype(float)
+    for k in (1, 10, 40, 1000):
+        bound = kth_smallest_bound(values, k)
+        assert (bound >= np.sort(values, axis=1)[:, k - 1]).all() and (bound <= values.max(axis=1)).all()
