@@ -7,6 +7,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from docsift.functions.stemmer import stem
 from docsift.functions.text import py_tokenize
@@ -175,3 +176,17 @@ def test_corpus_stats_of_an_empty_corpus(spark):
         post = lx.postings(empty, scope)
         got = [tuple(r) for r in lx.corpus_stats_of_postings(post, empty, scope).collect()]
         assert got == [tuple(r) for r in lx.corpus_stats(empty, scope).collect()]
+
+
+def test_corpus_search_keeps_only_the_best_of_each_block(spark):
+    # made-up texts: one word is in every chunk, so every question meets all of them
+    chunks = _chunks(spark, ["common " * (1 + i % 7) + f"w{i % 13}" for i in range(300)])
+    questions = spark.createDataFrame([(q, f"common w{q} w{q} unknown") for q in range(20)], "query_id long, query string")
+    index = lx.build_index(chunks, ())
+    qterms = lx.question_terms(questions, ())
+    assert lx.bm25_best_scores(qterms, index, 5).count() == 20 * 5
+    small = lx.bm25_best_scores(qterms, index, 5, posting_block=100, term_block=9)
+    order = [F.round("score", 9).desc(), F.col("chunk_id").asc()]
+    want = lx.top_k_by(lx.bm25_scores(qterms, index), 5, order)
+    rows = lambda df: sorted((r.query_id, r.rank, r.chunk_id, round(r.score, 9)) for r in df.collect())
+    assert rows(lx.top_k_by(small, 5, order)) == rows(want)
