@@ -154,3 +154,13 @@ def test_bound_of_the_smallest_entries():
     for k in (1, 10, 40, 1000):
         bound = kth_smallest_bound(values, k)
         assert (bound >= np.sort(values, axis=1)[:, k - 1]).all() and (bound <= values.max(axis=1)).all()
+
+
+def test_encoder_gets_few_texts_at_a_time(spark):
+    class Counting:
+        def encode(self, texts):
+            return np.full((len(texts), 2), len(texts), dtype=np.float32)
+
+    rows = spark.range(0, 5000, 1, 1).select("id", F.when(F.col("id") % 7 > 0, F.lit("text")).alias("t"))
+    got = dn.embed(rows, "t", encoder_factory=Counting).select("id", F.col("embedding")[0].alias("n")).collect()
+    assert [r.id for r in got] == list(range(5000)) and max(r.n for r in got) <= 1024
