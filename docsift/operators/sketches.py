@@ -1,7 +1,6 @@
 """Fixed-memory sketches: distinct counts (HyperLogLog++) and quantiles (Greenwald-Khanna).
 
-Both are Spark's built-in aggregates, so they combine partial sketches map-side
-and never gather a group's values in one place.
+Both are Spark's built-in aggregates, which never hold a group's values.
 """
 
 from __future__ import annotations
@@ -14,8 +13,12 @@ from pyspark.sql import functions as F
 
 def approx_distinct(df: DataFrame, by: Sequence[str], value: str, name: str,
                     rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct ``value`` per group, relative standard error ``rsd``."""
-    return df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).cast("long").alias(name))
+    """Estimated number of distinct ``value`` per group, relative standard error ``rsd``.
+
+    A sketch takes about 10 KB, so rows are brought to their group first: a task then holds the sketches
+    of its own groups instead of one for every group it meets.
+    """
+    return df.select(*by, value).repartition(*by).groupBy(*by).agg(F.approx_count_distinct(value, rsd).cast("long").alias(name))
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],

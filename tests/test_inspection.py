@@ -21,6 +21,7 @@ from docsift.plans import retrieval as rt
 from docsift.plans import scoring as sc
 from docsift.sources import jsonio
 from docsift.sources import tables as tb
+from docsift.operators.sketches import approx_distinct
 from tests.conftest import rows_of, sf_dir
 
 
@@ -132,3 +133,11 @@ def test_report_files_join_to_one_object_a_run(spark, odd, tmp_path, parts):
     assert parts is None or any(len(list(d.glob("part-*"))) > 1 for d in folders)
     assert rows_of(jsonio.read_report_files(spark, str(out))) == sorted(
         ((run, *s.values()) for run, r in want.items() for s in r["scores"]), key=repr)
+
+
+def test_sketches_are_made_where_their_group_is(spark):
+    rows = spark.range(1000).selectExpr("id % 50 AS part", "id AS term")
+    counts = approx_distinct(rows, ["part"], "term", "n")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_approx_count_distinct") < plan.index("Exchange")
+    assert {r.n for r in counts.collect()} <= {19, 20, 21}
