@@ -9,7 +9,7 @@ whole scope or corpus.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -57,13 +57,21 @@ def nonempty_sections(long: DataFrame) -> DataFrame:
     return long.where(F.col("section_text").isNotNull() & (F.length("section_text") > 0))
 
 
+def _few_texts(batches: Iterator[pd.Series], size: int = 64) -> Iterator[pd.Series]:
+    """``size`` texts at a time: sections are long, and their chunks take several times their memory."""
+    for batch in batches:
+        for at in range(0, len(batch), size):
+            yield batch.iloc[at:at + size]
+
+
 def _chunker_udf(chunk_size: int, chunk_overlap: int):
     if chunk_overlap > chunk_size:
         raise ValueError(f"chunk_overlap {chunk_overlap} is larger than chunk_size {chunk_size}")
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def chunk_texts(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: split_text(t, chunk_size, chunk_overlap))
+    def chunk_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in _few_texts(batches):
+            yield texts.map(lambda t: split_text(t, chunk_size, chunk_overlap))
 
     return chunk_texts
 
@@ -90,9 +98,10 @@ def table_aware_chunks(long: DataFrame, chunk_size: int = 500, chunk_overlap: in
         raise ValueError(f"chunk_overlap {chunk_overlap} is larger than chunk_size {chunk_size}")
 
     @F.pandas_udf("array<struct<is_table: boolean, chunk_text: string>>")
-    def chunk_texts(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"is_table": table, "chunk_text": chunk} for table, chunk
-                                    in split_text_and_tables(t, chunk_size, chunk_overlap)])
+    def chunk_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in _few_texts(batches):
+            yield texts.map(lambda t: [{"is_table": table, "chunk_text": chunk} for table, chunk
+                                       in split_text_and_tables(t, chunk_size, chunk_overlap)])
 
     return (long.select(*keys, "section",
                         F.posexplode(chunk_texts("section_text")).alias("chunk_pos", "_chunk"))

@@ -284,3 +284,8 @@ def test_json_arrays_longer_than_a_batch(spark, tmp_path):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     back = jsonio.read_json(spark, f"{tmp_path}/a", rows.schema, "array")
     assert sorted(map(tuple, back.collect())) == [(i, f"line\n{i}") for i in range(10)]
+
+
+def test_sections_are_cut_a_few_at_a_time():
+    batches = [pd.Series(["text"] * n) for n in (150, 0, 3)]
+    assert [len(texts) for texts in sx._few_texts(iter(batches))] == [64, 64, 22, 3]
