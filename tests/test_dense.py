@@ -164,3 +164,30 @@ def test_encoder_gets_few_texts_at_a_time(spark):
     rows = spark.range(0, 5000, 1, 1).select("id", F.when(F.col("id") % 7 > 0, F.lit("text")).alias("t"))
     got = dn.embed(rows, "t", encoder_factory=Counting).select("id", F.col("embedding")[0].alias("n")).collect()
     assert [r.id for r in got] == list(range(5000)) and max(r.n for r in got) <= 1024
+
+
+def test_corpus_search_in_small_blocks_copies_no_vectors(spark):
+    root = sf_dir("sf0.01")
+    qv = pdn.tb.distinct_query_vectors(pdn.tb.query_vectors(spark, root))
+    chunks = pdn.tb.chunks(spark, root)
+    small = dn.exact_knn(qv, chunks, 5, (), chunk_block=60, query_block=20)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan and "FlatMapCoGroups" not in plan
+    assert _collect(small) == _collect(dn.exact_knn(qv, chunks, 5, ()))
+
+
+def test_small_groups_are_searched_in_one_call():
+    rng = np.random.default_rng(3)
+    q = pd.DataFrame({"k": ["a", "b", "c"], "query_id": [1, 2, 3], "qv": list(rng.random((3, 4), np.float32))})
+    c = pd.DataFrame({"k": list("aabb"), "chunk_id": [5, 6, 7, 8], "cv": list(rng.random((4, 4), np.float32))})
+    got = dn._block_topn(["k"], 5)(q, c)
+    assert sorted(zip(got.query_id, got.chunk_id)) == [(1, 5), (1, 6), (2, 7), (2, 8)]
+
+
+def test_nearest_vectors_far_from_the_origin():
+    # differences here are smaller than the rounding of single-precision matrix products
+    rng = np.random.default_rng(4)
+    v, asked = (1000 + rng.random((n, 8), np.float32) for n in (500, 20))
+    for i, (_, chunks, _) in enumerate(dn._nearest(np.arange(20), asked, np.arange(500), v, 5)):
+        exact = ((v.astype(float) - asked[i].astype(float)) ** 2).sum(1)
+        assert chunks.tolist() == np.lexsort((np.arange(500), exact.round(9)))[:5].tolist()
