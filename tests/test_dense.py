@@ -129,6 +129,21 @@ def test_calibrate_nprobe_reaches_the_mean_recall():
     assert dn.calibrate_nprobe({}, 8, 0.9) == 1
 
 
+def test_approx_knn_moves_a_question_once_however_many_cells_it_visits(spark, monkeypatch):
+    root, moved = sf_dir("sf0.01"), []
+    search = dn.search_all_blocks
+
+    def counted(q, *rest):
+        moved.append(q.count())
+        return search(q, *rest)
+    monkeypatch.setattr(dn, "search_all_blocks", counted)
+    qv = pdn.tb.distinct_query_vectors(pdn.tb.query_vectors(spark, root)).select("query_id", "embedding")
+    chunks = pdn.tb.chunks(spark, root)
+    found = _collect(dn.approx_knn(qv, chunks, 10, nprobe=1 << 20, chunk_block=50, query_block=20))
+    assert moved == [qv.where("embedding IS NOT NULL").count()]
+    assert found == _collect(dn.exact_knn(qv, chunks, 10, ()))
+
+
 def test_approx_knn_recall_on_held_out_questions(spark):
     # Calibration samples 64 questions; recall is measured over all of them.
     root = sf_dir("sf0.1")
