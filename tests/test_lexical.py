@@ -190,3 +190,21 @@ def test_corpus_search_keeps_only_the_best_of_each_block(spark):
     want = lx.top_k_by(lx.bm25_scores(qterms, index), 5, order)
     rows = lambda df: sorted((r.query_id, r.rank, r.chunk_id, round(r.score, 9)) for r in df.collect())
     assert rows(lx.top_k_by(small, 5, order)) == rows(want)
+
+
+def test_large_scopes_are_not_paired_with_their_questions_as_rows(spark):
+    root = sf_dir("sf0.01")
+    index = lx.build_index(pl.tb.chunks(spark, root))
+    qterms = lx.question_terms(pl.tb.questions(spark, root))
+    sizes = index.postings.groupBy("cik", "year").count()
+    asked = sizes.join(pl.tb.questions(spark, root), ["cik", "year"]).agg(F.min("count"), F.max("count")).first()
+    order = [F.round("score", lx.RANK_PLACES).desc(), F.col("chunk_id").asc()]
+
+    def best(scores):
+        rows = lx.top_k_by(scores, 2, order).collect()
+        return sorted((r.query_id, r["rank"], r.chunk_id, round(r.score, 9)) for r in rows)
+    want = best(lx.bm25_scores(qterms, index))
+    for large in (asked[0], asked[1], asked[1] + 1):  # all scopes, one of them, none
+        assert best(lx.bm25_scores_within(qterms, index, 2, large=large)) == want
+    few = lx.bm25_scores_within(qterms, index, 2, large=1).groupBy("query_id").count().agg(F.max("count")).first()[0]
+    assert few == 2 < lx.bm25_scores(qterms, index).groupBy("query_id").count().agg(F.max("count")).first()[0]
