@@ -64,6 +64,23 @@ def test_small_blocks_give_same_result(spark):
     assert a == b
 
 
+def test_a_task_holds_few_vectors_of_a_large_filing(spark, monkeypatch):
+    rows, search = [], dn.with_blocks
+
+    def counted(*args):
+        q, c = search(*args)
+        rows.append(c.groupBy("filing", "_qblock", "_cblock").count().agg(F.max("count")).first()[0])
+        return q, c
+    monkeypatch.setattr(dn, "with_blocks", counted)
+    one = F.lit(1).alias("filing")
+    vector = F.array(F.col("id").cast("float")).alias("embedding")
+    chunks = spark.range(12_000).select(F.col("id").alias("chunk_id"), one, vector)
+    asked = spark.range(3).select(F.col("id").alias("query_id"), one, vector)
+    found = _collect(dn.exact_knn(asked, chunks, 1, ["filing"]))
+    assert {q: r[0][1] for q, r in found.items()} == {0: 0, 1: 1, 2: 2}
+    assert rows[0] < 5_000
+
+
 def test_approx_knn_recall(spark):
     root = sf_dir("sf0.01")
     exact = _collect(pdn.corpus_dense_knn_job(spark, root))
