@@ -76,6 +76,12 @@ def _chunker_udf(chunk_size: int, chunk_overlap: int):
     return chunk_texts
 
 
+def _dealt(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sections dealt out to all tasks.  One task often reads a whole file of filings, and cutting their texts,
+    like embedding the chunks afterwards, takes far longer than reading or moving them."""
+    return long.repartition(*keys, "section")
+
+
 def chunk_sections(long: DataFrame, chunk_size: int = 500, chunk_overlap: int = 100,
                    keys: Sequence[str] = FILING_KEYS) -> DataFrame:
     """Cut every section text into chunks: ``(*keys, section, chunk_pos, chunk_text)``.
@@ -84,7 +90,7 @@ def chunk_sections(long: DataFrame, chunk_size: int = 500, chunk_overlap: int =
     The UDF is applied inside ``posexplode`` so that it runs once per section.
     """
     chunker = _chunker_udf(chunk_size, chunk_overlap)
-    return long.select(
+    return _dealt(long, keys).select(
         *keys, "section",
         F.posexplode(chunker(F.col("section_text"))).alias("chunk_pos", "chunk_text"),
     ).withColumn("chunk_pos", F.col("chunk_pos").cast("int"))
@@ -103,8 +109,9 @@ def table_aware_chunks(long: DataFrame, chunk_size: int = 500, chunk_overlap: in
             yield texts.map(lambda t: [{"is_table": table, "chunk_text": chunk} for table, chunk
                                        in split_text_and_tables(t, chunk_size, chunk_overlap)])
 
-    return (long.select(*keys, "section",
-                        F.posexplode(chunk_texts("section_text")).alias("chunk_pos", "_chunk"))
+    return (_dealt(long, keys)
+            .select(*keys, "section",
+                    F.posexplode(chunk_texts("section_text")).alias("chunk_pos", "_chunk"))
             .select(*keys, "section", F.col("chunk_pos").cast("int").alias("chunk_pos"), "_chunk.*"))
 
 

@@ -289,3 +289,23 @@ def test_json_arrays_longer_than_a_batch(spark, tmp_path):
 def test_sections_are_cut_a_few_at_a_time():
     batches = [pd.Series(["text"] * n) for n in (150, 0, 3)]
     assert [len(texts) for texts in sx._few_texts(iter(batches))] == [64, 64, 22, 3]
+
+
+def test_sections_of_one_file_are_cut_by_several_tasks(spark):
+    rows = [("1", f"f{i}", "2020", "section_1", f"text {i}") for i in range(40)]
+    long = spark.createDataFrame(rows, "cik string, filename string, year string, section string, section_text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        for cut in (sx.chunk_sections, sx.table_aware_chunks):
+            chunks = cut(long.coalesce(1)).select("chunk_text", F.spark_partition_id().alias("task")).collect()
+            assert len({c.task for c in chunks}) > 1
+            assert sorted(c.chunk_text for c in chunks) == sorted(r[-1] for r in rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_tokens_are_cut_at_every_white_space_of_python(spark):
+    from docsift.functions.text import PY_WS_CHARS, py_tokenize, tokenize
+    texts = ["", " ", None, PY_WS_CHARS, f"{PY_WS_CHARS}A.b{PY_WS_CHARS}c", *[f"{w}A{w}{w}b" for w in PY_WS_CHARS]]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tokenize("t").alias("tokens")).collect()
+    assert [r.tokens for r in rows] == [py_tokenize(t) for t in texts]
