@@ -13,6 +13,7 @@ from docsift.functions.stemmer import stem
 from docsift.functions.text import py_tokenize
 from docsift.operators import lexical as lx
 from docsift.plans import lexical as pl
+from docsift.sources.tables import mark_distinct
 from tests.conftest import assert_same, sf_dir
 
 
@@ -208,3 +209,13 @@ def test_large_scopes_are_not_paired_with_their_questions_as_rows(spark):
         assert best(lx.bm25_scores_within(qterms, index, 2, large=large)) == want
     few = lx.bm25_scores_within(qterms, index, 2, large=1).groupBy("query_id").count().agg(F.max("count")).first()[0]
     assert few == 2 < lx.bm25_scores(qterms, index).groupBy("query_id").count().agg(F.max("count")).first()[0]
+
+
+def test_words_of_a_chunk_are_counted_without_a_shuffle(spark):
+    rows = [(1, "Sales sale SALES of goods"), (2, ""), (3, None), (4, "goods " * 3000), (5, "한국")]
+    chunks = mark_distinct(spark.createDataFrame(rows, "chunk_id long, chunk_text string"))
+    post = lx.postings(chunks, ())
+    assert "Exchange" not in post._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, post.collect())) == [
+        (1, "good", 1, 5), (1, "of", 1, 5), (1, "sale", 3, 5), (4, "good", 3000, 3000), (5, "한국", 1, 1)]
+    assert ("sales", 2) in {(r.term, r.tf) for r in lx.postings(chunks, (), stemmer=None).collect()}
